@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lendwatch.schema import MONTH
+from lendwatch.sources.scratch import materialize
 
 MAX_SMALL_ROWS = 100_000
 
@@ -46,11 +47,11 @@ def pinned(frame: DataFrame, what: str) -> DataFrame:
 def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_SMALL_ROWS) -> DataFrame:
     """Compute a frame of narrow rows now, and mark it for broadcast if it turns out to be small.
 
-    A larger frame is returned as it is, and so gets joined by a shuffle.
+    A larger frame is checkpointed instead, and so gets joined by a shuffle.
     """
     head = frame.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows:
-        return frame
+        return materialize(frame)
     return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
 
 
@@ -80,4 +81,17 @@ def clustered_by_month(frame: DataFrame) -> DataFrame:
 def across_cores(scan: DataFrame) -> DataFrame:
     """Spread a file scan with fewer splits than cores, ahead of heavy work on each row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if _leaves_cores_idle(scan) else scan
+
+
+def months_across_cores(scan: DataFrame) -> DataFrame:
+    """Spread a file scan with fewer splits than cores, ahead of storing its rows by month.
+
+    A larger scan is not shuffled. Rows are delivered roughly in order of date, so each of its
+    splits makes only a few files anyway.
+    """
+    return clustered_by_month(scan) if _leaves_cores_idle(scan) else scan
+
+
+def _leaves_cores_idle(scan: DataFrame) -> bool:
+    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism

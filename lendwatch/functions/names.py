@@ -1,5 +1,7 @@
 """Referring to columns whose names come from the data and may hold dots, spaces or backticks."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,3 +14,8 @@ def quoted(name: str) -> str:
 def column(name: str) -> Column:
     """The top-level column with exactly this name."""
     return F.col(quoted(name))
+
+
+def text_array(names: Iterable[str]) -> Column:
+    """Names as a constant array, which is typed as text even if it is empty."""
+    return F.lit(list(names)).cast("array<string>")

@@ -30,28 +30,29 @@ def reported(value: Column, decimals: int = REPORTED_DECIMALS) -> Column:
 
 def occurrences(items: Column, item: Column | str) -> Column:
     """How often an array holds `item`."""
-    return F.size(items) - F.size(F.array_remove(items, item))
+    return F.size(F.filter(items, lambda each: each == item))
 
 
-def _number_sql(name: str, available: Collection[str], missing: str) -> str:
-    if name not in available:
-        return missing
-    return f"nanvl(coalesce(cast({quoted(name)} as double), double('NaN')), {missing})"
+def zero_filled(value: Column) -> Column:
+    """A model input: the value, or 0 where it is null or NaN."""
+    return F.coalesce(F.nanvl(value, F.lit(0.0)), F.lit(0.0))
 
 
-def zero_filled(name: str, available: Collection[str]) -> Column:
-    """A model input as a double: 0 where it is null or NaN, or not an `available` column."""
-    return F.expr(_number_sql(name, available, "0D"))
-
-
-def number_array(
-    names: Sequence[str], available: Collection[str], missing: float | None = 0.0
-) -> Column:
-    """The named columns as one array of doubles, with `missing` for null, NaN and absent ones.
+def column_array(names: Sequence[str], available: Collection[str]) -> Column:
+    """The named columns as one array of doubles, with null for any that is not `available`.
 
     The array is written as SQL text: a model has dozens of inputs, and every Column call would
     be a round trip to the JVM.
     """
-    stand_in = "double(null)" if missing is None else f"{missing}D"
-    numbers = ", ".join(_number_sql(name, available, stand_in) for name in names)
-    return F.expr(f"cast(array({numbers}) as array<double>)")
+    entries = (quoted(name) if name in available else "null" for name in names)
+    doubles = ", ".join(f"double({entry})" for entry in entries)
+    return F.expr(f"cast(array({doubles}) as array<double>)")
+
+
+def number_array(names: Sequence[str], available: Collection[str]) -> Column:
+    """A `column_array` with 0 for null, NaN and absent columns.
+
+    The gaps are filled by one loop over the array. Code for each column on its own would make
+    Spark's generated method too long for the JVM to compile, and several times slower.
+    """
+    return F.transform(column_array(names, available), zero_filled)

@@ -1,4 +1,8 @@
-"""Reading numbers, dates and lists out of dirty text. Unreadable text gives null, never an error."""
+"""Reading numbers, dates and lists out of dirty text. Unreadable text gives null, not an error.
+
+A feed has twenty or so columns to parse, and Spark puts the code for all of them into one method,
+which the JVM compiles only up to 8,000 bytes. The expressions here are kept short for that reason.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,6 +11,9 @@ from pyspark.sql import functions as F
 EMBEDDED_NUMBER = r"[-+]?[0-9]*\.?[0-9]+"
 # A text that is a number and nothing else, apart from padding.
 PLAIN_DECIMAL = r"\A *+[-+]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++) *+\z"
+# The plain decimals that have digits before their point, and those that have none.
+WITH_WHOLE_DIGITS = r"\A *+[-+]?+[0-9]++\.?+[0-9]*+ *+\z"
+BARE_FRACTION = r"\A *+[-+]?+\.[0-9]++ *+\z"
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # An item of a comma-separated list, without the Unicode white space around it.
 LIST_ITEM = r"(?U)[^,\s\x1c-\x1f](?:[^,]*[^,\s\x1c-\x1f])?"
@@ -33,17 +40,17 @@ def embedded_number(text: Column) -> Column:
 
 
 def plain_number(text: Column) -> Column:
-    """A text that is nothing but a decimal number, unpadded; null for any other text."""
-    return F.when(text.rlike(PLAIN_DECIMAL), F.trim(text))
+    """A text that is nothing but a decimal number, which can be cast; null for any other text."""
+    return F.when(text.rlike(PLAIN_DECIMAL), text)
 
 
-def whole_part(number: Column) -> Column:
-    """Number text as an integer, its fraction dropped; null beyond 32 bits.
+def plain_integer(text: Column) -> Column:
+    """A `plain_number` as an integer, its fraction dropped; null beyond 32 bits.
 
     The fraction is cut from the text, since going through a double would round 0.999... up.
     """
-    digits = F.substring_index(number, ".", 1)
-    return F.when(digits.isin("", "+", "-"), 0).otherwise(digits.try_cast("int"))
+    whole = F.substring_index(text, ".", 1).try_cast("int")
+    return F.when(text.rlike(WITH_WHOLE_DIGITS), whole).when(text.rlike(BARE_FRACTION), 0)
 
 
 def iso_date(text: Column) -> Column:

@@ -1,6 +1,6 @@
 """Scoring with linear models that are kept as rows of coefficients.
 
-A model becomes one arithmetic expression, so scoring needs no join and no shuffle, reads only the
+A model becomes one column expression, so scoring needs no join and no shuffle, reads only the
 columns that the models name, and works on a stream as it does on a table.
 """
 
@@ -8,11 +8,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass, fields
 from datetime import date
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwatch.frames import collect_small
-from lendwatch.functions.numeric import number_array, reported, zero_filled
+from lendwatch.functions.numeric import column_array, number_array, reported, zero_filled
 from lendwatch.models.scoring import NoModelError, as_predictions, identity_columns, terms_of_office
 from lendwatch.operators.performance import outcome_counts, performance, with_first_label
 from lendwatch.schema import APPLICATION_KEY, MONTH, TRAINING_DATE
@@ -35,10 +36,12 @@ class LinearModel:
 
     def verdict(self, features: DataFrame) -> Column:
         """A row's log-odds, as `margin`, with this model's name and date. Missing inputs are 0."""
-        margin, available = F.lit(self.intercept), features.columns
-        for name, coefficient in zip(self.feature_cols, self.coefficients, strict=True):
-            margin += coefficient * zero_filled(name, available)
-        return F.struct(margin, F.lit(self.model_name), F.lit(self.training_date)).cast(_VERDICT_TYPE)
+        inputs = column_array(self.feature_cols, features.columns)
+        weights = F.lit(np.array(self.coefficients, dtype=float))
+        terms = F.zip_with(inputs, weights, lambda value, weight: weight * zero_filled(value))
+        margin = F.aggregate(terms, F.lit(float(self.intercept)), lambda total, term: total + term)
+        origin = F.lit(self.model_name), F.lit(self.training_date)
+        return F.struct(margin, *origin).cast(_VERDICT_TYPE)
 
 
 def linear_models(bank: DataFrame) -> list[LinearModel]:
@@ -57,13 +60,13 @@ def newest(models: Sequence[LinearModel]) -> LinearModel:
 
 def aligned_inputs(features: DataFrame, model: LinearModel) -> DataFrame:
     """Each row's inputs in the model's order, with the number that had to be filled with 0."""
-    inputs = number_array(model.feature_cols, features.columns)
-    present = F.array_compact(number_array(model.feature_cols, features.columns, missing=None))
+    stored = column_array(model.feature_cols, features.columns)
+    gaps = F.filter(stored, lambda value: value.isNull() | F.isnan(value))
     return features.select(
         *APPLICATION_KEY,
         F.lit(model.training_date).alias(TRAINING_DATE),
-        inputs.alias("features"),
-        (len(model.feature_cols) - F.size(present)).alias("n_filled"),
+        number_array(model.feature_cols, features.columns).alias("features"),
+        F.size(gaps).alias("n_filled"),
     )
 
 

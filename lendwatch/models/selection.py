@@ -14,6 +14,7 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from lendwatch.functions.numeric import share
 from lendwatch.models.classifiers import STANDARD_RECIPE, Recipe
 from lendwatch.models.dataset import Examples
 
@@ -64,7 +65,7 @@ def correlation_matrix(rows: DataFrame, width: int) -> np.ndarray:
     varying = [each for each in sorted(feature_spread(rows).collect()) if (each.variance or 0) > 0]
     positions = [each.position for each in varying]
     matrix = np.full((width, width), np.nan)
-    matrix[np.ix_(positions, positions)] = _correlations(rows, varying)
+    matrix[np.ix_(positions, positions)] = _correlations(rows, varying, width)
     return matrix
 
 
@@ -77,7 +78,7 @@ def redundancies(
     only its first.
     """
     candidates = [each for each in sorted(feature_spread(rows, recipe).collect()) if each.kept]
-    strengths = np.abs(_correlations(rows, candidates))
+    strengths = np.abs(_correlations(rows, candidates, len(names)))
     features = [names[each.position] for each in candidates]
     verdicts = [Redundancy(name, None, None, kept=True) for name in features[:1]]
     for index in range(1, len(features)):
@@ -124,16 +125,20 @@ def select_features(train: Examples, recipe: Recipe = STANDARD_RECIPE) -> Select
     return Selection(screening, importances, tuple(importances)[: recipe.max_features])
 
 
-def _correlations(rows: DataFrame, spread: Sequence[Row]) -> np.ndarray:
-    """The correlation matrix of the varying features that `spread` describes.
+def _correlations(rows: DataFrame, spread: Sequence[Row], width: int) -> np.ndarray:
+    """The correlation matrix of those of the `width` features that `spread` describes.
 
     They are standardised first, since Spark loses precision on large offsets and takes a feature
-    of a very small scale for a constant.
+    of a very small scale for a constant. All others are set to 0.
     """
     if len(spread) < 2:
         return np.eye(len(spread))
-    standardised = ", ".join(
-        f"(features[{each.position}] - {each.mean!r}D) / {each.variance**0.5!r}D" for each in spread
-    )
-    vectors = rows.select(array_to_vector(F.expr(f"array({standardised})")).alias("features"))
-    return Correlation.corr(vectors, "features").first()[0].toArray().clip(-1, 1)
+    positions = [each.position for each in spread]
+    means, deviations = np.zeros(width), np.zeros(width)
+    means[positions] = [each.mean for each in spread]
+    deviations[positions] = np.sqrt([each.variance for each in spread])
+    centred = F.zip_with("features", F.lit(means), lambda value, mean: value - mean)
+    standardised = F.zip_with(centred, F.lit(deviations), share)
+    vectors = rows.select(array_to_vector(standardised).alias("features"))
+    matrix = Correlation.corr(vectors, "features").first()[0].toArray()
+    return matrix[np.ix_(positions, positions)].clip(-1, 1)

@@ -4,6 +4,8 @@ Every function takes rows of text whose `snapshot_date` is already a date. The `
 work row by row and keep unrelated columns; the `clean_` functions give exactly a silver table.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +16,8 @@ from lendwatch.functions.parsing import (
     embedded_number,
     iso_date,
     null_if,
+    plain_integer,
     plain_number,
-    whole_part,
 )
 from lendwatch.operators.outliers import cap_outliers
 from lendwatch.schema import MONTH
@@ -50,7 +52,7 @@ def without_personal_data(rows: DataFrame) -> DataFrame:
 def parse_attributes(raw: DataFrame) -> DataFrame:
     """Read the age out of its text, and null impossible ages and unknown occupations."""
     age = F.col("age")
-    return raw.withColumn("age", whole_part(embedded_number(age))).withColumns(
+    return raw.withColumn("age", plain_integer(embedded_number(age))).withColumns(
         {
             "age": F.when(age.between(0, MAX_AGE), age),
             "occupation": null_if(F.col("occupation"), UNKNOWN_OCCUPATION),
@@ -65,9 +67,7 @@ def clean_attributes(raw: DataFrame) -> DataFrame:
 
 def parse_clickstream(raw: DataFrame) -> DataFrame:
     """Type the twenty click measures. Anything but a plain number becomes null."""
-    return raw.withColumns(
-        {name: whole_part(plain_number(F.col(name))) for name in schema.CLICK_MEASURES}
-    )
+    return raw.withColumns({name: plain_integer(F.col(name)) for name in schema.CLICK_MEASURES})
 
 
 def clean_clickstream(raw: DataFrame) -> DataFrame:
@@ -78,9 +78,15 @@ def clean_clickstream(raw: DataFrame) -> DataFrame:
 def parse_financials(raw: DataFrame) -> DataFrame:
     """Read numbers out of dirty text, null impossible ones and split the composite fields."""
     history, behaviour = F.col("credit_history_age"), F.col("payment_behaviour")
-    typed = raw.withColumns(
+    wholes, decimals = (
+        [name for name, kind in schema.FINANCIAL_NUMBERS.items() if kind == wanted]
+        for wanted in (schema.INT, schema.DOUBLE)
+    )
+    typed = _with_embedded_numbers(raw, wholes, plain_integer)
+    typed = _with_embedded_numbers(typed, decimals, lambda number: number.cast("double"))
+    return typed.withColumns(
         {
-            **{name: _financial_number(name) for name in schema.FINANCIAL_NUMBERS},
+            **{name: F.when(F.col(name) >= 0, F.col(name)) for name in NEVER_NEGATIVE},
             "credit_history_age_year": captured(history, HISTORY_YEARS).try_cast("int"),
             "credit_history_age_month": captured(history, HISTORY_MONTHS).try_cast("int"),
             "payment_behaviour_spent": captured(behaviour, PAYMENT_BEHAVIOUR, 1),
@@ -88,13 +94,15 @@ def parse_financials(raw: DataFrame) -> DataFrame:
             "credit_mix": null_if(F.col("credit_mix"), UNKNOWN_CREDIT_MIX),
         }
     )
-    return typed.withColumns({name: F.when(F.col(name) >= 0, F.col(name)) for name in NEVER_NEGATIVE})
 
 
-def _financial_number(name: str) -> Column:
-    number = embedded_number(F.col(name))
-    is_whole = schema.FINANCIAL_NUMBERS[name] == schema.INT
-    return whole_part(number) if is_whole else number.cast("double")
+def _with_embedded_numbers(
+    raw: DataFrame, names: Sequence[str], convert: Callable[[Column], Column]
+) -> DataFrame:
+    """Replace columns by the first number in each. One loop over them keeps the code short."""
+    found = raw.withColumn("_found", F.transform(F.array(*names), embedded_number))
+    numbers = {name: convert(F.get("_found", at)) for at, name in enumerate(names)}
+    return found.withColumns(numbers).drop("_found")
 
 
 def clean_financials(raw: DataFrame) -> DataFrame:
@@ -110,12 +118,12 @@ def clean_ledger(raw: DataFrame) -> DataFrame:
     """
     counts, amounts = ("tenure", "installment_num"), schema.LEDGER_AMOUNTS
     month, overdue = F.col(MONTH), F.col("overdue_amt")
-    numbers = raw.withColumns({name: plain_number(F.col(name)) for name in (*counts, *amounts)})
+    numbers = raw.withColumns({name: plain_number(F.col(name)) for name in amounts})
     typed = numbers.withColumn(
         "installments_missed", delinquency.installments_missed(overdue, F.col("due_amt"))
     ).withColumns(
         {
-            **{name: F.coalesce(whole_part(F.col(name)), F.lit(0)) for name in counts},
+            **{name: F.coalesce(plain_integer(F.col(name)), F.lit(0)) for name in counts},
             **{name: F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in amounts},
             "loan_start_date": iso_date(F.col("loan_start_date")),
             "first_missed_date": delinquency.first_missed_date(month, F.col("installments_missed")),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendwatch import schema
 from lendwatch.frames import collect_small, local_frame
-from lendwatch.functions.names import column
+from lendwatch.functions.names import quoted, text_array
 from lendwatch.schema import CATEGORIES, MONTH
 
 INDICATOR_PREFIXES = tuple(f"{feature}_" for feature in CATEGORIES)
@@ -32,11 +32,13 @@ def listed_by_count(items: Mapping[str, str]) -> Column:
 
     `items` maps column names to items. A null count, from a month without the column, is 0.
     """
-    repeats = (
-        F.array_repeat(F.lit(items[name]), F.coalesce(column(name), F.lit(0)))
-        for name in sorted(items, key=items.get)
+    names = sorted(items, key=items.get)
+    repeats = F.zip_with(
+        text_array(items[name] for name in names),
+        F.array(*map(quoted, names)).cast("array<int>"),
+        lambda item, count: F.array_repeat(item, F.coalesce(count, F.lit(0))),
     )
-    return F.concat(F.array().cast("array<string>"), *repeats)
+    return F.flatten(repeats)
 
 
 def frequency_index(values: DataFrame) -> DataFrame:
@@ -71,6 +73,6 @@ def fit_vocabulary(rows: DataFrame) -> DataFrame:
 def with_one_hot(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add `one_hot`, with a 0/1 entry per word. A null or unseen `category` gives all zeros."""
     words = collect_small(vocabulary.orderBy("category_index"), "categories", MAX_VOCABULARY)
-    listed = F.lit([row.category for row in words]).cast("array<string>")
+    listed = text_array(row.category for row in words)
     one_hot = F.transform(listed, lambda word: word.eqNullSafe(F.col("category")).cast("int"))
     return rows.withColumn("one_hot", one_hot)

@@ -9,7 +9,12 @@ from lendwatch.functions.names import column, quoted
 from lendwatch.functions.numeric import reported, share
 from lendwatch.operators.histogram import equal_width_histogram
 from lendwatch.operators.labels import first_labels
-from lendwatch.operators.matrix import feature_cells, feature_names, name_at_position
+from lendwatch.operators.matrix import (
+    feature_cells,
+    feature_names,
+    name_at_position,
+    raw_feature_cells,
+)
 from lendwatch.schema import CUSTOMER, MONTH
 
 TOP_FEATURES = 15
@@ -65,9 +70,9 @@ def class_shares(observed: DataFrame) -> DataFrame:
 
 def most_missing(observed: DataFrame) -> DataFrame:
     """The features that are most often null or NaN, with advice to keep, flag or drop each."""
-    n_missing, percent = F.count_if(F.isnull("value")), F.col("missing_pct")
+    n_missing, percent = F.count_if(F.isnull("value") | F.isnan("value")), F.col("missing_pct")
     per_feature = (
-        feature_cells(observed, missing=None)
+        raw_feature_cells(observed)
         .groupBy("position")
         .agg(n_missing.alias("n_missing"), (n_missing * 100 / F.count("*")).alias("missing_pct"))
     )

@@ -46,18 +46,21 @@ def with_credit_history_months(financials: DataFrame) -> DataFrame:
     return financials.withColumn("credit_history_age_months", total)
 
 
-def feature_rows(feeds: CleanFeeds) -> DataFrame:
-    """Compact feature rows: one per combination of a customer's three application rows in a month.
+def joined_applications(feeds: CleanFeeds) -> DataFrame:
+    """Compact rows, one per combination of a customer's three application rows in a month.
 
-    Gaps in the application's numbers are filled with monthly means. Click means stay null for a
-    customer without history. Nothing dated after a row's month affects that row.
+    Their numbers still have gaps. Nothing dated after a row's month affects that row.
     """
     parts = (feeds.attributes, with_credit_history_months(feeds.financials), feeds.loan_types)
     sides = [part.dropna(subset=CUSTOMER) for part in parts]
     history = click_means_at(sides[0], feeds.clicks, feeds.ledger)
     joined = salted_join(sides, APPLICATION_KEY, lookup=history)
-    encoded = joined.withColumn("indicators", encoding.indicator_list())
-    return impute_monthly_means(materialize(encoded.select(COMPACT_COLUMNS)))
+    return joined.withColumn("indicators", encoding.indicator_list()).select(COMPACT_COLUMNS)
+
+
+def feature_rows(feeds: CleanFeeds) -> DataFrame:
+    """The `joined_applications` with monthly means in their gaps. Click means are never filled."""
+    return impute_monthly_means(materialize(joined_applications(feeds)))
 
 
 def wide_column_names() -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwatch import schema
-from lendwatch.functions.names import quoted
+from lendwatch.functions.names import quoted, text_array
 from lendwatch.functions.numeric import occurrences
 from lendwatch.functions.parsing import loan_type_list
 from lendwatch.operators.encoding import INDICATOR_PREFIXES, listed_by_count
@@ -80,8 +80,7 @@ def count_column_profile(wide: DataFrame) -> DataFrame:
     """For each count column of the stored table: in how many rows it is absent, 0 or positive."""
     columns = _count_columns(wide)
     counts = F.map_from_arrays(
-        F.lit(list(columns.values())).cast("array<string>"),
-        F.array(*map(quoted, columns)).cast("array<int>"),
+        text_array(columns.values()), F.array(*map(quoted, columns)).cast("array<int>")
     )
     count = F.col("count")
     return (

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from lendwatch.functions.numeric import number_array
+from lendwatch.functions.names import text_array
+from lendwatch.functions.numeric import column_array, zero_filled
 from lendwatch.schema import CUSTOMER, LOAN
 
 NOT_FEATURES = (CUSTOMER, LOAN, "label")
@@ -25,12 +26,17 @@ def feature_names(rows: DataFrame) -> tuple[str, ...]:
     )
 
 
-def feature_cells(rows: DataFrame, *keep: str, missing: float | None = 0.0) -> DataFrame:
+def raw_feature_cells(rows: DataFrame, *keep: str) -> DataFrame:
     """One row per input row and feature: the `keep` columns, `position` from 0 and `value`."""
-    values = number_array(feature_names(rows), rows.columns, missing)
+    values = column_array(feature_names(rows), rows.columns)
     return rows.select(*keep, F.posexplode(values).alias("position", "value"))
 
 
+def feature_cells(rows: DataFrame, *keep: str) -> DataFrame:
+    """The `raw_feature_cells` as a model sees them, with 0 for null and NaN."""
+    return raw_feature_cells(rows, *keep).withColumn("value", zero_filled(F.col("value")))
+
+
 def name_at_position(names: Sequence[str]) -> Column:
     """The column `feature`: the name that belongs to `position`."""
-    return F.lit(list(names)).cast("array<string>")[F.col("position")].alias("feature")
+    return text_array(names)[F.col("position")].alias("feature")

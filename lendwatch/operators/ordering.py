@@ -1,6 +1,6 @@
-"""Exact positions and order statistics, without ever sorting a whole group in one task."""
+"""Running totals, and exact row positions that need no sort within a single task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,70 +40,3 @@ def with_row_positions(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame
     shifted = ranged.join(F.broadcast(local_frame(rows.sparkSession, shifts, columns)), BLOCK)
     numbered = shifted.withColumn("row_position", F.col("_serial") + F.col("_shift"))
     return numbered.drop(BLOCK, "_serial", "_shift"), total
-
-
-def in_value_ranges(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `BLOCK` to value counts: equally full ranges of values, however these are distributed.
-
-    Spark picks the range bounds from a sample, so the result is checkpointed to make them final.
-    """
-    ranged = counts.repartitionByRange(*keys, "value")
-    return materialize(ranged.withColumn(BLOCK, F.spark_partition_id()))
-
-
-def order_statistics(
-    counts: DataFrame,
-    keys: Sequence[str],
-    ranks: Callable[[Column], Column],
-    block: Column | None = None,
-) -> DataFrame:
-    """The values at chosen ranks of each group, as `values`, and the group's size, as `total`.
-
-    `counts` has one row per group and distinct non-null `value`, with its frequency `n`. `ranks`
-    maps the size of a group to an array of zero-based ranks.
-
-    Unless groups are known to have few distinct values, pass `block`: a coarse key that never
-    falls as the value rises. The sizes of the blocks then show which of them hold a wanted rank,
-    and only those are sorted, each on its own.
-    """
-    if block is None:
-        spans = _rank_spans(counts, keys, "value")
-    else:
-        spans = _spans_in_wanted_blocks(counts.withColumn(BLOCK, block), keys, ranks)
-    wanted = spans.withColumn("ranks", ranks(F.col("total"))).where(_spans_a_rank())
-    hits = wanted.select("*", F.posexplode("ranks").alias("slot", "rank")).where(
-        _spans(F.col("rank"))
-    )
-    in_slot_order = F.sort_array(F.collect_list(F.struct("slot", "value")))
-    return hits.groupBy(*keys, "total").agg(in_slot_order["value"].alias("values"))
-
-
-def _rank_spans(counts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Add `total` and `first_rank`, the rank at which each row's `n` values begin."""
-    return counts.withColumns(
-        {
-            "total": F.sum("n").over(Window.partitionBy(*keys)),
-            "first_rank": running_sum("n", keys, order) - F.col("n"),
-        }
-    )
-
-
-def _spans(rank: Column) -> Column:
-    return (rank >= F.col("first_rank")) & (rank < F.col("first_rank") + F.col("n"))
-
-
-def _spans_a_rank() -> Column:
-    return F.exists("ranks", _spans)
-
-
-def _spans_in_wanted_blocks(
-    counts: DataFrame, keys: Sequence[str], ranks: Callable[[Column], Column]
-) -> DataFrame:
-    block_key = [*keys, BLOCK]
-    blocks = _rank_spans(counts.groupBy(*block_key).agg(F.sum("n").alias("n")), keys, BLOCK)
-    wanted = blocks.withColumn("ranks", ranks(F.col("total"))).where(_spans_a_rank())
-    starts = broadcast_if_small(wanted.select(*block_key, "total", "first_rank"))
-    within_block = running_sum("n", block_key, "value") - F.col("n")
-    return counts.join(starts, block_key).withColumn(
-        "first_rank", F.col("first_rank") + within_block
-    )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwatch.frames import broadcast_if_small
-from lendwatch.operators.ordering import order_statistics
+from lendwatch.operators.quantiles import values_at_ranks
 from lendwatch.schema import CAPPED_NUMBERS, MONTH
 from lendwatch.sources.scratch import materialize
 
@@ -23,17 +23,19 @@ def cap_outliers(rows: DataFrame, columns: Sequence[str] = CAPPED_NUMBERS) -> Da
 
     The percentile is the least value with at least 97% of the month's values at or below it.
     """
-    caps = _exact_caps(_value_counts(rows, columns))
+    caps = _exact_caps(_long_form(rows, columns).withColumn("n", F.lit(1)))
     per_month = caps.groupBy(MONTH).agg(
         F.map_from_entries(F.collect_list(F.struct("column_name", "cap"))).alias("_caps")
     )
     capped = {name: _capped(F.col(name), F.col("_caps")[name]) for name in columns}
-    return rows.join(broadcast_if_small(per_month), MONTH, "left").withColumns(capped).drop("_caps")
+    with_caps = rows.join(broadcast_if_small(per_month), MONTH, "left")
+    return with_caps.withColumns(capped).drop("_caps")
 
 
 def cap_report(rows: DataFrame, columns: Sequence[str] = CAPPED_NUMBERS) -> DataFrame:
     """Per month and column: the exact cap, how many values it cuts and how it moves the mean."""
-    counts = _value_counts(rows, columns)
+    distinct = _long_form(rows, columns).groupBy(*_GROUP, "value")
+    counts = materialize(distinct.agg(F.count("*").alias("n")))
     value, cap = F.col("value").cast("double"), F.col("cap")
     n_values = F.sum(F.when(value.isNotNull(), F.col("n")).otherwise(0))
     return (
@@ -76,18 +78,11 @@ def _long_form(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.unpivot(MONTH, list(columns), "column_name", "value")
 
 
-def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    counts = _long_form(rows, columns).groupBy(*_GROUP, "value").agg(F.count("*").alias("n"))
-    return materialize(counts)
-
-
 def _cap_rank(total: Column) -> Column:
     """The zero-based rank ceil(total * 97 / 100) - 1, in whole-number arithmetic."""
     return F.array(F.call_function("div", total * CAP_PERCENT - 1, F.lit(100)))
 
 
-def _exact_caps(counts: DataFrame) -> DataFrame:
-    # The two halves of a 32-bit value bound both the number of blocks and their size by 65,536.
-    upper_half = F.shiftright("value", 16)
-    found = order_statistics(counts.dropna(subset="value"), _GROUP, _cap_rank, upper_half)
+def _exact_caps(values: DataFrame) -> DataFrame:
+    found = values_at_ranks(values.dropna(subset="value"), _GROUP, _cap_rank)
     return found.select(*_GROUP, F.col("values")[0].cast("double").alias("cap"))

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwatch.frames import broadcast_if_small
-from lendwatch.functions.numeric import reported, zero_filled
+from lendwatch.functions.numeric import reported
 from lendwatch.functions.policy import psi_status
 from lendwatch.operators.matrix import feature_cells, feature_names, name_at_position
-from lendwatch.operators.ordering import BLOCK, in_value_ranges, order_statistics
+from lendwatch.operators.quantiles import few_values_at_ranks, values_at_ranks
 from lendwatch.schema import MONTH
 
 BUCKETS = 10
@@ -28,8 +28,11 @@ CONTRIBUTION_DECIMALS = 6
 # Keeps the logarithm finite for an empty bucket.
 SMOOTHING = 1e-6
 
-# A rank error of 0.1%, which leaves room for what merging many partial sketches adds to it.
-SKETCH_ACCURACY = 1_000
+# How far, as a share of its month's rows, an approximate decile may stand from its true place.
+RANK_TOLERANCE = 0.01
+
+_EDGE_STEPS = range(1, BUCKETS)
+_FEATURE_KEYS = ("position", MONTH)
 
 # A baseline is a window function that picks one of a series' months, which are in date order.
 Baseline = Callable[[str], Column]
@@ -37,7 +40,9 @@ PREVIOUS_MONTH: Baseline = F.lag
 FIRST_MONTH: Baseline = F.first
 
 
-def score_counts(scores: DataFrame, series: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+def score_counts(
+    scores: DataFrame, series: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """How often each probability occurs per series and month. Works on a table and on a stream.
 
     Scores are published with four decimals, so this leaves at most 10,001 rows of each group.
@@ -50,33 +55,26 @@ def score_counts(scores: DataFrame, series: Sequence[str] = (), weight: str | No
 def score_stability(
     counts: DataFrame, series: Sequence[str] = (), baseline: Baseline = PREVIOUS_MONTH
 ) -> DataFrame:
-    """The stability of scores, given as `score_counts`. It is null for a month without baseline."""
-    return _compare(counts, _exact_deciles(counts, [*series, MONTH]), series, baseline)
+    """The stability of scores, given as `score_counts`; null for a month without a baseline."""
+    neighbours = few_values_at_ranks(counts, [*series, MONTH], _neighbour_ranks)
+    return _compare(counts, _interpolated(neighbours), series, baseline)
 
 
 def feature_stability(features: DataFrame) -> DataFrame:
     """The month-on-month stability of every feature, by exact deciles of its rounded values."""
-    keys = ["position", MONTH]
-    cells = feature_cells(features, MONTH).withColumn("value", reported(F.col("value")))
-    counts = in_value_ranges(cells.groupBy(*keys, "value").agg(F.count("*").alias("n")), keys)
-    return _by_feature(features, counts, _exact_deciles(counts, keys, F.col(BLOCK)))
+    cells = _counted_cells(features).withColumn("value", reported(F.col("value")))
+    neighbours = values_at_ranks(cells, _FEATURE_KEYS, _neighbour_ranks)
+    return _by_feature(features, cells, _interpolated(neighbours))
 
 
 def approximate_feature_stability(features: DataFrame) -> DataFrame:
-    """The month-on-month stability of every feature, by deciles from quantile sketches.
+    """The month-on-month stability of every feature, by deciles that take fewer scans to find.
 
-    It takes two scans and shuffles only sketches and counters. The index is exact for its edges.
+    Each edge is a baseline value within `RANK_TOLERANCE` of its decile. The index is exact for them.
     """
-    fractions = F.lit([step / BUCKETS for step in range(1, BUCKETS)])
-    accuracy, names = F.lit(SKETCH_ACCURACY), feature_names(features)
-    # One sketch per column rather than per cell group: with many groups Spark would sort the rows.
-    sketches = (F.percentile_approx(zero_filled(name, names), fractions, accuracy) for name in names)
-    deciles = (
-        features.groupBy(MONTH)
-        .agg(F.array(*sketches).alias("deciles"))
-        .select(MONTH, F.posexplode("deciles").alias("position", "own_edges"))
-    )
-    return _by_feature(features, feature_cells(features, MONTH).withColumn("n", F.lit(1)), deciles)
+    found = values_at_ranks(_counted_cells(features), _FEATURE_KEYS, _decile_ranks, RANK_TOLERANCE)
+    deciles = found.select(*_FEATURE_KEYS, F.col("values").alias("own_edges"))
+    return _by_feature(features, _counted_cells(features), deciles)
 
 
 def bucket_rows(stability: DataFrame) -> DataFrame:
@@ -98,26 +96,37 @@ def bucket_rows(stability: DataFrame) -> DataFrame:
     )
 
 
-def _by_feature(features: DataFrame, values: DataFrame, deciles: DataFrame) -> DataFrame:
-    compared = _compare(values, deciles, ["position"], PREVIOUS_MONTH).dropna(subset="baseline_date")
+def _counted_cells(features: DataFrame) -> DataFrame:
+    return feature_cells(features, MONTH).withColumn("n", F.lit(1))
+
+
+def _by_feature(features: DataFrame, cells: DataFrame, deciles: DataFrame) -> DataFrame:
+    compared = _compare(cells, deciles, ["position"], PREVIOUS_MONTH).dropna(subset="baseline_date")
     return compared.select(name_at_position(feature_names(features)), "*").drop("position")
 
 
-def _exact_deciles(counts: DataFrame, keys: Sequence[str], block: Column | None = None) -> DataFrame:
-    """`own_edges`: the values at positions (n-1)k/10, interpolated between their two neighbours."""
-    steps = F.sequence(F.lit(1), F.lit(BUCKETS - 1))
+def _decile_ranks(total: Column) -> Column:
+    """The ranks of the least values with at least a tenth, two tenths and so on at or below them."""
+    return F.array(*(F.ceil(total * step / BUCKETS) - 1 for step in _EDGE_STEPS))
+
+
+def _neighbour_ranks(total: Column) -> Column:
+    """The ranks on either side of each of the positions (n-1)k/10."""
+    positions = ((total - 1) * step / BUCKETS for step in _EDGE_STEPS)
+    return F.array(*(side(position) for position in positions for side in (F.floor, F.ceil)))
+
 
-    def neighbours(total: Column) -> Column:
-        positions = F.transform(steps, lambda step: (total - 1) * step / BUCKETS)
-        return F.flatten(F.transform(positions, lambda at: F.array(F.floor(at), F.ceil(at))))
+def _interpolated(neighbours: DataFrame) -> DataFrame:
+    """Replace the values at `_neighbour_ranks` by `own_edges`, the deciles that lie between them."""
 
     def edge(step: Column) -> Column:
         below, above = F.get("values", 2 * step - 2), F.get("values", 2 * step - 1)
         fraction = (F.col("total") - 1) * step % BUCKETS / BUCKETS
-        return F.round(below + (above - below) * fraction, EDGE_DECIMALS)
+        between = F.when(below == above, below).otherwise(below + (above - below) * fraction)
+        return F.round(between, EDGE_DECIMALS)
 
-    found = order_statistics(counts, keys, neighbours, block)
-    return found.select(*keys, F.transform(steps, edge).alias("own_edges"))
+    edges = F.transform(F.lit(list(_EDGE_STEPS)), edge)
+    return neighbours.withColumn("own_edges", edges).drop("total", "values")
 
 
 def _bucket_counts(edges: str) -> Column:

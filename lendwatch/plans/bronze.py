@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendwatch.frames import clustered_by_month
+from lendwatch.frames import months_across_cores
 from lendwatch.functions.names import column
 from lendwatch.functions.parsing import is_blank, null_if
 from lendwatch.operators.audits import LOADED, load_status, tagged
@@ -26,20 +26,18 @@ def bronze_rows(raw: DataFrame, months: Sequence[date], source_file: Column) ->
     return rows_of_months(raw, months).withColumns(values | stamps)
 
 
-def land_export(
-    mart: Datamart, feed: Feed, path: str, months: Sequence[date], multiline: bool = True
-) -> None:
+def land_export(mart: Datamart, feed: Feed, path: str, months: Sequence[date]) -> None:
     """Replace months of a feed's bronze table by the rows that one export holds for them."""
-    raw = read_export(mart.spark, feed, path, multiline)
+    raw = read_export(mart.spark, feed, path)
     rows = bronze_rows(raw, months, F.lit(filesystem.base_name(path)))
-    mart.bronze(feed).replace(clustered_by_month(rows), months)
+    mart.bronze(feed).replace(months_across_cores(rows), months)
 
 
-def land_feeds(mart: Datamart, folder: str, months: Sequence[date], multiline: bool = True) -> None:
+def land_feeds(mart: Datamart, folder: str, months: Sequence[date]) -> None:
     """Land months of all four feeds from their exports in a folder, reading each export once."""
 
     def land(feed: Feed) -> None:
-        land_export(mart, feed, find_export(mart.spark, folder, feed.name), months, multiline)
+        land_export(mart, feed, find_export(mart.spark, folder, feed.name), months)
 
     map_concurrently(mart.spark, land, FEEDS.values())
 

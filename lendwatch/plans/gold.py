@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from lendwatch.frames import clustered_by_month, in_months
 from lendwatch.models.dataset import paired_with_labels
 from lendwatch.operators.cleaning import without_personal_data
-from lendwatch.operators.features import CleanFeeds, feature_rows, wide_column_names
+from lendwatch.operators.features import CleanFeeds, joined_applications, wide_column_names
+from lendwatch.operators.imputation import impute_monthly_means
 from lendwatch.operators.labels import STANDARD_DEFINITION, LabelDefinition, label_loans
 from lendwatch.operators.loan_types import lists_from_wide
 from lendwatch.schedule import DEFAULT_SCHEDULE, Schedule
@@ -45,10 +46,10 @@ def stored_feeds(mart: Datamart, months: Sequence[date]) -> CleanFeeds:
 
 def write_features(mart: Datamart, feeds: CleanFeeds, months: Sequence[date]) -> None:
     """Replace months of the feature store. Each gets columns for its own types and categories."""
-    rows = without_personal_data(feature_rows(feeds))
+    rows = without_personal_data(joined_applications(feeds))
     counted = rows.select(*mart.features.schema.names, wide_column_names().alias(COUNTED))
     with staged_by_month(counted, months) as staged:
-        replace_with_counts(mart.features, staged, months)
+        replace_with_counts(mart.features, impute_monthly_means(staged), months)
 
 
 def write_training_table(

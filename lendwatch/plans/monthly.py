@@ -38,7 +38,6 @@ class MonthlyRun:
     schedule: Schedule = DEFAULT_SCHEDULE
     definition: LabelDefinition = STANDARD_DEFINITION
     recipe: Recipe = STANDARD_RECIPE
-    multiline_csv: bool = True
 
     @property
     def bank(self) -> ModelBank:
@@ -71,13 +70,13 @@ class MonthlyRun:
 
         This is how a corrected export is applied. A month of which it has no rows ends up empty.
         """
-        bronze.land_export(self.mart, LEDGER, export, months, self.multiline_csv)
+        bronze.land_export(self.mart, LEDGER, export, months)
         silver.build_silver(self.mart, months, [LEDGER.name])
         self.build_labels(months)
 
     def land(self, months: Sequence[date]) -> None:
         """Land the four feeds in bronze."""
-        bronze.land_feeds(self.mart, self.feeds_folder, months, self.multiline_csv)
+        bronze.land_feeds(self.mart, self.feeds_folder, months)
 
     def clean(self, months: Sequence[date]) -> None:
         """Build the silver tables."""

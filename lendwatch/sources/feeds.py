@@ -87,17 +87,15 @@ def find_export(spark: SparkSession, folder: str, name: str) -> str:
     raise FileNotFoundError(f"{folder} holds neither {name}.csv nor {name}.parquet")
 
 
-def read_export(spark: SparkSession, feed: Feed, path: str, multiline: bool = True) -> DataFrame:
+def read_export(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
     """An export, file or folder, with lower-case column names and every value as text.
 
-    Paths that end in `.parquet` are read as Parquet, all others as CSV. Quoted CSV values may
-    hold line breaks, which limits Spark to one task per file; for a very large single file
-    that is known to have none, `multiline=False` lets Spark split it.
+    Paths that end in `.parquet` are read as Parquet, all others as CSV.
     """
     if path.rstrip("/").endswith(".parquet"):
         export = spark.read.parquet(path)
     else:
-        export = spark.read.options(**CSV_OPTIONS, multiLine=multiline).csv(path)
+        export = spark.read.options(**CSV_OPTIONS, multiLine=not _can_split(spark, path)).csv(path)
     missing = set(feed.columns) - {name.lower() for name in export.columns}
     if missing:
         raise MissingColumnsError(f"{path} lacks the columns {', '.join(sorted(missing))}")
@@ -106,6 +104,19 @@ def read_export(spark: SparkSession, feed: Feed, path: str, multiline: bool = Tr
     )
 
 
+def _can_split(spark: SparkSession, path: str) -> bool:
+    """Whether CSV files are large enough to share among tasks, and may be cut at any line break.
+
+    A line break within a quoted value leaves a line with an odd number of quotes. Files that have
+    one can only be parsed from their start, by one task each.
+    """
+    lines = spark.read.text(path)
+    if lines.rdd.getNumPartitions() <= len(lines.inputFiles()):
+        return False
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return lines.where(quotes % 2 == 1).count() == 0
+
+
 def read_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """A feed from its export within a folder."""
     return read_export(spark, feed, find_export(spark, folder, feed.name))

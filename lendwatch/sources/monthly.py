@@ -105,10 +105,7 @@ class MonthlyTable:
 
 @contextmanager
 def staged_by_month(rows: DataFrame, months: Sequence[date]) -> Iterator[DataFrame]:
-    """A temporary copy of `rows` from which each month can be read without scanning the others."""
-    if len(months) <= 1:
-        yield rows
-        return
+    """A temporary copy of `rows`, from which a month or a column can be read on its own."""
     with scratch.temporary_folder(rows.sparkSession) as folder:
         table = MonthlyTable(rows.sparkSession, folder, rows.schema)
         table.replace(clustered_by_month(rows), months)
