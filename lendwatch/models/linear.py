@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwatch.frames import collect_small
-from lendwatch.functions.numeric import column_array, number_array, reported, zero_filled
+from lendwatch.functions.numeric import column_array, reported, zero_filled
 from lendwatch.models.scoring import NoModelError, as_predictions, identity_columns, terms_of_office
+from lendwatch.operators.matrix import feature_names
 from lendwatch.operators.performance import outcome_counts, performance, with_first_label
 from lendwatch.schema import APPLICATION_KEY, MONTH, TRAINING_DATE
 
@@ -36,7 +37,7 @@ class LinearModel:
 
     def verdict(self, features: DataFrame) -> Column:
         """A row's log-odds, as `margin`, with this model's name and date. Missing inputs are 0."""
-        inputs = column_array(self.feature_cols, features.columns)
+        inputs = column_array(self.feature_cols, feature_names(features))
         weights = F.lit(np.array(self.coefficients, dtype=float))
         terms = F.zip_with(inputs, weights, lambda value, weight: weight * zero_filled(value))
         margin = F.aggregate(terms, F.lit(float(self.intercept)), lambda total, term: total + term)
@@ -60,12 +61,12 @@ def newest(models: Sequence[LinearModel]) -> LinearModel:
 
 def aligned_inputs(features: DataFrame, model: LinearModel) -> DataFrame:
     """Each row's inputs in the model's order, with the number that had to be filled with 0."""
-    stored = column_array(model.feature_cols, features.columns)
+    stored = column_array(model.feature_cols, feature_names(features))
     gaps = F.filter(stored, lambda value: value.isNull() | F.isnan(value))
     return features.select(
         *APPLICATION_KEY,
         F.lit(model.training_date).alias(TRAINING_DATE),
-        number_array(model.feature_cols, features.columns).alias("features"),
+        F.transform(stored, zero_filled).alias("features"),
         F.size(gaps).alias("n_filled"),
     )
 
@@ -80,11 +81,18 @@ def score_in_force(features: DataFrame, models: Sequence[LinearModel]) -> DataFr
     return as_predictions(_with_probability(judged.select("*", "verdict.*")))
 
 
-def compare_models(features: DataFrame, labels: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
+def compare_models(
+    features: DataFrame, labels: DataFrame, models: Sequence[LinearModel]
+) -> DataFrame:
     """Per month and model: the AUC on that month's labelled rows, and whether it is the best."""
-    verdicts = F.array(*(model.verdict(features) for model in models))
-    judged = features.select(*APPLICATION_KEY, verdicts.cast(f"array<{_VERDICT_TYPE}>").alias("all"))
-    labelled = with_first_label(judged, labels, how="inner").select(MONTH, "label", F.inline("all"))
+    verdicts = F.array(*(each.verdict(features) for each in models)).cast(f"array<{_VERDICT_TYPE}>")
+    judged = features.select(*APPLICATION_KEY, verdicts.alias("verdicts"))
+    # A plain `inline` would have Spark score every row twice, first to see if it has verdicts.
+    labelled = (
+        with_first_label(judged, labels, how="inner")
+        .select(MONTH, "label", F.inline_outer("verdicts"))
+        .dropna(subset=TRAINING_DATE)
+    )
     keys = [MONTH, TRAINING_DATE]
     figures = performance(outcome_counts(_with_probability(labelled), keys), keys).select(
         *keys, F.col("n_matched").alias("n_rows"), reported(F.col("auc")).alias("auc")

@@ -9,14 +9,11 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from lendwatch.functions.numeric import share
 from lendwatch.models.classifiers import STANDARD_RECIPE, Recipe
 from lendwatch.models.dataset import Examples
+from lendwatch.operators.moments import Moments, feature_moments
 
 CORRELATION_DECIMALS = 6
 
@@ -45,41 +42,22 @@ class Selection:
     selected: tuple[str, ...]
 
 
-def feature_spread(rows: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> DataFrame:
-    """Per `position` in the array `features`: `mean`, sample `variance` and whether it is `kept`."""
-    # Merging partial moments can leave a constant with a variance just above 0.
-    variance = F.when(F.min("value") < F.max("value"), F.var_samp("value")).when(
-        F.count("*") > 1, 0.0
-    )
-    varies = F.round(F.nanvl("variance", F.lit(0.0)), VARIANCE_DECIMALS) > recipe.min_variance
-    return (
-        rows.select(F.posexplode("features").alias("position", "value"))
-        .groupBy("position")
-        .agg(F.avg("value").alias("mean"), variance.alias("variance"))
-        .withColumn("kept", F.coalesce(varies, F.lit(False)))
-    )
-
-
-def correlation_matrix(rows: DataFrame, width: int) -> np.ndarray:
-    """The Pearson correlations between all entries of `features`; NaN for a constant one."""
-    varying = [each for each in sorted(feature_spread(rows).collect()) if (each.variance or 0) > 0]
-    positions = [each.position for each in varying]
-    matrix = np.full((width, width), np.nan)
-    matrix[np.ix_(positions, positions)] = _correlations(rows, varying, width)
-    return matrix
+def varies_enough(moments: Moments, recipe: Recipe = STANDARD_RECIPE) -> np.ndarray:
+    """The variance screen: whether each feature is further from constant than the recipe asks."""
+    return moments.variances.round(VARIANCE_DECIMALS) > recipe.min_variance
 
 
 def redundancies(
-    rows: DataFrame, names: Sequence[str], recipe: Recipe = STANDARD_RECIPE
+    moments: Moments, names: Sequence[str], recipe: Recipe = STANDARD_RECIPE
 ) -> list[Redundancy]:
     """The correlation screen, for each feature that passes the variance screen.
 
     An earlier feature counts even if it is dropped itself, so a chain of similar features keeps
     only its first.
     """
-    candidates = [each for each in sorted(feature_spread(rows, recipe).collect()) if each.kept]
-    strengths = np.abs(_correlations(rows, candidates, len(names)))
-    features = [names[each.position] for each in candidates]
+    candidates = np.flatnonzero(varies_enough(moments, recipe))
+    strengths = np.abs(moments.correlations[np.ix_(candidates, candidates)])
+    features = [names[position] for position in candidates]
     verdicts = [Redundancy(name, None, None, kept=True) for name in features[:1]]
     for index in range(1, len(features)):
         to_earlier = strengths[index, :index]
@@ -118,27 +96,9 @@ def forest_importances(
 def select_features(train: Examples, recipe: Recipe = STANDARD_RECIPE) -> Selection:
     """Run the three steps on training rows. Apply the outcome to others with `Examples.only`."""
     screening = dict.fromkeys(train.names, LOW_VARIANCE)
-    for verdict in redundancies(train.rows, train.names, recipe):
+    moments = feature_moments(train.rows, len(train.names))
+    for verdict in redundancies(moments, train.names, recipe):
         screening[verdict.feature] = PASSED if verdict.kept else CORRELATED
     passed = [name for name, outcome in screening.items() if outcome == PASSED]
     importances = forest_importances(train.only(passed), balanced=True, recipe=recipe)
     return Selection(screening, importances, tuple(importances)[: recipe.max_features])
-
-
-def _correlations(rows: DataFrame, spread: Sequence[Row], width: int) -> np.ndarray:
-    """The correlation matrix of those of the `width` features that `spread` describes.
-
-    They are standardised first, since Spark loses precision on large offsets and takes a feature
-    of a very small scale for a constant. All others are set to 0.
-    """
-    if len(spread) < 2:
-        return np.eye(len(spread))
-    positions = [each.position for each in spread]
-    means, deviations = np.zeros(width), np.zeros(width)
-    means[positions] = [each.mean for each in spread]
-    deviations[positions] = np.sqrt([each.variance for each in spread])
-    centred = F.zip_with("features", F.lit(means), lambda value, mean: value - mean)
-    standardised = F.zip_with(centred, F.lit(deviations), share)
-    vectors = rows.select(array_to_vector(standardised).alias("features"))
-    matrix = Correlation.corr(vectors, "features").first()[0].toArray()
-    return matrix[np.ix_(positions, positions)].clip(-1, 1)

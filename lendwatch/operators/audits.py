@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from lendwatch import schema
 from lendwatch.frames import union_all
+from lendwatch.functions.delinquency import is_past_due
 from lendwatch.functions.names import quoted
 from lendwatch.functions.parsing import is_blank, iso_date
 from lendwatch.operators import cleaning
+from lendwatch.operators.labels import STANDARD_DEFINITION, LabelDefinition
 from lendwatch.schema import APPLICATION_KEY, CUSTOMER, MONTH
 from lendwatch.sources import feeds
 
@@ -140,6 +142,31 @@ def label_lags(features: DataFrame, labels: DataFrame, months_to_mature: int = 6
     )
 
 
+def ledger_changes(
+    current: DataFrame, corrected: DataFrame, definition: LabelDefinition = STANDARD_DEFINITION
+) -> DataFrame:
+    """Per month: what replacing cleaned statements by corrected ones does to them and to defaults.
+
+    Statements are compared by all their values and copy by copy, so a correction counts as one
+    statement removed and one added.
+    """
+    before, after, is_current = F.col("before"), F.col("after"), F.col("version") == "current"
+    defaulted = (F.col("mob") == definition.mob) & is_past_due(F.col("dpd"), definition.dpd)
+    return (
+        tagged({"current": current, "corrected": corrected}, "version")
+        .groupBy(*current.columns)
+        .agg(F.count_if(is_current).alias("before"), F.count_if(~is_current).alias("after"))
+        .groupBy(MONTH)
+        .agg(
+            F.sum(F.least(before, after)).alias("n_kept"),
+            F.sum(before - F.least(before, after)).alias("n_removed"),
+            F.sum(after - F.least(before, after)).alias("n_added"),
+            F.sum(F.when(defaulted, before).otherwise(0)).alias("n_defaults_before"),
+            F.sum(F.when(defaulted, after).otherwise(0)).alias("n_defaults_after"),
+        )
+    )
+
+
 def monthly_totals(calendar: DataFrame, *measures: DataFrame) -> DataFrame:
     """Add to a calendar the monthly sum of every other column of `measures`; 0 without rows."""
     stacked = union_all(measures)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwatch import schema
@@ -27,6 +27,9 @@ class LabelDefinition:
 
 STANDARD_DEFINITION = LabelDefinition()
 
+# In roll rates, loans that are this many installments behind or more form one group.
+DEEPEST_ARREARS = 4
+
 
 def label_loans(ledger: DataFrame, definition: LabelDefinition = STANDARD_DEFINITION) -> DataFrame:
     """One label for each cleaned statement at the definition's months on book."""
@@ -99,6 +102,28 @@ def vintage_curves(ledger: DataFrame, dpd: int = STANDARD_DEFINITION.dpd) -> Dat
     )
 
 
+def roll_rates(ledger: DataFrame) -> DataFrame:
+    """Per month: how loans moved between numbers of missed installments since the month before.
+
+    `roll_rate` is the share of those with `missed_before` that now have `missed_now`. How few
+    loans recover from a depth of arrears shows whether it makes a sound definition of default.
+    A loan counts once a month, by its worst statement, and only if it has one in both months.
+    """
+    worst = F.least(F.greatest(F.max("installments_missed"), F.lit(0)), F.lit(DEEPEST_ARREARS))
+    states = ledger.dropna(subset=LOAN).groupBy(LOAN, MONTH).agg(worst.alias("missed_now"))
+    history = Window.partitionBy(LOAN).orderBy(MONTH)
+    follows_on = F.lag(MONTH).over(history) == F.add_months(MONTH, -1)
+    before = F.when(follows_on, F.lag("missed_now").over(history))
+    same_start = Window.partitionBy(MONTH, "missed_before")
+    return (
+        states.withColumn("missed_before", before)
+        .dropna(subset="missed_before")
+        .groupBy(MONTH, "missed_before", "missed_now")
+        .agg(F.count("*").alias("n_loans"))
+        .withColumn("roll_rate", F.col("n_loans") / F.sum("n_loans").over(same_start))
+    )
+
+
 def latest_loan_status(ledger: DataFrame) -> DataFrame:
     """Each loan's newest statement and worst delay so far. Works on a table and on a stream."""
     fields = (MONTH, "mob", "overdue_amt", "installments_missed", "dpd")

@@ -163,6 +163,33 @@ def threshold_curve(matched: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def separation_and_calibration(matched: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group with labels: figures on the probabilities themselves, which the AUC ignores.
+
+    `ks_statistic` is the widest gap between the two classes' score distributions, null unless
+    both occur. `brier_score` is the mean squared error of the probabilities, and
+    `calibration_gap` is how far their mean lies above the actual default rate.
+    """
+    counts = outcome_counts(matched.dropna(subset="label"), keys)
+    group, label, n = Window.partitionBy(*keys), F.col("label"), F.col("n")
+
+    def share_at_or_below(outcome: int) -> Column:
+        members = F.sum(rows_where(label == outcome))
+        return F.try_divide(members.over(group.orderBy("probability")), members.over(group))
+
+    error = F.col("probability") - label
+    return (
+        counts.withColumn("gap", F.abs(share_at_or_below(1) - share_at_or_below(0)))
+        .groupBy(*keys)
+        .agg(
+            F.sum(n).alias("n_matched"),
+            F.max("gap").alias("ks_statistic"),
+            (F.sum(n * error * error) / F.sum(n)).alias("brier_score"),
+            (F.sum(n * error) / F.sum(n)).alias("calibration_gap"),
+        )
+    )
+
+
 def outcomes_by_risk_band(matched: DataFrame) -> DataFrame:
     """Per month and risk band: the actual default rate next to the mean predicted probability."""
     probability, label = F.col("probability"), F.col("label")

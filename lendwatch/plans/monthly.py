@@ -26,15 +26,16 @@ Stage = Callable[[Sequence[date]], None]
 # Steps run in order; the stages within a step are independent and run side by side.
 Steps = Sequence[Sequence[str]]
 DATA_STEPS: Steps = (("bronze",), ("silver",), ("labels", "features"))
-ALL_STEPS: Steps = (*DATA_STEPS, ("report", "training"), ("scoring",), ("monitoring",), ("dashboard",))
+MODEL_STEPS: Steps = (("report", "training"), ("scoring",), ("monitoring",), ("dashboard",))
+ALL_STEPS: Steps = (*DATA_STEPS, *MODEL_STEPS)
 
 
 @dataclass(frozen=True)
 class MonthlyRun:
-    """The stages, bound to a datamart and to the folder in which the feeds are delivered."""
+    """The stages, bound to a datamart. Only landing needs the folder with the feeds' exports."""
 
     mart: Datamart
-    feeds_folder: str
+    feeds_folder: str | None = None
     schedule: Schedule = DEFAULT_SCHEDULE
     definition: LabelDefinition = STANDARD_DEFINITION
     recipe: Recipe = STANDARD_RECIPE
@@ -76,6 +77,8 @@ class MonthlyRun:
 
     def land(self, months: Sequence[date]) -> None:
         """Land the four feeds in bronze."""
+        if self.feeds_folder is None:
+            raise ValueError("landing needs the folder in which the feeds are delivered")
         bronze.land_feeds(self.mart, self.feeds_folder, months)
 
     def clean(self, months: Sequence[date]) -> None:
@@ -95,14 +98,14 @@ class MonthlyRun:
         """Write the exploratory report of each retraining month."""
 
         def write(month: date) -> None:
-            report.write_report(self.mart, *self._known_on(month), month, self.recipe)
+            report.write_report(self.mart, *self.known_on(month), month, self.recipe)
 
         map_concurrently(self.mart.spark, write, filter(self.schedule.retrains, months))
 
     def retrain(self, months: Sequence[date]) -> None:
         """Train and save a model in each retraining month."""
         due = filter(self.schedule.retrains, months)
-        training.retrain_on(self.bank, self._known_on, self.schedule.first_month, due, self.recipe)
+        training.retrain_on(self.bank, self.known_on, self.schedule.first_month, due, self.recipe)
 
     def score(self, months: Sequence[date]) -> None:
         """Score each month that has a model in force."""
@@ -124,5 +127,6 @@ class MonthlyRun:
         """Refresh the dashboard tables. They always cover every stored month."""
         monitoring.write_dashboard(self.mart, self.mart.predictions.read())
 
-    def _known_on(self, month: date) -> tuple[DataFrame, DataFrame]:
-        return self.mart.features.read_up_to(month), self.mart.labels.read_up_to(month)
+    def known_on(self, day: date) -> tuple[DataFrame, DataFrame]:
+        """The stored features and labels up to a day. Later months add no columns to them."""
+        return self.mart.features.read_up_to(day), self.mart.labels.read_up_to(day)

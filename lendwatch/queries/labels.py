@@ -29,6 +29,11 @@ def vintage_delinquency(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.vintage_curves(inputs.clean_ledger(spark, data_dir))
 
 
+def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How loans move between depths of arrears each month, and so how many of them recover."""
+    return labels.roll_rates(inputs.clean_ledger(spark, data_dir))
+
+
 def first_label_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one label per customer that monitoring uses."""
     return labels.first_labels(inputs.book_labels(spark, data_dir))

@@ -68,6 +68,11 @@ def risk_band_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.outcomes_by_risk_band(_matched(spark, data_dir))
 
 
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each month's probabilities separate the classes, and whether their level is true."""
+    return performance.separation_and_calibration(_matched(spark, data_dir), [MONTH])
+
+
 def governance_action(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each scored month: whether the model must be retrained, reviewed or left alone."""
     return records.governance_actions(_records(spark, data_dir))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from lendwatch.frames import local_frame
 from lendwatch.models.scoring import in_force
-from lendwatch.operators.audits import monthly_totals
+from lendwatch.operators.audits import ledger_changes, monthly_totals
+from lendwatch.operators.cleaning import clean_ledger
 from lendwatch.plans import overview
 from lendwatch.plans.backfill import backfill
 from lendwatch.plans.monthly import DATA_STEPS, MonthlyRun
@@ -17,8 +18,9 @@ from lendwatch.queries import inputs
 from lendwatch.queries.inputs import FIRST_MONTH, LAST_MONTH, LAST_TRAINING_DATE, RUN_MONTHS
 from lendwatch.schedule import DEFAULT_SCHEDULE
 from lendwatch.schema import BOOLEAN, DATE, MONTH, struct
-from lendwatch.sources.feeds import LEDGER, find_export
+from lendwatch.sources.feeds import LEDGER, find_export, read_export, rows_of_months
 
+CORRECTED_LEDGER = "loan_ledger_resend"
 CORRECTED_MONTHS = (date(2023, 9, 1), date(2024, 3, 1), date(2024, 6, 1), date(2024, 10, 1))
 
 GATES = struct(snapshot_date=DATE, build_labels=BOOLEAN, retrain=BOOLEAN, model_date=DATE)
@@ -52,10 +54,19 @@ def month_reload(
     """Load the ledger, replace some months from `loan_ledger_resend` and total every month."""
     run = MonthlyRun(inputs.output_mart(spark, out_dir), data_dir)
     run.load_ledger(find_export(spark, data_dir, LEDGER.name), RUN_MONTHS)
-    run.load_ledger(find_export(spark, data_dir, f"{LEDGER.name}_resend"), months)
+    run.load_ledger(find_export(spark, data_dir, CORRECTED_LEDGER), months)
     return overview.ledger_totals(run.mart, RUN_MONTHS)
 
 
+def reload_preview(
+    spark: SparkSession, data_dir: str, months: Sequence[date] = CORRECTED_MONTHS
+) -> DataFrame:
+    """What `month_reload` would change, so that a faulty export is noticed before it is applied."""
+    paths = (find_export(spark, data_dir, name) for name in (LEDGER.name, CORRECTED_LEDGER))
+    exports = (rows_of_months(read_export(spark, LEDGER, path), months) for path in paths)
+    return ledger_changes(*map(clean_ledger, exports))
+
+
 def run_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stages are due in each run month, given the schedule and a book's data and models."""
     training_dates = [model.training_date for model in inputs.saved_linear_models(spark, data_dir)]

@@ -5,51 +5,58 @@ from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lendwatch.frames import local_frame
-from lendwatch.functions.numeric import number_array
+from lendwatch.functions.numeric import column_array
 from lendwatch.models import selection
 from lendwatch.models.classifiers import STANDARD_RECIPE
-from lendwatch.operators.matrix import feature_names, name_at_position
+from lendwatch.operators.matrix import feature_names
+from lendwatch.operators.moments import Moments, feature_moments
 from lendwatch.queries.inputs import book_features
 from lendwatch.queries.training import last_training_split
 from lendwatch.schema import BOOLEAN, DOUBLE, INT, STRING, struct
 
+VARIANCES = struct(feature=STRING, column_position=INT, variance=DOUBLE, kept=BOOLEAN)
 CORRELATIONS = struct(feature_a=STRING, feature_b=STRING, correlation=DOUBLE)
 REDUNDANCIES = struct(feature=STRING, closest_feature=STRING, max_correlation=DOUBLE, kept=BOOLEAN)
 IMPORTANCES = struct(feature=STRING, importance=DOUBLE, rank=INT, kept=BOOLEAN)
 SELECTION = struct(feature=STRING, screening=STRING, importance=DOUBLE, selected=BOOLEAN)
 
 
-def _feature_arrays(spark: SparkSession, data_dir: str) -> tuple[DataFrame, tuple[str, ...]]:
+def _moments(spark: SparkSession, data_dir: str) -> tuple[Moments, tuple[str, ...]]:
     features = book_features(spark, data_dir)
     names = feature_names(features)
-    return features.select(number_array(names, names).alias("features")), names
+    rows = features.select(column_array(names, names).alias("features"))
+    return feature_moments(rows, len(names)), names
 
 
 def select_low_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's variance, and whether it varies enough to be worth training on."""
-    rows, names = _feature_arrays(spark, data_dir)
-    place = (F.col("position") + 1).alias("column_position")
-    return selection.feature_spread(rows).select(name_at_position(names), place, "variance", "kept")
+    moments, names = _moments(spark, data_dir)
+    variances = moments.variances if moments.n_rows > 1 else [None] * len(names)
+    kept = selection.varies_enough(moments)
+    screened = (
+        {"feature": name, "column_position": at + 1, "variance": variances[at], "kept": kept[at]}
+        for at, name in enumerate(names)
+    )
+    return local_frame(spark, screened, VARIANCES)
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Pearson correlation of every pair of features; null where one is constant."""
-    rows, names = _feature_arrays(spark, data_dir)
-    matrix = selection.correlation_matrix(rows, len(names)).round(selection.CORRELATION_DECIMALS)
+    moments, names = _moments(spark, data_dir)
+    matrix = moments.correlations.round(selection.CORRELATION_DECIMALS)
     known = np.where(np.isnan(matrix), None, matrix)
     pairs = (
-        {"feature_a": names[earlier], "feature_b": names[later], "correlation": known[earlier, later]}
-        for earlier, later in combinations(range(len(names)), 2)
+        {"feature_a": names[first], "feature_b": names[second], "correlation": known[first, second]}
+        for first, second in combinations(range(len(names)), 2)
     )
     return local_frame(spark, pairs, CORRELATIONS)
 
 
 def select_uncorrelated(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each varying feature: the earlier one it is closest to, and whether it is kept."""
-    verdicts = selection.redundancies(*_feature_arrays(spark, data_dir))
+    verdicts = selection.redundancies(*_moments(spark, data_dir))
     return local_frame(spark, map(asdict, verdicts), REDUNDANCIES)
 
 

@@ -35,7 +35,8 @@ def replace_with_counts(table: MonthlyTable, rows: DataFrame, months: Sequence[d
 
 
 def _months_by_layout(rows: DataFrame, months: Sequence[date]) -> dict[tuple[str, ...], list[date]]:
-    found = in_months(rows, months).select(MONTH, F.explode(COUNTED)).distinct()
+    # A plain `explode` would have Spark work out every array twice, first to see if it is empty.
+    found = in_months(rows, months).select(MONTH, F.explode_outer(COUNTED)).dropna().distinct()
     names = defaultdict(list)
     for month, name in collect_small(found, "count columns over all months"):
         names[month].append(name)
