@@ -7,7 +7,8 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml import classification as ml
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.util import HasTrainingSummary
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwatch.functions.numeric import REPORTED_DECIMALS, number_array
@@ -128,5 +129,15 @@ class Classifier:
 
 def fit_classifier(name: str, train: Examples, recipe: Recipe = STANDARD_RECIPE) -> Classifier:
     """Fit one of the `CANDIDATES` on all features of the examples."""
-    estimator = CANDIDATES[name].estimator(recipe, train.size)
-    return Classifier(name, train.names, estimator.fit(train.vectors()))
+    model = CANDIDATES[name].estimator(recipe, train.size).fit(train.vectors())
+    if isinstance(model, HasTrainingSummary):
+        _drop_training_summary(train.rows.sparkSession, model)
+    return Classifier(name, train.names, model)
+
+
+def _drop_training_summary(spark: SparkSession, model: Model) -> None:
+    """The summary refers to the session, and would be sent to executors along with the model.
+
+    In Spark 4.1 that fails once anything in the session has used an `Observation`.
+    """
+    model._java_obj.setSummary(spark._jvm.scala.Option.empty())

@@ -24,6 +24,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def any_child(spark: SparkSession, folder: str) -> str | None:
+    """The path of one of the entries of a folder; None if it is empty."""
+    system, location = resolve(spark, folder)
+    entries = system.listStatus(location)
+    return entries[0].getPath().toString() if len(entries) else None
+
+
 def base_name(path: str) -> str:
     """The last component of a path."""
     return path.rstrip("/").rsplit("/", 1)[-1]

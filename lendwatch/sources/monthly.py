@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,6 +42,10 @@ class MonthlyTable:
         names = filesystem.child_names(self.spark, self.root)
         return [date.fromisoformat(name[len(prefix) :]) for name in names if name.startswith(prefix)]
 
+    def is_streamed(self) -> bool:
+        """Whether a stream appends to the table. Readers then see only what that has committed."""
+        return filesystem.exists(self.spark, f"{self.root}/{STREAM_LOG}")
+
     def read(self, months: Iterable[date] | None = None) -> DataFrame:
         """The given months, or all. Other months are not listed and add no columns.
 
@@ -52,7 +56,7 @@ class MonthlyTable:
         wanted = stored if months is None else sorted(set(months) & set(stored))
         if not wanted:
             return self._no_rows()
-        if self._is_streamed():
+        if self.is_streamed():
             # Only a read from the root consults the log, and so skips files of failed batches.
             rows = self._scan([self.root]).where(F.col(self.date_column).isin(wanted))
         else:
@@ -72,19 +76,17 @@ class MonthlyTable:
         """
         if not months:
             return
-        if self._is_streamed():
+        if self.is_streamed():
             raise ValueError(f"{self.root} is written by a stream; its months cannot be replaced")
         rows = rows.where(F.col(self.date_column).isin(list(months)))
-        existing = set(months) & set(self.months())
-        written = Observation()
-        if existing:
-            rows = rows.observe(written, F.collect_set(self.date_column).alias("months"))
+        folders = [self.folder(month) for month in set(months) & set(self.months())]
+        old_files = {folder: filesystem.any_child(self.spark, folder) for folder in folders}
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.date_column).parquet(self.root)
-        if existing:
-            # A dynamic overwrite leaves a month alone if it gets no new rows.
-            for month in existing - set(written.get["months"]):
-                self._no_rows().drop(self.date_column).write.parquet(self.folder(month), "overwrite")
+        # A dynamic overwrite swaps whole folders, but leaves a month alone if it gets no rows.
+        for folder, old_file in old_files.items():
+            if old_file and filesystem.exists(self.spark, old_file):
+                self._no_rows().drop(self.date_column).write.parquet(folder, mode="overwrite")
 
     def _scan(self, paths: list[str]) -> DataFrame:
         reader = self.spark.read.option("basePath", self.root)
@@ -99,9 +101,6 @@ class MonthlyTable:
     def _no_rows(self) -> DataFrame:
         return local_frame(self.spark, [], self.schema)
 
-    def _is_streamed(self) -> bool:
-        return filesystem.exists(self.spark, f"{self.root}/{STREAM_LOG}")
-
 
 @contextmanager
 def staged_by_month(rows: DataFrame, months: Sequence[date]) -> Iterator[DataFrame]:

@@ -25,6 +25,8 @@ def append_to(
     table: MonthlyTable, rows: DataFrame, checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:
     """Add a stream's rows to a table by month. Spark's commit log makes that exactly once."""
+    if table.months() and not table.is_streamed():
+        raise ValueError(f"{table.root} was written by monthly runs; a stream would hide its rows")
     writer = rows.writeStream.format("parquet").partitionBy(table.date_column)
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start(table.root)
 

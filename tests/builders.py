@@ -13,12 +13,16 @@ from pyspark.sql.types import StructType
 
 from lendwatch import schema
 from lendwatch.frames import local_frame
+from lendwatch.models.classifiers import Recipe
 from lendwatch.schedule import DEFAULT_SCHEDULE, month_range
 from lendwatch.sources import feeds
 
 MONTHS = DEFAULT_SCHEDULE.months
 JAN, FEB, MAR, APR, MAY, JUN, JUL, AUG, SEP, OCT, NOV, DEC = MONTHS[:12]
 
+# For tests of what jobs store and when. Accuracy is tested with the standard recipe.
+QUICK_RECIPE = Recipe(ranking_trees=5, forest_trees=5, forest_depth=3, boosting_rounds=3)
+
 SCORES = schema.struct(loan_id=schema.STRING, **{c.name: c.dataType for c in schema.PREDICTIONS})
 
 

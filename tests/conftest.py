@@ -47,6 +47,12 @@ def configure(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture(scope="session")
+def small_data_dir() -> str:
+    """Sample tables so small that many months lack a class, a column or any rows at all."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """Sample tables of about 1,500 applicants."""

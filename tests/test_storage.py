@@ -89,9 +89,11 @@ def test_replacing_months_touches_no_others(spark, numbers):
     assert files_in(numbers.folder(JAN)) == untouched
 
 
-def test_no_rows_at_all_clear_a_month(spark, numbers):
+def test_a_month_can_be_cleared_and_filled_again(spark, numbers):
     numbers.replace(dated_numbers(spark), [JAN])
     assert tuples(numbers.read_up_to(FEB)) == [(2, FEB)]
+    numbers.replace(dated_numbers(spark, (5, JAN)), [JAN])
+    assert tuples(numbers.read([JAN])) == [(5, JAN)]
 
 
 def test_a_failed_write_leaves_the_month_as_it_was(spark, numbers):
