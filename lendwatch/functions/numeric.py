@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Sequence
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +39,18 @@ def zero_filled(value: Column) -> Column:
     return F.coalesce(F.nanvl(value, F.lit(0.0)), F.lit(0.0))
 
 
+def linear_margin(inputs: Column, coefficients: Sequence[float], intercept: float) -> Column:
+    """The intercept plus each entry of an array times its coefficient. Gaps count as 0."""
+    weights = F.lit(np.array(coefficients, dtype=float))
+    terms = F.zip_with(inputs, weights, lambda value, weight: weight * zero_filled(value))
+    return F.aggregate(terms, F.lit(float(intercept)), lambda total, term: total + term)
+
+
+def sigmoid(log_odds: Column) -> Column:
+    """The probability that belongs to some log-odds."""
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def column_array(names: Sequence[str], available: Collection[str]) -> Column:
     """The named columns as one array of doubles, with null for any that is not `available`.
 

@@ -7,21 +7,17 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml import classification as ml
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.util import HasTrainingSummary
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwatch.functions.numeric import REPORTED_DECIMALS, number_array
 from lendwatch.functions.policy import predicted_class
 from lendwatch.models.dataset import Examples
+from lendwatch.models.logistic import LogisticModel, NewtonLogisticRegression
 from lendwatch.operators.performance import CONFUSION_CELLS, confusion_counts, confusion_rates
 from lendwatch.schema import QUALITY_METRICS
 from lendwatch.sources.scratch import materialize
 
-# Far below Spark's default: the features keep their own scales, and the loss is very flat along
-# rare indicators, where an early stop would leave probabilities noticeably off.
-LOGISTIC_TOLERANCE = 1e-10
-
 
 @dataclass(frozen=True)
 class Recipe:
@@ -44,17 +40,11 @@ class Recipe:
 STANDARD_RECIPE = Recipe()
 
 
-def _logistic_regression(recipe: Recipe, n_rows: int) -> Estimator:
-    # Spark minimises the mean loss, so 1/n makes it: summed loss + half the squared coefficients.
-    return ml.LogisticRegression(
-        regParam=1 / n_rows,
-        standardization=False,
-        maxIter=recipe.logistic_iterations,
-        tol=LOGISTIC_TOLERANCE,
-    )
+def _logistic_regression(recipe: Recipe) -> Estimator:
+    return NewtonLogisticRegression(recipe.logistic_iterations)
 
 
-def _random_forest(recipe: Recipe, n_rows: int) -> Estimator:
+def _random_forest(recipe: Recipe) -> Estimator:
     return ml.RandomForestClassifier(
         numTrees=recipe.forest_trees,
         maxDepth=recipe.forest_depth,
@@ -63,7 +53,7 @@ def _random_forest(recipe: Recipe, n_rows: int) -> Estimator:
     )
 
 
-def _gradient_boosting(recipe: Recipe, n_rows: int) -> Estimator:
+def _gradient_boosting(recipe: Recipe) -> Estimator:
     return ml.GBTClassifier(
         maxIter=recipe.boosting_rounds,
         maxDepth=recipe.boosting_depth,
@@ -74,15 +64,15 @@ def _gradient_boosting(recipe: Recipe, n_rows: int) -> Estimator:
 
 @dataclass(frozen=True)
 class Candidate:
-    """How to set up one kind of classifier for a number of rows, and what loads it once saved."""
+    """How to set up one kind of classifier, and what loads it once saved."""
 
-    estimator: Callable[[Recipe, int], Estimator]
+    estimator: Callable[[Recipe], Estimator]
     model_class: type
 
 
 # In order of preference: of equally good models the first wins.
 CANDIDATES = {
-    "logistic_regression": Candidate(_logistic_regression, ml.LogisticRegressionModel),
+    "logistic_regression": Candidate(_logistic_regression, LogisticModel),
     "random_forest": Candidate(_random_forest, ml.RandomForestClassificationModel),
     "gradient_boosting": Candidate(_gradient_boosting, ml.GBTClassificationModel),
 }
@@ -129,15 +119,7 @@ class Classifier:
 
 def fit_classifier(name: str, train: Examples, recipe: Recipe = STANDARD_RECIPE) -> Classifier:
     """Fit one of the `CANDIDATES` on all features of the examples."""
-    model = CANDIDATES[name].estimator(recipe, train.size).fit(train.vectors())
-    if isinstance(model, HasTrainingSummary):
-        _drop_training_summary(train.rows.sparkSession, model)
-    return Classifier(name, train.names, model)
-
-
-def _drop_training_summary(spark: SparkSession, model: Model) -> None:
-    """The summary refers to the session, and would be sent to executors along with the model.
-
-    In Spark 4.1 that fails once anything in the session has used an `Observation`.
-    """
-    model._java_obj.setSummary(spark._jvm.scala.Option.empty())
+    fitted = CANDIDATES[name].estimator(recipe).fit(train.vectors())
+    # A forest's training summary refers to the session, which Spark 4.1 cannot send to executors
+    # once anything in it has used an `Observation`. A copy of the model has no summary.
+    return Classifier(name, train.names, fitted.copy())

@@ -8,12 +8,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass, fields
 from datetime import date
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwatch.frames import collect_small
-from lendwatch.functions.numeric import column_array, reported, zero_filled
+from lendwatch.functions.numeric import column_array, linear_margin, reported, sigmoid, zero_filled
 from lendwatch.models.scoring import NoModelError, as_predictions, identity_columns, terms_of_office
 from lendwatch.operators.matrix import feature_names
 from lendwatch.operators.performance import outcome_counts, performance, with_first_label
@@ -38,9 +37,7 @@ class LinearModel:
     def verdict(self, features: DataFrame) -> Column:
         """A row's log-odds, as `margin`, with this model's name and date. Missing inputs are 0."""
         inputs = column_array(self.feature_cols, feature_names(features))
-        weights = F.lit(np.array(self.coefficients, dtype=float))
-        terms = F.zip_with(inputs, weights, lambda value, weight: weight * zero_filled(value))
-        margin = F.aggregate(terms, F.lit(float(self.intercept)), lambda total, term: total + term)
+        margin = linear_margin(inputs, self.coefficients, self.intercept)
         origin = F.lit(self.model_name), F.lit(self.training_date)
         return F.struct(margin, *origin).cast(_VERDICT_TYPE)
 
@@ -103,6 +100,5 @@ def compare_models(
 
 def _with_probability(rows: DataFrame) -> DataFrame:
     margin = F.col("margin")
-    return rows.withColumns(
-        {"probability": 1 / (1 + F.exp(-margin)), "prediction": (margin > 0).cast("int")}
-    )
+    is_default = (margin > 0).cast("int")
+    return rows.withColumns({"probability": sigmoid(margin), "prediction": is_default})

@@ -5,16 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendwatch import schema
-from lendwatch.frames import collect_small, local_frame
+from lendwatch.frames import broadcast_if_small
 from lendwatch.functions.names import quoted, text_array
+from lendwatch.operators.ordering import with_row_positions
 from lendwatch.schema import CATEGORIES, MONTH
 
 INDICATOR_PREFIXES = tuple(f"{feature}_" for feature in CATEGORIES)
 
-# Every word widens every row, so a larger vocabulary means that the column is no category.
-MAX_VOCABULARY = 10_000
-
 
 def indicator_name(feature: Column, category: Column) -> Column:
     """The name of the 0/1 column for a category, such as `credit_mix_good`; null for null."""
@@ -44,7 +41,8 @@ def listed_by_count(items: Mapping[str, str]) -> Column:
 def frequency_index(values: DataFrame) -> DataFrame:
     """Number each month's categories from 0 by falling frequency; null comes last.
 
-    `values` has `snapshot_date`, `column_name`, `value` and a `weight` for each row.
+    `values` has `snapshot_date`, `column_name`, `value` and a `weight` for each row. Rows are
+    counted first, so the ranking sorts one row for each indicator column that the month would get.
     """
     category = F.col("category")
     counts = values.groupBy(MONTH, "column_name", F.col("value").alias("category")).agg(
@@ -63,16 +61,19 @@ def frequency_index(values: DataFrame) -> DataFrame:
 
 def fit_vocabulary(rows: DataFrame) -> DataFrame:
     """The distinct non-null values of `category`, indexed from 0 by falling frequency."""
-    counts = rows.dropna(subset="category").groupBy("category").count()
-    words = collect_small(counts.orderBy(F.desc("count"), "category"), "categories", MAX_VOCABULARY)
-    indexed = ({"category": row.category, "category_index": at} for at, row in enumerate(words))
-    columns = schema.struct(category=schema.STRING, category_index=schema.INT)
-    return local_frame(rows.sparkSession, indexed, columns)
+    counts = rows.dropna(subset="category").groupBy("category").agg((-F.count("*")).alias("rarity"))
+    ranked, _ = with_row_positions(counts, ["rarity", "category"])
+    return ranked.select("category", (F.col("row_position") - 1).cast("int").alias("category_index"))
 
 
 def with_one_hot(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add `one_hot`, with a 0/1 entry per word. A null or unseen `category` gives all zeros."""
-    words = collect_small(vocabulary.orderBy("category_index"), "categories", MAX_VOCABULARY)
-    listed = text_array(row.category for row in words)
-    one_hot = F.transform(listed, lambda word: word.eqNullSafe(F.col("category")).cast("int"))
-    return rows.withColumn("one_hot", one_hot)
+    words = broadcast_if_small(vocabulary.select("category", "category_index"))
+    size, index = words.count(), F.col("category_index")
+
+    def zeros(count: Column | int) -> Column:
+        return F.array_repeat(F.lit(0), count)
+
+    known = F.concat(zeros(index), F.array(F.lit(1)), zeros(size - 1 - index))
+    one_hot = F.coalesce(known, zeros(size)).alias("one_hot")
+    return rows.join(words, "category", "left").select(*rows.columns, one_hot)

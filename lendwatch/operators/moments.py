@@ -1,21 +1,11 @@
-"""The variances and correlations of all features, from a single pass over the rows.
+"""The variances and correlations of all features, from a single pass over the rows."""
 
-Each task multiplies its part of the feature matrix with itself, and Spark adds up the products.
-What is shuffled and collected is a number per pair of features, however many rows there are.
-"""
-
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Their products take 200 MB in each task and on collection.
-MAX_FEATURES = 5_000
 
-_ROWS_FOR_ORIGIN = 101
+from lendwatch.operators.design import DesignMatrix
 
 
 @dataclass(frozen=True)
@@ -38,41 +28,10 @@ class Moments:
         return (self.scatter / np.outer(lengths, lengths)).clip(-1, 1)
 
 
-def feature_moments(rows: DataFrame, width: int) -> Moments:
+def feature_moments(rows: DataFrame, n_features: int) -> Moments:
     """The moments of the array column `features`. A null or NaN entry counts as 0."""
-    if width > MAX_FEATURES:
-        raise ValueError(f"expected at most {MAX_FEATURES:,} features, got {width:,}")
-    arrays = rows.select("features")
-    origin = _typical_values(arrays, width)
-
-    # A nested function is sent to the executors by value, so they need not have this package.
-    def summed_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products = np.zeros((width + 1, width + 1))
-        for batch in batches:
-            entries = batch["features"].flatten().to_numpy(zero_copy_only=False)
-            values = np.where(np.isnan(entries), 0.0, entries).reshape(batch.num_rows, width)
-            shifted = np.column_stack([np.ones(batch.num_rows), values - origin])
-            products += shifted.T @ shifted
-        yield pa.record_batch({"cell": np.arange(products.size), "product": products.ravel()})
-
-    cells = (
-        arrays.mapInArrow(summed_products, "cell long, product double")
-        .groupBy("cell")
-        .agg(F.sum("product").alias("product"))
-        .toArrow()
-    )
-    totals = np.zeros((width + 1, width + 1))
-    totals.put(cells["cell"].to_numpy(), cells["product"].to_numpy())
-    n_rows, sums = int(totals[0, 0]), totals[0, 1:]
-    return Moments(n_rows, totals[1:, 1:] - np.outer(sums, sums) / max(n_rows, 1))
-
-
-def _typical_values(arrays: DataFrame, width: int) -> np.ndarray:
-    """A value that each feature actually takes, from which to measure the others.
-
-    Any origin gives the same moments in exact arithmetic. One within the data keeps a large
-    offset from swamping the sums, and turns a constant feature into exact zeros.
-    """
-    first = [row.features for row in arrays.take(_ROWS_FOR_ORIGIN)] or [[0.0] * width]
-    ordered = np.sort(np.nan_to_num(np.array(first, dtype=float)), axis=0)
-    return ordered[len(ordered) // 2]
+    design = DesignMatrix(rows.select("features"), n_features)
+    flat = design.total(lambda block, _: (block.T @ block).ravel(), design.width**2)
+    products = flat.reshape(design.width, design.width)
+    n_rows, sums = int(products[0, 0]), products[0, 1:]
+    return Moments(n_rows, products[1:, 1:] - np.outer(sums, sums) / max(n_rows, 1))

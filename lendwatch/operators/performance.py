@@ -41,6 +41,7 @@ def match_labels(scores: DataFrame, labels: DataFrame) -> DataFrame:
     """
     if LOAN not in scores.columns:
         scores = scores.withColumn(LOAN, F.lit(None).cast("string"))
+    # A date and a flag for each calendar month, however many scores there are.
     one_row_per_month = scores.groupBy(MONTH).agg((F.count(LOAN) > 0).alias("by_loan"))
     joined = with_first_label(scores, labels).join(F.broadcast(one_row_per_month), MONTH)
     by_loan = F.col("by_loan")

@@ -24,7 +24,7 @@ kept AS (
     FROM (
         SELECT snapshot_date, count(COLUMNS(* EXCLUDE (snapshot_date)))
         FROM (
-            FROM silver_attributes
+            SELECT * REPLACE (nullif(occupation, '') AS occupation) FROM silver_attributes
             UNION ALL BY NAME FROM silver_financials
             UNION ALL BY NAME FROM silver_clickstream
         )

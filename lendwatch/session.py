@@ -19,6 +19,11 @@ SESSION_SETTINGS = {
     # The JVM does not compile longer methods, and wide tables would produce them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams keep a row for every loan and customer, which would outgrow the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -4,6 +4,7 @@ import math
 from datetime import date
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
@@ -80,6 +81,21 @@ def test_neither_row_order_nor_held_out_rows_affect_a_fit(book, split):
     assert chosen[0] == chosen[1]
 
 
+def test_the_logistic_fit_is_optimal_despite_outliers_twins_and_constants(spark):
+    chance = np.random.default_rng(0)
+    values = chance.normal(size=(600, 8))
+    outcomes = (values[:, :3].sum(axis=1) + chance.normal(size=600) > 0).astype(int)
+    values[chance.random(values.shape) < 0.01] = 1e7
+    values = np.column_stack([values, values[:, 0], np.full(600, 5.0), np.eye(600)[0]])
+    rows = table(spark, "label int, features array<double>", zip(outcomes, values)).repartition(3)
+    train = dataset.Examples(rows, tuple("abcdefghijk"), *np.bincount(outcomes))
+    model = fit_classifier("logistic_regression", train).model
+    weights = np.array(model.getOrDefault("coefficients"))
+    margins = values @ weights + model.getOrDefault("intercept")
+    errors = np.exp(-np.logaddexp(0, -margins)) - outcomes
+    np.testing.assert_allclose([errors.sum(), *(values.T @ errors + weights)], 0, atol=1e-3)
+
+
 @pytest.mark.parametrize("name", CANDIDATES)
 def test_a_reloaded_model_gives_the_same_scores(book, split, bank, name):
     train, holdout = split
