@@ -30,7 +30,8 @@ class SavedModel:
     def predict(self, features: DataFrame) -> DataFrame:
         """A prediction for every feature row, marked with this model's name and date."""
         scored = self.classifier.score_table(features, *identity_columns(features))
-        origin = {"model_name": F.lit(self.classifier.name), TRAINING_DATE: F.lit(self.training_date)}
+        name, trained = F.lit(self.classifier.name), F.lit(self.training_date)
+        origin = {"model_name": name, TRAINING_DATE: trained}
         return as_predictions(scored.withColumns(origin))
 
 
@@ -71,7 +72,8 @@ class ModelBank:
             "saved_at": datetime.now(UTC),
             "artifact": artifact,
         }
-        self.registry.replace(local_frame(self.spark, [entry], schema.MODEL_REGISTRY), [training_date])
+        entries = local_frame(self.spark, [entry], schema.MODEL_REGISTRY)
+        self.registry.replace(entries, [training_date])
 
     def latest(self, as_of: date = date.max) -> SavedModel:
         """The newest model, or the one that was in force on a given day."""
@@ -94,7 +96,8 @@ class ModelBank:
         return union_all(parts) if parts else local_frame(self.spark, [], schema.PREDICTIONS)
 
     def _entries(self) -> dict[date, Row]:
-        return {row.training_date: row for row in collect_small(self.registry.read(), "saved models")}
+        rows = collect_small(self.registry.read(), "saved models")
+        return {row.training_date: row for row in rows}
 
     def _load(self, entry: Row) -> SavedModel:
         reader = CANDIDATES[entry.model_name].model_class.read().session(self.spark)

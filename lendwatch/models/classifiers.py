@@ -97,9 +97,11 @@ class Classifier:
 
     def measure(self, holdout: Examples) -> dict[str, float]:
         """Confusion counts and rounded quality metrics on held-out rows of both classes."""
-        scored = materialize(self.score_examples(holdout).select("label", "probability", "prediction"))
+        verdicts = self.score_examples(holdout).select("label", "probability", "prediction")
+        scored = materialize(verdicts)
         # Without bins the evaluator ranks every distinct score, by a distributed sort.
-        auc = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0).evaluate(scored)
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
+        auc = evaluator.evaluate(scored)
         figures = (
             scored.withColumn("n", F.lit(1))
             .agg(*confusion_counts())

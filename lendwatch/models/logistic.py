@@ -1,4 +1,4 @@
-"""Ridge logistic regression on unscaled features, as a Spark ML estimator that uses Newton's method.
+"""Ridge logistic regression on unscaled features: a Spark ML estimator that takes Newton steps.
 
 Spark's own `LogisticRegression` needs hundreds of passes on such features, and stops well short of
 the optimum when a few have wild outliers. With some dozens of features the exact curvature is cheap
@@ -34,7 +34,7 @@ class LogisticModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     """Adds `probability`, a vector with the chances of label 0 and of label 1."""
 
     coefficients = Param(
-        Params._dummy(), "coefficients", "log-odds per unit of a feature", TypeConverters.toListFloat
+        Params._dummy(), "coefficients", "log-odds per unit of feature", TypeConverters.toListFloat
     )
     intercept = Param(
         Params._dummy(), "intercept", "log-odds when all features are 0", TypeConverters.toFloat

@@ -49,7 +49,9 @@ def join_coverage(attributes: DataFrame, financials: DataFrame) -> DataFrame:
     )
 
 
-def joined_values(attributes: DataFrame, financials: DataFrame, names: Collection[str]) -> DataFrame:
+def joined_values(
+    attributes: DataFrame, financials: DataFrame, names: Collection[str]
+) -> DataFrame:
     """The named columns of the joined rows as `snapshot_date`, `column_name`, `value`, `weight`."""
     stacked = _stacked(attributes, financials).dropna(subset=CUSTOMER)
     a, f, is_attributes = F.col("a"), F.col("f"), F.col("is_attributes")
@@ -57,6 +59,7 @@ def joined_values(attributes: DataFrame, financials: DataFrame, names: Collectio
     weighted = salted_join([stacked], APPLICATION_KEY, lookup=matched, how="inner").withColumn(
         "weight", F.when(is_attributes, f * f).otherwise(a * f)
     )
-    cells = weighted.unpivot([MONTH, "weight", "is_attributes"], list(names), "column_name", "value")
+    kept = [MONTH, "weight", "is_attributes"]
+    cells = weighted.unpivot(kept, list(names), "column_name", "value")
     own_cells = cells.where(F.col("column_name").isin(attributes.columns) == is_attributes)
     return own_cells.drop("is_attributes")

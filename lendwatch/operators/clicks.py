@@ -23,7 +23,7 @@ def click_means_before_loans(clicks: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def click_means_at(applications: DataFrame, clicks: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The twenty means for each customer and month in `applications`, over loans started by then."""
+    """The twenty means per customer and month of `applications`, over the loans started by then."""
     wanted = applications.select(*APPLICATION_KEY).distinct()
     starts = _loan_starts(ledger).join(wanted, CUSTOMER, "left_semi")
     totals = _period_totals(clicks, starts).join(wanted, CUSTOMER)
@@ -63,7 +63,7 @@ def _period_totals(clicks: DataFrame, starts: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_clicks"),
             *(F.expr(f"sum(double({name})) as sum_{name}") for name in CLICK_MEASURES),
-            *(F.expr(f"count({name}) as count_{name}") for name in CLICK_MEASURES),
+            *(F.expr(f"count({name}) as n_{name}") for name in CLICK_MEASURES),
         )
     )
 
@@ -72,7 +72,7 @@ def _weighted_means(totals: DataFrame, keys: Sequence[str], as_of: Column) -> Da
     counted = F.filter("starts", lambda each: each["start"].between(F.col("period_end"), as_of))
     weight = F.aggregate(counted["loans"], F.lit(0).cast("long"), lambda total, n: total + n)
     means = (
-        F.expr(f"try_divide(sum(weight * sum_{name}), sum(double(weight) * count_{name})) as {mean}")
+        F.expr(f"try_divide(sum(weight * sum_{name}), sum(double(weight) * n_{name})) as {mean}")
         for name, mean in zip(CLICK_MEASURES, CLICK_MEANS)
     )
     return (

@@ -63,7 +63,8 @@ def fit_vocabulary(rows: DataFrame) -> DataFrame:
     """The distinct non-null values of `category`, indexed from 0 by falling frequency."""
     counts = rows.dropna(subset="category").groupBy("category").agg((-F.count("*")).alias("rarity"))
     ranked, _ = with_row_positions(counts, ["rarity", "category"])
-    return ranked.select("category", (F.col("row_position") - 1).cast("int").alias("category_index"))
+    index = (F.col("row_position") - 1).cast("int")
+    return ranked.select("category", index.alias("category_index"))
 
 
 def with_one_hot(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Assembling the model inputs of each application from the cleaned feeds.
 
 Feature rows come in two forms. The compact one has a fixed schema, with the arrays `loan_types`
-and `indicators`. The wide one, which is stored and trained on, has a column for each of their items.
+and `indicators`. The wide one, which is stored and trained on, has a column for each item of these.
 """
 
 from collections.abc import Iterable

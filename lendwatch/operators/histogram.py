@@ -30,7 +30,8 @@ def equal_width_histogram(
         F.sum("count").alias("total"),
     )
     low, span = F.col("low"), F.col("span")
-    value_bin = F.least(F.call_function("div", (F.col("value") - low) * bins, span), F.lit(bins - 1))
+    whole_widths = F.call_function("div", (F.col("value") - low) * bins, span)
+    value_bin = F.least(whole_widths, F.lit(bins - 1))
     filled = (
         counts.join(broadcast_if_small(ranges), group)
         .groupBy(*ranges.columns, value_bin.cast("int").alias("bin"))

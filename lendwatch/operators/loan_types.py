@@ -50,7 +50,7 @@ def lists_from_wide(wide: DataFrame) -> DataFrame:
 
 
 def loan_type_counts(lists: DataFrame) -> DataFrame:
-    """One row per list and distinct type in it. An empty list gives a null type and a count of 0."""
+    """One row per list and distinct type in it. An empty list gives a null type, counted as 0."""
     listed = F.col("loan_types")
     counted = F.transform(
         F.array_distinct(listed),

@@ -136,7 +136,8 @@ def approximate_auc(matched: DataFrame, keys: Sequence[str]) -> DataFrame:
     def class_size(label: int) -> Column:
         return F.max(F.when(F.col("label") == label, F.col("class_size")).otherwise(0))
 
-    figures = performance(stand_ins, keys, class_size(1).alias("ones"), class_size(0).alias("zeros"))
+    sizes = class_size(1).alias("ones"), class_size(0).alias("zeros")
+    figures = performance(stand_ins, keys, *sizes)
     return figures.selectExpr(*keys, "ones as n_positive", "zeros as n_negative", "auc")
 
 

@@ -122,9 +122,10 @@ def status_line(records: DataFrame) -> DataFrame:
 
 
 def latest_score_histogram(scores: DataFrame) -> DataFrame:
-    """The distribution of the latest month's scores, with the risk band in which each bin begins."""
+    """The distribution of the latest month's scores, with the risk band that each bin begins in."""
     latest = scores.agg(F.max(MONTH)).first()[0]
     of_latest = scores.where(F.col(MONTH) == F.lit(latest))
-    bins = equal_width_histogram(of_latest, MONTH, F.col("probability"), SCORE_BINS, REPORTED_DECIMALS)
+    probability = F.col("probability")
+    bins = equal_width_histogram(of_latest, MONTH, probability, SCORE_BINS, REPORTED_DECIMALS)
     band = policy.risk_band(F.col("lower_edge")).alias("risk_band")
     return bins.select("bin", MONTH, "lower_edge", "upper_edge", "n_rows", band)

@@ -20,7 +20,7 @@ ROWS_PER_SLICE = 100_000
 PROBED_ROWS_PER_SLICE = 100
 MAX_SLICES = 4_096
 
-# The hottest keys are broadcast. Any further key holds under 1/10,000 of the rows and joins plainly.
+# The hottest keys are broadcast. Any other holds under 1/10,000 of the rows and joins plainly.
 MAX_HOT_KEYS = 10_000
 
 _KEY = "_join_key"
@@ -57,7 +57,7 @@ def salted_join(
 def _hot_keys(
     sides: Sequence[DataFrame], on: Sequence[str], salts: list[str], rows_per_slice: int
 ) -> DataFrame | None:
-    """Each hot key with the number of slices that every side needs for it; None if there is none."""
+    """Each hot key with the number of slices that every side needs for it; None without any."""
     fraction = min(1.0, PROBED_ROWS_PER_SLICE / rows_per_slice)
     probe = union_all(
         side.select(F.struct(*on).alias(_KEY), F.lit(salt).alias("side")).sample(fraction, seed=0)

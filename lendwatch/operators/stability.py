@@ -70,7 +70,8 @@ def feature_stability(features: DataFrame) -> DataFrame:
 def approximate_feature_stability(features: DataFrame) -> DataFrame:
     """The month-on-month stability of every feature, by deciles that take fewer scans to find.
 
-    Each edge is a baseline value within `RANK_TOLERANCE` of its decile. The index is exact for them.
+    Each edge is a baseline value within `RANK_TOLERANCE` of its decile, and the index is exact for
+    these edges.
     """
     found = values_at_ranks(_counted_cells(features), _FEATURE_KEYS, _decile_ranks, RANK_TOLERANCE)
     deciles = found.select(*_FEATURE_KEYS, F.col("values").alias("own_edges"))
@@ -106,7 +107,7 @@ def _by_feature(features: DataFrame, cells: DataFrame, deciles: DataFrame) -> Da
 
 
 def _decile_ranks(total: Column) -> Column:
-    """The ranks of the least values with at least a tenth, two tenths and so on at or below them."""
+    """The ranks of the least values with a tenth, two tenths and so on at or below them."""
     return F.array(*(F.ceil(total * step / BUCKETS) - 1 for step in _EDGE_STEPS))
 
 
@@ -117,7 +118,7 @@ def _neighbour_ranks(total: Column) -> Column:
 
 
 def _interpolated(neighbours: DataFrame) -> DataFrame:
-    """Replace the values at `_neighbour_ranks` by `own_edges`, the deciles that lie between them."""
+    """Replace the values at `_neighbour_ranks` by `own_edges`, the deciles between them."""
 
     def edge(step: Column) -> Column:
         below, above = F.get("values", 2 * step - 2), F.get("values", 2 * step - 1)

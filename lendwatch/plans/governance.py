@@ -59,7 +59,8 @@ def run_governed(
     pending = [month for month in with_rows if month >= first_month]
 
     def train(training_date: date) -> bool:
-        return train_if_possible(bank, features, labels, schedule.first_month, training_date, recipe)
+        window = schedule.first_month, training_date
+        return train_if_possible(bank, features, labels, *window, recipe)
 
     while pending and not train(pending[0]):
         pending.pop(0)

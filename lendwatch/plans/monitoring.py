@@ -35,7 +35,8 @@ def record_months(
     baselines = [earlier for earlier, month in zip(scored, scored[1:]) if month in months]
     known_on = F.col(MONTH) if labels_as_of is None else F.lit(labels_as_of)
     known_labels = up_to(labels, labels_as_of or max(months))
-    fresh = records.monthly_records(in_months(scores, {*months, *baselines}), known_labels, known_on)
+    needed_scores = in_months(scores, {*months, *baselines})
+    fresh = records.monthly_records(needed_scores, known_labels, known_on)
     mart.monitoring.replace(fresh, months)
 
 
@@ -100,7 +101,8 @@ def _merge_performance(
         ),
         "monitoring records",
     )
-    updated = compared.where("changed").withColumns({name: new[name] for name in PERFORMANCE_COLUMNS})
+    new_figures = {name: new[name] for name in PERFORMANCE_COLUMNS}
+    updated = compared.where("changed").withColumns(new_figures)
     rewritten = clustered_by_month(updated.select(schema.MONITORING.names))
     mart.monitoring.replace(rewritten, months_of(updated))
     return compared.select(MONTH, F.col("auc").alias("auc_before"), "changed")

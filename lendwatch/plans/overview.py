@@ -16,7 +16,9 @@ from lendwatch.schema import BOOLEAN, CLICK_MEANS, DATE, MONTH, STRING, TRAINING
 from lendwatch.sources.datamart import Datamart
 from lendwatch.sources.feeds import FEEDS
 
-MODELS_IN_FORCE = struct(snapshot_date=DATE, retrained=BOOLEAN, training_date=DATE, model_name=STRING)
+MODELS_IN_FORCE = struct(
+    snapshot_date=DATE, retrained=BOOLEAN, training_date=DATE, model_name=STRING
+)
 
 
 def counted(rows: DataFrame, name: str, **further: Column) -> DataFrame:
@@ -27,9 +29,10 @@ def counted(rows: DataFrame, name: str, **further: Column) -> DataFrame:
 
 def ledger_totals(mart: Datamart, months: Sequence[date]) -> DataFrame:
     """Statements, arrears, labels and defaults in each month."""
+    ledger = mart.silver("loan_ledger").read(months)
     return monthly_totals(
         _calendar(mart, months),
-        counted(mart.silver("loan_ledger").read(months), "n_rows", overdue_total=F.col("overdue_amt")),
+        counted(ledger, "n_rows", overdue_total=F.col("overdue_amt")),
         counted(mart.labels.read(months), "n_labels", n_defaults=F.col("label")),
     )
 

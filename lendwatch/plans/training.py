@@ -48,7 +48,8 @@ def train_and_save(
     A window without features or labels is an error. If either part lacks a class, or no feature
     varies, nothing is saved and the comparison has no rows.
     """
-    train, holdout = train_and_holdout(*training_window(features, labels, start_date, training_date))
+    window = training_window(features, labels, start_date, training_date)
+    train, holdout = train_and_holdout(*window)
     is_learnable = train.has_both_classes and holdout.has_both_classes
     selection = select_features(train, recipe) if is_learnable else None
     if selection is None or not selection.selected:
@@ -84,10 +85,11 @@ def train_if_possible(
     Returns whether a model was saved.
     """
     try:
-        return not train_and_save(bank, features, labels, start_date, training_date, recipe).isEmpty()
+        comparison = train_and_save(bank, features, labels, start_date, training_date, recipe)
     except EmptyWindowError as reason:
         logger.info("no model for %s: %s", training_date, reason)
         return False
+    return not comparison.isEmpty()
 
 
 def retrain_on(

@@ -55,9 +55,12 @@ def silver_loan_types(spark: SparkSession, data_dir: str, out_dir: str | None =
     return loan_types.loan_type_counts(loan_types.lists_from_wide(wide))
 
 
-def monthly_schema_union(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def monthly_schema_union(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store loan types with each month's own columns, read all as one table and profile it."""
-    return loan_types.count_column_profile(_stored_loan_types(output_mart(spark, out_dir), data_dir))
+    wide = _stored_loan_types(output_mart(spark, out_dir), data_dir)
+    return loan_types.count_column_profile(wide)
 
 
 def silver_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -77,7 +80,9 @@ def silver_build(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return audits.customer_volume(rows, "table_name", F.sum("nulls").alias("n_null_cells"))
 
 
-def unloaded_rows_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def unloaded_rows_audit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Count every raw row by whether, or why not, a monthly load takes it; store those left out."""
     return bronze.quarantine_unloaded(output_mart(spark, out_dir), data_dir)
 

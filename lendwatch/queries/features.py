@@ -51,7 +51,8 @@ def one_hot_fixed_vocabulary(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store the occupations known at the last training, and one-hot encode every month by them."""
-    rows = _attributes(spark, data_dir).select(*APPLICATION_KEY, F.lower("occupation").alias("category"))
+    category = F.lower("occupation").alias("category")
+    rows = _attributes(spark, data_dir).select(*APPLICATION_KEY, category)
     table = inputs.output_mart(spark, out_dir).vocabulary("occupation")
     fitted = encoding.fit_vocabulary(up_to(rows, LAST_TRAINING_DATE))
     table.replace(fitted.withColumn(TRAINING_DATE, F.lit(LAST_TRAINING_DATE)), [LAST_TRAINING_DATE])

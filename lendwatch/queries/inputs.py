@@ -36,7 +36,9 @@ def clean_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_ledger(dated_feed(spark, data_dir, feeds.LEDGER))
 
 
-def clean_feeds(spark: SparkSession, data_dir: str, months: Sequence[date] = RUN_MONTHS) -> CleanFeeds:
+def clean_feeds(
+    spark: SparkSession, data_dir: str, months: Sequence[date] = RUN_MONTHS
+) -> CleanFeeds:
     """All feeds, cleaned straight from their exports without storing bronze or silver."""
     raw = {feed: dated_feed(spark, data_dir, feed, months) for feed in feeds.FEEDS.values()}
     return CleanFeeds(

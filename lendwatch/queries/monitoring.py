@@ -36,7 +36,7 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_label_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every score with its outcome, found by loan where the month has loan ids, else by customer."""
+    """Every score with its outcome, found by loan if the month has loan ids, else by customer."""
     score = (CUSTOMER, LOAN, MONTH, "prediction", "probability")
     return _matched(spark, data_dir).select(*score, "matched_on", "label", "label_date")
 
@@ -95,7 +95,9 @@ def monitoring_records(spark: SparkSession, data_dir: str, out_dir: str | None =
     return mart.monitoring.read().drop(*PROVENANCE)
 
 
-def late_label_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def late_label_backfill(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The store that monthly runs leave, each filling in the records whose labels have arrived."""
     mart = output_mart(spark, out_dir)
     scores, labels = scores_and_labels(spark, data_dir)
@@ -114,11 +116,14 @@ def monitoring_recompute(
     """Store the records as they stood on a past date, then repair them with all labels."""
     mart = output_mart(spark, out_dir)
     scores, labels = scores_and_labels(spark, data_dir)
-    monitoring.record_months(mart, scores, labels, month_range(FIRST_MONTH, recorded_on), recorded_on)
+    recorded = month_range(FIRST_MONTH, recorded_on)
+    monitoring.record_months(mart, scores, labels, recorded, recorded_on)
     return monitoring.repair_records(mart, scores, labels).drop(*PROVENANCE)
 
 
-def monitoring_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def monitoring_dashboard(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store the records and the dashboard tables drawn from them; return the monthly series."""
     mart = output_mart(spark, out_dir)
     scores, labels = scores_and_labels(spark, data_dir)

@@ -3,7 +3,7 @@
 The statements are written for clarity rather than scale: they form every pair and sort every list
 that the definitions speak of. That makes them an independent check on the Spark jobs.
 
-A file may build on others by naming them in a line such as `-- uses: run_months, silver_attributes`.
+A file builds on others by naming them in a line such as `-- uses: run_months, silver_attributes`.
 """
 
 import re

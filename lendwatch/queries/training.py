@@ -20,7 +20,12 @@ from lendwatch.schema import APPLICATION_KEY, DATE, DOUBLE, INT, LOAN, STRING, s
 LAST_WINDOW = (FIRST_MONTH, LAST_TRAINING_DATE)
 
 HOLDOUT_SCORES = struct(
-    customer_id=STRING, snapshot_date=DATE, loan_id=STRING, label=INT, probability=DOUBLE, prediction=INT
+    customer_id=STRING,
+    snapshot_date=DATE,
+    loan_id=STRING,
+    label=INT,
+    probability=DOUBLE,
+    prediction=INT,
 )
 
 
@@ -78,7 +83,9 @@ def train_best_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return training.train_and_save(bank, *features_and_labels(spark, data_dir), *LAST_WINDOW)
 
 
-def scheduled_retraining(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def scheduled_retraining(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Retrain every January and July; store and return each month's scores by its own model."""
     mart = output_mart(spark, out_dir)
     bank = ModelBank(spark, mart.model_bank_folder)
@@ -89,7 +96,9 @@ def scheduled_retraining(spark: SparkSession, data_dir: str, out_dir: str | None
     return mart.predictions.read()
 
 
-def governed_retraining(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def governed_retraining(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Score month by month, retraining when AUC or PSI demand it; return each month's decision."""
     mart = output_mart(spark, out_dir)
     first_training = DEFAULT_SCHEDULE.retraining_dates[0]

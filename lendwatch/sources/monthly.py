@@ -40,7 +40,8 @@ class MonthlyTable:
         """The months that have a folder, in order. A cleared month keeps its folder."""
         prefix = f"{self.date_column}="
         names = filesystem.child_names(self.spark, self.root)
-        return [date.fromisoformat(name[len(prefix) :]) for name in names if name.startswith(prefix)]
+        days = (name.removeprefix(prefix) for name in names if name.startswith(prefix))
+        return [date.fromisoformat(day) for day in days]
 
     def is_streamed(self) -> bool:
         """Whether a stream appends to the table. Readers then see only what that has committed."""

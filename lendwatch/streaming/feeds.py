@@ -17,7 +17,13 @@ from lendwatch.plans.bronze import bronze_rows
 from lendwatch.schedule import DEFAULT_SCHEDULE, Schedule
 from lendwatch.sources.datamart import Datamart
 from lendwatch.sources.feeds import Feed, rows_of_months
-from lendwatch.streaming.sinks import UNTIL_CAUGHT_UP, KeyedTable, Trigger, append_to, for_each_batch
+from lendwatch.streaming.sinks import (
+    UNTIL_CAUGHT_UP,
+    KeyedTable,
+    Trigger,
+    append_to,
+    for_each_batch,
+)
 
 LOAN_STATUS = schema.struct(
     loan_id=schema.STRING,
@@ -45,7 +51,8 @@ def loan_status_table(mart: Datamart) -> KeyedTable:
 
 def click_means_table(mart: Datamart) -> KeyedTable:
     """Every customer's running click averages."""
-    return KeyedTable(mart.spark, mart.live_folder("click_means"), CLICK_AVERAGES, [schema.CUSTOMER])
+    folder = mart.live_folder("click_means")
+    return KeyedTable(mart.spark, folder, CLICK_AVERAGES, [schema.CUSTOMER])
 
 
 def start_landing(
@@ -68,7 +75,8 @@ def start_labelling(
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Add a label to the label store for every arriving statement that decides one."""
-    statements = clean_ledger(rows_of_months(raw_ledger, filter(schedule.has_labels, schedule.months)))
+    due = filter(schedule.has_labels, schedule.months)
+    statements = clean_ledger(rows_of_months(raw_ledger, due))
     labels = label_loans(statements, definition)
     return append_to(mart.labels, labels, mart.stream_checkpoint("labels"), trigger)
 

@@ -16,10 +16,19 @@ from lendwatch.schema import CUSTOMER, MONTH
 from lendwatch.sources.datamart import Datamart
 from lendwatch.sources.monthly import MonthlyTable
 from lendwatch.sources.scratch import materialize
-from lendwatch.streaming.sinks import UNTIL_CAUGHT_UP, KeyedTable, Trigger, append_to, for_each_batch
+from lendwatch.streaming.sinks import (
+    UNTIL_CAUGHT_UP,
+    KeyedTable,
+    Trigger,
+    append_to,
+    for_each_batch,
+)
 
 DRIFT = schema.struct(
-    snapshot_date=schema.DATE, n_predictions=schema.LONG, psi=schema.DOUBLE, psi_status=schema.STRING
+    snapshot_date=schema.DATE,
+    n_predictions=schema.LONG,
+    psi=schema.DOUBLE,
+    psi_status=schema.STRING,
 )
 
 COUNTERS = (*CONFUSION_CELLS, "n_waiting")
@@ -53,7 +62,7 @@ def start_scoring(
     models: Sequence[LinearModel],
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
-    """Add a prediction for every arriving feature row, by the model in force in that row's month."""
+    """Add a prediction for every arriving feature row, by the model in force in its month."""
     predictions = score_in_force(features, models)
     return append_to(mart.predictions, predictions, mart.stream_checkpoint("scoring"), trigger)
 
@@ -69,7 +78,8 @@ def start_score_drift(
     table = drift_table(mart)
 
     def update(counts: DataFrame, batch_id: int) -> None:
-        current = score_stability(materialize(counts)).withColumnRenamed("n_current", "n_predictions")
+        stability = score_stability(materialize(counts))
+        current = stability.withColumnRenamed("n_current", "n_predictions")
         changed = pinned(current.select(DRIFT.names).subtract(table.read()), "drift records")
         table.replace(changed, months_of(changed))
 

@@ -75,7 +75,8 @@ class KeyedTable:
 
     def _latest(self, history: DataFrame) -> DataFrame:
         values = [name for name in self.schema.names if name not in self.keys]
-        newest = history.groupBy(*self.keys).agg(*(F.max_by(name, _BATCH).alias(name) for name in values))
+        of_last_batch = (F.max_by(name, _BATCH).alias(name) for name in values)
+        newest = history.groupBy(*self.keys).agg(*of_last_batch)
         return newest.select(self.schema.names)
 
     def _history(self, before: int | None) -> DataFrame:

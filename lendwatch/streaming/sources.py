@@ -18,7 +18,7 @@ def arriving_files(
     Files must appear whole, so deliver them by moving them in. A CSV file whose header does not
     list the declared columns in order stops the stream instead of being misread.
     """
-    reader = spark.readStream.format(file_format).schema(columns).option("recursiveFileLookup", True)
+    reader = spark.readStream.format(file_format).schema(columns).options(recursiveFileLookup=True)
     if file_format == "csv":
         reader = reader.options(**CSV_OPTIONS, multiLine=True)
     if max_files_per_batch is not None:

@@ -18,7 +18,7 @@ from lendwatch.schedule import DEFAULT_SCHEDULE, month_range
 from lendwatch.sources import feeds
 
 MONTHS = DEFAULT_SCHEDULE.months
-JAN, FEB, MAR, APR, MAY, JUN, JUL, AUG, SEP, OCT, NOV, DEC = MONTHS[:12]
+JAN, FEB, MAR, APR, MAY, JUN, JUL, AUG = MONTHS[:8]
 
 # For tests of what jobs store and when. Accuracy is tested with the standard recipe.
 QUICK_RECIPE = Recipe(ranking_trees=5, forest_trees=5, forest_depth=3, boosting_rounds=3)
@@ -80,7 +80,7 @@ def scores(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 
 def loan_book(
-    spark: SparkSession, last: date = DEC, per_month: int = 80, shifted_from: date = date.max
+    spark: SparkSession, last: date, per_month: int = 80, shifted_from: date = date.max
 ) -> tuple[DataFrame, DataFrame]:
     """Features, and labels a month later that depend on `debt` alone.
 
@@ -95,7 +95,7 @@ def loan_book(
             noise = chance.choice([None, math.nan, chance.random(), chance.random()])
             features.append((customer, month, debt, 3 * debt + 1, noise, 7))
             defaulted = chance.random() < 1 / (1 + math.exp(1 - 3 * debt))
-            outcomes.append((customer, customer, _months_later(month, 1), int(defaulted)))
+            outcomes.append((customer, customer, _month_after(month), int(defaulted)))
     columns = "customer_id string, snapshot_date date, debt double, debt_again double"
     return table(spark, f"{columns}, noise double, constant int", features), labels(spark, outcomes)
 
@@ -119,7 +119,7 @@ def deliver_feeds(folder: Path, last: date, per_month: int = 40) -> str:
             arrears = 200 if debt + chance.gauss(0, 500) > 3_000 else 0
             rows[feeds.LEDGER].append({**loan, "installment_num": 0})
             if month < last:
-                outcome = {"snapshot_date": _months_later(month, 1), "overdue_amt": arrears}
+                outcome = {"snapshot_date": _month_after(month), "overdue_amt": arrears}
                 rows[feeds.LEDGER].append({**loan, **outcome, "installment_num": 1})
     for feed, delivered in rows.items():
         write_csv(folder / f"{feed.name}.csv", feed.columns, delivered)
@@ -136,5 +136,5 @@ def _as_text(row: Mapping) -> dict[str, str | None]:
     return {name: None if value is None else str(value) for name, value in complete.items()}
 
 
-def _months_later(month: date, count: int) -> date:
-    return MONTHS[MONTHS.index(month) + count]
+def _month_after(month: date) -> date:
+    return MONTHS[MONTHS.index(month) + 1]

@@ -46,7 +46,7 @@ def _kind(arrow_type: pa.DataType) -> str:
 
 
 def _sorted_rows(table: pa.Table) -> list[dict]:
-    """Rows ordered by their exact columns first, so that noise in doubles cannot pair them wrongly."""
+    """Rows ordered by their exact columns first, so that noise in doubles cannot mispair them."""
     names = sorted(table.column_names, key=lambda name: "double" in _kind(table.field(name).type))
     return sorted(table.to_pylist(), key=lambda row: [_sort_key(row[name]) for name in names])
 

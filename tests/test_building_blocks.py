@@ -61,7 +61,8 @@ def test_values_at_ranks_are_those_of_the_sorted_group(samples, sample_rows, fin
 
 def test_values_at_ranks_respect_weights(spark):
     rows = table(spark, "sample string, value int, n long", [("a", 1_000, 5), ("a", 1_001, 3)])
-    assert tuples(values_at_ranks(rows, ["sample"], sevenths)) == [("a", 8, [1000] * 5 + [1001] * 3)]
+    found = values_at_ranks(rows, ["sample"], sevenths)
+    assert tuples(found) == [("a", 8, [1_000] * 5 + [1_001] * 3)]
 
 
 def test_approximate_values_keep_their_tolerance(samples, sample_rows):

@@ -23,7 +23,8 @@ def test_attributes_are_validated_and_lose_personal_data(spark):
 
 def test_only_the_exact_placeholder_means_unknown(spark):
     rows = dated(spark, ATTRIBUTES, ({"occupation": job} for job in ("_" * 7, "_" * 6, " Baker")))
-    assert tuples(cleaning.clean_attributes(rows), "occupation") == [(None,), (" Baker",), ("_" * 6,)]
+    occupations = tuples(cleaning.clean_attributes(rows), "occupation")
+    assert occupations == [(None,), (" Baker",), ("_" * 6,)]
 
 
 def test_personal_data_is_refused_in_any_spelling(spark):

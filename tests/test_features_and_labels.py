@@ -68,7 +68,7 @@ def test_roll_rates_take_the_worst_statement_of_consecutive_months(spark):
 
 
 def test_label_lags_count_pairs_by_age(spark):
-    applied = table(spark, "customer_id string, snapshot_date date", [("A", FEB)] * 2 + [("B", FEB)])
+    applied = table(spark, "customer_id string, snapshot_date date", [(who, FEB) for who in "AAB"])
     outcomes = labels(spark, [("A", None, month, 0) for month in (JAN, FEB, JUL, AUG)])
     assert tuples(audits.label_lags(applied, outcomes)) == [(FEB, 3, 1, 2, 4, 2, 2)]
 

@@ -53,7 +53,9 @@ def test_logistic_regression_reaches_the_exact_optimum(spark, request, tables):
     np.testing.assert_allclose(found, sigmoid(design_matrix(held_out) @ optimum), rtol=0.02)
 
 
-@pytest.mark.parametrize("job", [training.train_logistic, training.train_forest, training.train_boosting])
+@pytest.mark.parametrize(
+    "job", [training.train_logistic, training.train_forest, training.train_boosting]
+)
 def test_each_candidate_ranks_the_holdout_well(spark, large_data_dir, job):
     scored = job(spark, large_data_dir).toPandas()
     assert rank_auc(scored) >= 0.70
@@ -73,14 +75,16 @@ def test_the_training_job_reports_consistent_figures(spark, large_data_dir):
     assert list(figures.model_name) == list(CANDIDATES)
     assert (figures.auc >= 0.70).all() and (figures.n_features == 40).all()
     assert list(figures.index[figures.is_best]) == [figures.auc.idxmax()]
-    np.testing.assert_allclose(figures.accuracy, (figures.tp + figures.tn) / figures.n_test, atol=5e-5)
+    hit_rate = (figures.tp + figures.tn) / figures.n_test
+    np.testing.assert_allclose(figures.accuracy, hit_rate, atol=5e-5)
 
 
 def test_scheduled_models_score_every_later_row(spark, data_dir):
     scored = training.scheduled_retraining(spark, data_dir)
     features, labels = inputs.features_and_labels(spark, data_dir)
     assert scored.count() == features.where("snapshot_date >= '2023-07-01'").count()
-    judged = scored.join(first_labels(labels).select("customer_id", "label"), "customer_id").toPandas()
+    outcomes = first_labels(labels).select("customer_id", "label")
+    judged = scored.join(outcomes, "customer_id").toPandas()
     assert sorted(set(judged.training_date)) == DEFAULT_SCHEDULE.retraining_dates
     assert rank_auc(judged) >= 0.55
 

@@ -76,7 +76,8 @@ def test_a_dropped_feature_still_drops_later_ones(spark):
 def test_neither_row_order_nor_held_out_rows_affect_a_fit(book, split):
     features, outcomes = book
     debt = F.when(F.col(MONTH) == MAY, 1e6).otherwise(F.col("debt"))
-    altered, _ = dataset.train_and_holdout(features.withColumn("debt", debt).repartition(7), outcomes)
+    shuffled = features.withColumn("debt", debt).repartition(7)
+    altered, _ = dataset.train_and_holdout(shuffled, outcomes)
     chosen = [selection.select_features(train, QUICK_RECIPE) for train in (split[0], altered)]
     assert chosen[0] == chosen[1]
 
@@ -126,7 +127,8 @@ def test_training_registers_the_winner_and_replaces_only_its_date(book, bank):
     assert [row for row in comparison if row.is_best] == [winner]
     (entry,) = bank.registry.read([MAY]).collect()
     assert (entry.model_name, entry.metrics.auc) == (winner.model_name, winner.auc)
-    assert entry.feature_cols == [each.feature for each in entry.top_importances] == ["debt", "noise"]
+    assert entry.feature_cols == ["debt", "noise"]
+    assert [each.feature for each in entry.top_importances] == entry.feature_cols
     assert builders.files_in(bank.registry.folder(MAR)) == march
     terms = bank.predict(book[0], [FEB, MAR, APR, MAY]).select(MONTH, "training_date").distinct()
     assert tuples(terms) == [(MAR, MAR), (APR, MAR), (MAY, MAY)]
@@ -148,7 +150,8 @@ def test_linear_models_score_their_own_term(spark):
         linear.LinearModel(MAR, "late", [], [], 1_000.0),
     ]
     rows = [("A", "L", month, x) for month, x in ((JAN, 1), (FEB, 1), (FEB, math.nan), (MAR, None))]
-    features = table(spark, "customer_id string, loan_id string, snapshot_date date, x double", rows)
+    columns = "customer_id string, loan_id string, snapshot_date date, x double"
+    features = table(spark, columns, rows)
     scored = linear.score_in_force(features, models)
     assert tuples(scored, MONTH, "probability", "prediction", "model_name", "loan_id") == [
         (FEB, 0.1192, 0, "early", "L"),
@@ -206,5 +209,6 @@ def test_a_shift_in_the_population_triggers_one_retraining(spark, mart):
     terms = [(FEB, FEB), (MAR, FEB), (APR, FEB), (MAY, FEB), (JUN, new_model), (JUL, new_model)]
     decisions = mart.governance.read()
     assert tuples(decisions, MONTH, "training_date") == terms
-    assert tuples(decisions.where("retrained"), MONTH, "action", "reason") == [(MAY, "Retrain", "psi")]
+    retrainings = tuples(decisions.where("retrained"), MONTH, "action", "reason")
+    assert retrainings == [(MAY, "Retrain", "psi")]
     assert tuples(mart.predictions.read().select(MONTH, "training_date").distinct()) == terms

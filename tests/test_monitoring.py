@@ -66,7 +66,8 @@ def test_score_stability_compares_with_the_previous_scored_month(spark, monthly_
 
 def test_feature_stability_is_exact_or_within_its_rank_tolerance(spark, monthly_values):
     filled = {month: sorted([0.0, 0.0, *values]) for month, values in monthly_values.items()}
-    rows = [(at, each) for at, values in monthly_values.items() for each in [None, math.nan, *values]]
+    with_gaps = {month: [None, math.nan, *values] for month, values in monthly_values.items()}
+    rows = [(month, each) for month, values in with_gaps.items() for each in values]
     features = table(spark, "snapshot_date date, x double", rows)
     exact = tuples(stability.feature_stability(features), MONTH, "psi")
     assert exact == [(now, plain_psi(filled[then], filled[now])) for then, now in pairwise(filled)]
@@ -83,7 +84,7 @@ def test_feature_stability_is_exact_or_within_its_rank_tolerance(spark, monthly_
 
 
 def test_scores_match_by_loan_only_in_months_that_name_loans(spark):
-    scored = [("A", None, JAN), ("A", "L1", FEB), ("A", "L2", FEB), ("A", None, FEB), ("B", None, JAN)]
+    scored = [(who, None, JAN) for who in "AB"] + [("A", loan, FEB) for loan in ("L1", "L2", None)]
     outcomes = labels(spark, [("A", "L1", MAR, 1), ("A", "L2", APR, 0)])
     matched = performance.match_labels(scores(spark, [(*row, 0.5) for row in scored]), outcomes)
     assert tuples(matched, MONTH, "customer_id", "loan_id", "matched_on", "label") == [
@@ -121,7 +122,7 @@ def test_approximate_auc_is_close_for_small_months_and_crowded_scores(spark):
 
 
 def test_separation_and_calibration(spark):
-    rows = [(JAN, 0.0, 0, 0), (JAN, 0.5, 0, 0), (JAN, 0.5, 0, 1), (JAN, 0.5, 0, 1), (FEB, 1.0, 1, 0)]
+    rows = [(JAN, 0.0, 0, 0), (JAN, 0.5, 0, 0), *[(JAN, 0.5, 0, 1)] * 2, (FEB, 1.0, 1, 0)]
     matched = table(spark, MATCHED, [*rows, (MAR, 0.5, 0, None)])
     assert tuples(performance.separation_and_calibration(matched, [MONTH])) == [
         (JAN, 4, 0.5, 0.1875, -0.125),

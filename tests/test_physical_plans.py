@@ -37,7 +37,7 @@ def longest_method(plan_of, configure):
 
 
 @pytest.mark.parametrize("name", SILVER_TABLES)
-def test_cleaning_is_compiled_and_runs_without_python(spark, data_dir, plan_of, longest_method, name):
+def test_cleaning_is_compiled_and_not_shuffled(spark, data_dir, plan_of, longest_method, name):
     feed, clean = SILVER_TABLES[name]
     cleaned = clean(inputs.dated_feed(spark, data_dir, feed))
     assert longest_method(cleaned) <= LONGEST_COMPILED_METHOD
@@ -53,11 +53,13 @@ def test_filters_and_projections_reach_the_scan(spark, data_dir, plan_of):
     plan = plan_of(labels.label_definition_grid(spark, data_dir))
     assert "PushedFilters: [In(snapshot_date" in plan
     assert "paid_amt" not in plan
-    assert "LessThanOrEqual(snapshot_date,2024-07-01)" in plan_of(training.training_set(spark, data_dir))
+    plan = plan_of(training.training_set(spark, data_dir))
+    assert "LessThanOrEqual(snapshot_date,2024-07-01)" in plan
 
 
 def test_reading_a_month_lists_no_other(spark, mart):
-    mart.labels.replace(builders.labels(spark, [("A", None, at, 0) for at in (JAN, FEB)]), [JAN, FEB])
+    rows = builders.labels(spark, [("A", None, JAN, 0), ("A", None, FEB, 0)])
+    mart.labels.replace(rows, [JAN, FEB])
     assert all(f"={FEB}" in path for path in mart.labels.read([FEB]).inputFiles())
 
 

@@ -49,7 +49,8 @@ def backfilled(spark, tmp_path_factory, exports) -> MonthlyRun:
 
 def test_the_standard_schedule_retrains_three_times():
     assert len(DEFAULT_SCHEDULE.months) == 24
-    assert DEFAULT_SCHEDULE.retraining_dates == [date(2023, 7, 1), date(2024, 1, 1), date(2024, 7, 1)]
+    expected = [date(2023, 7, 1), date(2024, 1, 1), date(2024, 7, 1)]
+    assert DEFAULT_SCHEDULE.retraining_dates == expected
 
 
 @pytest.mark.parametrize("bounds", [(date(2023, 1, 2),), (FEB, JAN)])

@@ -97,7 +97,7 @@ def test_a_month_can_be_cleared_and_filled_again(spark, numbers):
 
 
 def test_a_failed_write_leaves_the_month_as_it_was(spark, numbers):
-    failing = dated_numbers(spark, (0, JAN)).repartition(1).selectExpr("1 % n as n", "snapshot_date")
+    failing = dated_numbers(spark, (0, JAN)).repartition(1).selectExpr("1 % n as n", schema.MONTH)
     with pytest.raises(Exception, match="BY_ZERO"):
         numbers.replace(failing, [JAN])
     assert tuples(numbers.read([JAN])) == [(1, JAN)]

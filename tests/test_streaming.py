@@ -98,7 +98,7 @@ def test_a_late_row_is_scored_by_the_model_of_its_month(spark, mart, tmp_path):
 def test_late_scores_become_the_baseline_of_a_later_month(spark, mart, tmp_path):
     inbox, arrived = Inbox(spark, tmp_path / "inbox", builders.SCORES), []
     for months in ({JAN: 50, MAR: 50}, {FEB: 100}):
-        delivery = [("A", None, at, step / scale) for at, scale in months.items() for step in range(50)]
+        delivery = [("A", None, at, step / months[at]) for at in months for step in range(50)]
         arrived += delivery
         inbox.receive(builders.scores(spark, delivery))
         scores.start_score_drift(mart, inbox.stream).awaitTermination()
@@ -125,7 +125,8 @@ def test_an_earlier_label_that_arrives_later_takes_a_match_back(spark, mart, tmp
 
 def test_a_keyed_table_compacts_and_ignores_an_unfinished_batch(spark, tmp_path):
     columns, expected = "key int, batch int", {}
-    keyed = KeyedTable(spark, str(tmp_path), table(spark, columns, []).schema, ["key"], compact_every=2)
+    declared = table(spark, columns, []).schema
+    keyed = KeyedTable(spark, str(tmp_path), declared, ["key"], compact_every=2)
     for batch, keys in enumerate([(1, 2), (2, 3), (3,), (4,)]):
         keyed.upsert(table(spark, columns, [(key, batch) for key in keys]), batch)
         expected |= dict.fromkeys(keys, batch)
