@@ -81,17 +81,17 @@ def clustered_by_month(frame: DataFrame) -> DataFrame:
 def across_cores(scan: DataFrame) -> DataFrame:
     """Spread a file scan with fewer splits than cores, ahead of heavy work on each row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if _leaves_cores_idle(scan) else scan
+    return scan.repartition(cores) if _splits_per_core(scan) < 1 else scan
 
 
-def months_across_cores(scan: DataFrame) -> DataFrame:
-    """Spread a file scan with fewer splits than cores, ahead of storing its rows by month.
+def clustered_if_small(scan: DataFrame) -> DataFrame:
+    """Prepare a file scan for being stored by month, shuffling it only where that is cheap.
 
-    A larger scan is not shuffled. Rows are delivered roughly in order of date, so each of its
-    splits makes only a few files anyway.
+    A small scan would leave cores idle or make tiny files. A large one has full-size splits, and
+    as rows are delivered roughly in order of date, each of those makes only a few files.
     """
-    return clustered_by_month(scan) if _leaves_cores_idle(scan) else scan
+    return clustered_by_month(scan) if _splits_per_core(scan) < 2 else scan
 
 
-def _leaves_cores_idle(scan: DataFrame) -> bool:
-    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+def _splits_per_core(scan: DataFrame) -> float:
+    return scan.rdd.getNumPartitions() / scan.sparkSession.sparkContext.defaultParallelism

@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwatch.frames import broadcast_if_small
 from lendwatch.functions.names import quoted, text_array
-from lendwatch.operators.ordering import with_row_positions
+from lendwatch.operators.ordering import with_group_index, with_row_positions
 from lendwatch.schema import CATEGORIES, MONTH
 
 INDICATOR_PREFIXES = tuple(f"{feature}_" for feature in CATEGORIES)
@@ -41,19 +41,17 @@ def listed_by_count(items: Mapping[str, str]) -> Column:
 def frequency_index(values: DataFrame) -> DataFrame:
     """Number each month's categories from 0 by falling frequency; null comes last.
 
-    `values` has `snapshot_date`, `column_name`, `value` and a `weight` for each row. Rows are
-    counted first, so the ranking sorts one row for each indicator column that the month would get.
+    `values` has `snapshot_date`, `column_name`, `value` and a `weight` for each row.
     """
     category = F.col("category")
     counts = values.groupBy(MONTH, "column_name", F.col("value").alias("category")).agg(
         F.sum("weight").alias("n_rows")
     )
-    by_frequency = Window.partitionBy(MONTH, "column_name").orderBy(
-        category.isNull(), F.desc("n_rows"), category
-    )
-    return counts.withColumns(
+    by_frequency = [category.isNull(), F.desc("n_rows"), category]
+    indexed = with_group_index(counts, [MONTH, "column_name"], by_frequency, "category_index")
+    return indexed.withColumns(
         {
-            "category_index": F.row_number().over(by_frequency) - 1,
+            "category_index": F.col("category_index").cast("int"),
             "indicator": indicator_name(F.col("column_name"), category),
         }
     )
@@ -61,8 +59,8 @@ def frequency_index(values: DataFrame) -> DataFrame:
 
 def fit_vocabulary(rows: DataFrame) -> DataFrame:
     """The distinct non-null values of `category`, indexed from 0 by falling frequency."""
-    counts = rows.dropna(subset="category").groupBy("category").agg((-F.count("*")).alias("rarity"))
-    ranked, _ = with_row_positions(counts, ["rarity", "category"])
+    counts = rows.dropna(subset="category").groupBy("category").count()
+    ranked, _ = with_row_positions(counts, [F.desc("count"), "category"])
     index = (F.col("row_position") - 1).cast("int")
     return ranked.select("category", index.alias("category_index"))
 

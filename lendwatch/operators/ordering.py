@@ -18,7 +18,7 @@ def running_sum(weight: Column | str, keys: Sequence[str], order: Column | str)
     return F.sum(weight).over(so_far)
 
 
-def with_row_positions(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+def with_row_positions(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
     """Add `row_position`, 1..n in the given order with nulls first; also return n.
 
     Rows are sorted into ranges and numbered within each; a range is then shifted by the sizes of
@@ -40,3 +40,16 @@ def with_row_positions(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame
     shifted = ranged.join(F.broadcast(local_frame(rows.sparkSession, shifts, columns)), BLOCK)
     numbered = shifted.withColumn("row_position", F.col("_serial") + F.col("_shift"))
     return numbered.drop(BLOCK, "_serial", "_shift"), total
+
+
+def with_group_index(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
+) -> DataFrame:
+    """Number the rows of each group from 0 in the given order. Keys must not be null.
+
+    Unlike with a window function, a large group is shared among many tasks.
+    """
+    numbered, _ = with_row_positions(rows, [*keys, *order])
+    starts = numbered.groupBy(*keys).agg(F.min("row_position").alias("_start"))
+    index = (F.col("row_position") - F.col("_start")).alias(name)
+    return numbered.join(broadcast_if_small(starts), list(keys)).select(*rows.columns, index)

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendwatch.frames import months_across_cores
+from lendwatch.frames import clustered_if_small
 from lendwatch.functions.names import column
 from lendwatch.functions.parsing import is_blank, null_if
 from lendwatch.operators.audits import LOADED, load_status, tagged
@@ -30,7 +30,7 @@ def land_export(mart: Datamart, feed: Feed, path: str, months: Sequence[date]) -
     """Replace months of a feed's bronze table by the rows that one export holds for them."""
     raw = read_export(mart.spark, feed, path)
     rows = bronze_rows(raw, months, F.lit(filesystem.base_name(path)))
-    mart.bronze(feed).replace(months_across_cores(rows), months)
+    mart.bronze(feed).replace(clustered_if_small(rows), months)
 
 
 def land_feeds(mart: Datamart, folder: str, months: Sequence[date]) -> None:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwatch.frames import months_across_cores
+from lendwatch.frames import clustered_if_small
 from lendwatch.operators import audits, loan_types, outliers
 from lendwatch.operators.cleaning import parse_financials, without_personal_data
 from lendwatch.plans import bronze, silver
@@ -17,7 +17,7 @@ from lendwatch.sources.monthly import staged_by_month
 def _stored_silver(mart: Datamart, data_dir: str, name: str) -> DataFrame:
     """Clean one feed straight from its export, store it by month and read it back."""
     feed, _ = silver.SILVER_TABLES[name]
-    raw = months_across_cores(dated_feed(mart.spark, data_dir, feed))
+    raw = clustered_if_small(dated_feed(mart.spark, data_dir, feed))
     silver.write_silver_table(mart, name, raw, RUN_MONTHS)
     return without_personal_data(mart.silver(name).read())
 

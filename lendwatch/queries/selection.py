@@ -12,9 +12,9 @@ from lendwatch.models import selection
 from lendwatch.models.classifiers import STANDARD_RECIPE
 from lendwatch.operators.matrix import feature_names
 from lendwatch.operators.moments import Moments, feature_moments
-from lendwatch.queries.inputs import book_features
+from lendwatch.queries.inputs import LAST_TRAINING_DATE, book_features, output_mart
 from lendwatch.queries.training import last_training_split
-from lendwatch.schema import BOOLEAN, DOUBLE, INT, STRING, struct
+from lendwatch.schema import BOOLEAN, DOUBLE, INT, STRING, TRAINING_DATE, struct
 
 VARIANCES = struct(feature=STRING, column_position=INT, variance=DOUBLE, kept=BOOLEAN)
 CORRELATIONS = struct(feature_a=STRING, feature_b=STRING, correlation=DOUBLE)
@@ -72,12 +72,15 @@ def select_by_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, ranked, IMPORTANCES)
 
 
-def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the three selection steps, fitted on the training rows alone, do with each feature."""
+def select_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Select on the training rows alone; store the chosen names and return each feature's fate."""
     train, _ = last_training_split(spark, data_dir)
     if not train.has_both_classes:
         return local_frame(spark, [], SELECTION)
     chosen = selection.select_features(train)
+    table = output_mart(spark, out_dir).selected_features
+    entry = {TRAINING_DATE: LAST_TRAINING_DATE, "feature_cols": chosen.selected}
+    table.replace(local_frame(spark, [entry], table.schema), [LAST_TRAINING_DATE])
     outcomes = (
         {
             "feature": name,

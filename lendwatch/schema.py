@@ -175,4 +175,6 @@ MODEL_REGISTRY = struct(
     artifact=STRING,
 )
 
+SELECTED_FEATURES = struct(training_date=DATE, feature_cols=ArrayType(STRING))
+
 VOCABULARY = struct(training_date=DATE, category=STRING, category_index=INT)

@@ -18,6 +18,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM does not compile longer methods, and wide tables would produce them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Noting the Python line behind every expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams keep a row for every loan and customer, which would outgrow the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (

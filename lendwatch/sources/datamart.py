@@ -62,6 +62,11 @@ class Datamart:
         """One decision per month of governed retraining."""
         return self._table("gold/governance", schema.GOVERNANCE)
 
+    @property
+    def selected_features(self) -> MonthlyTable:
+        """The features that a selection on its own has chosen, most important first."""
+        return self._by_training_date("gold/selected_features", schema.SELECTED_FEATURES)
+
     @property
     def model_bank_folder(self) -> str:
         """Saved models and their registry."""

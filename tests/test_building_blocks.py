@@ -5,12 +5,13 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lendwatch import frames
 from lendwatch.operators.histogram import equal_width_histogram
 from lendwatch.operators.moments import feature_moments
-from lendwatch.operators.ordering import with_row_positions
+from lendwatch.operators.ordering import with_group_index, with_row_positions
 from lendwatch.operators.quantiles import few_values_at_ranks, values_at_ranks
 from lendwatch.operators.skew import salted_join
 from lendwatch.session import map_concurrently
@@ -84,6 +85,13 @@ def test_row_positions_follow_the_order_and_spread_ties(spark, shuffled_joins):
     assert largest_partition(numbered) < 2_000
 
 
+def test_group_index_equals_a_window_ranking(spark, shuffled_joins):
+    rows = spark.range(3_000).withColumn("group", F.least(F.col("id") % 9, F.lit(3)))
+    ranking = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("id"))) - 1
+    indexed = with_group_index(rows, ["group"], [F.desc("id")], "index")
+    assert_same_rows(indexed, rows.withColumn("index", ranking.cast("long")))
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_salted_join_equals_the_plain_join(spark, shuffled_joins, how):
     def side(name, keys):
