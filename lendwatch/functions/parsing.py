@@ -1,8 +1,4 @@
-"""Reading numbers, dates and lists out of dirty text. Unreadable text gives null, not an error.
-
-A feed has twenty or so columns to parse, and Spark puts the code for all of them into one method,
-which the JVM compiles only up to 8,000 bytes. The expressions here are kept short for that reason.
-"""
+"""Reading numbers, dates and lists out of dirty text. Unreadable text never causes an error."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,11 +27,11 @@ def null_if(text: Column, placeholder: str) -> Column:
 
 def captured(text: Column, pattern: str, group: int = 1) -> Column:
     """A group of the first match of `pattern`, or null without a match."""
-    return null_if(F.regexp_extract(text, pattern, group), "")
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
 
 
 def embedded_number(text: Column) -> Column:
-    """The first number within a text, still as text."""
+    """The first number within a text, still as text; null if there is none."""
     return captured(text, EMBEDDED_NUMBER, 0)
 
 

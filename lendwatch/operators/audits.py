@@ -39,16 +39,16 @@ def null_cells(names: Sequence[str]) -> Column:
     return F.expr(" + ".join(f"int({quoted(name)} is null)" for name in names))
 
 
-def load_status(first_month: date, last_month: date) -> Column:
-    """For a raw row: `loaded`, or the reason why no monthly load picks it up."""
+def load_status(months: Sequence[date]) -> Column:
+    """For a raw row: `loaded`, or the reason why the loads of `months` do not pick it up."""
     text = F.col(MONTH)
     day = iso_date(text)
     return (
-        F.when(is_blank(text), "missing")
+        F.when(feeds.is_dated_in(months), LOADED)
+        .when(is_blank(text), "missing")
         .when(day.isNull(), "malformed")
         .when(F.dayofmonth(day) != 1, "mid_month")
-        .when(~day.between(first_month, last_month), "outside_schedule")
-        .otherwise(LOADED)
+        .otherwise("outside_schedule")
     )
 
 

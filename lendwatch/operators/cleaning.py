@@ -5,6 +5,7 @@ work row by row and keep unrelated columns; the `clean_` functions give exactly
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,7 +68,7 @@ def clean_attributes(raw: DataFrame) -> DataFrame:
 
 def parse_clickstream(raw: DataFrame) -> DataFrame:
     """Type the twenty click measures. Anything but a plain number becomes null."""
-    return raw.withColumns({name: plain_integer(F.col(name)) for name in schema.CLICK_MEASURES})
+    return _with_each(raw, schema.CLICK_MEASURES, plain_integer)
 
 
 def clean_clickstream(raw: DataFrame) -> DataFrame:
@@ -78,12 +79,10 @@ def clean_clickstream(raw: DataFrame) -> DataFrame:
 def parse_financials(raw: DataFrame) -> DataFrame:
     """Read numbers out of dirty text, null impossible ones and split the composite fields."""
     history, behaviour = F.col("credit_history_age"), F.col("payment_behaviour")
-    wholes, decimals = (
-        [name for name, kind in schema.FINANCIAL_NUMBERS.items() if kind == wanted]
-        for wanted in (schema.INT, schema.DOUBLE)
-    )
-    typed = _with_embedded_numbers(raw, wholes, plain_integer)
-    typed = _with_embedded_numbers(typed, decimals, lambda number: number.cast("double"))
+    wholes = [name for name, kind in schema.FINANCIAL_NUMBERS.items() if kind == schema.INT]
+    decimals = [name for name in schema.FINANCIAL_NUMBERS if name not in wholes]
+    typed = _with_each(raw, wholes, embedded_number, plain_integer)
+    typed = _with_each(typed, decimals, embedded_number, lambda number: number.cast("double"))
     return typed.withColumns(
         {
             **{name: F.when(F.col(name) >= 0, F.col(name)) for name in NEVER_NEGATIVE},
@@ -96,15 +95,6 @@ def parse_financials(raw: DataFrame) -> DataFrame:
     )
 
 
-def _with_embedded_numbers(
-    raw: DataFrame, names: Sequence[str], convert: Callable[[Column], Column]
-) -> DataFrame:
-    """Replace columns by the first number in each. One loop over them keeps the code short."""
-    found = raw.withColumn("_found", F.transform(F.array(*names), embedded_number))
-    numbers = {name: convert(F.get("_found", at)) for at, name in enumerate(names)}
-    return found.withColumns(numbers).drop("_found")
-
-
 def clean_financials(raw: DataFrame) -> DataFrame:
     """Parsed financials with their outliers capped month by month."""
     return cap_outliers(parse_financials(raw)).select(schema.SILVER_FINANCIALS.names)
@@ -135,3 +125,16 @@ def clean_ledger(raw: DataFrame) -> DataFrame:
             "dpd": delinquency.days_past_due(month, F.col("first_missed_date"), overdue),
         }
     ).select(schema.SILVER_LEDGER.names)
+
+
+def _with_each(
+    rows: DataFrame, names: Sequence[str], *steps: Callable[[Column], Column]
+) -> DataFrame:
+    """Take each of some columns through the same steps, in a loop over an array of them.
+
+    With an expression per column, Spark would generate one very long method. The JVM takes many
+    seconds to compile such a method, and beyond 8,000 bytes does not compile it at all.
+    """
+    results = rows.withColumn("_results", reduce(F.transform, steps, F.array(*names)))
+    columns = {name: F.expr(f"get(_results, {at})") for at, name in enumerate(names)}
+    return results.withColumns(columns).drop("_results")

@@ -47,7 +47,7 @@ def quarantine_unloaded(
 ) -> DataFrame:
     """Store the raw rows that no monthly load picks up, and count all rows by feed and status."""
     raw = {name: read_feed(mart.spark, folder, feed) for name, feed in FEEDS.items()}
-    status = load_status(schedule.first_month, schedule.last_month)
+    status = load_status(schedule.months)
     rows = without_personal_data(tagged(raw).drop(*PERSONAL_DATA)).withColumn("status", status)
     unloaded = rows.where(F.col("status") != LOADED).hint("rebalance", "feed")
     unloaded.write.parquet(mart.quarantine_folder, mode="overwrite")

@@ -122,11 +122,14 @@ def read_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     return read_export(spark, feed, find_export(spark, folder, feed.name))
 
 
-def rows_of_months(raw: DataFrame, months: Iterable[date]) -> DataFrame:
-    """The raw rows whose date text is exactly one of the month starts, with that text as a date.
+def is_dated_in(months: Iterable[date]) -> Column:
+    """Whether a raw row's date text is exactly one of the month starts.
 
-    Comparing the text itself lets the filter reach the file scan.
+    Comparing the text itself lets a filter reach the file scan.
     """
-    month = F.col(MONTH)
-    wanted = raw.where(month.isin([start.isoformat() for start in months]))
-    return wanted.withColumn(MONTH, month.try_cast("date"))
+    return F.col(MONTH).isin([start.isoformat() for start in months])
+
+
+def rows_of_months(raw: DataFrame, months: Iterable[date]) -> DataFrame:
+    """The raw rows that are dated in one of the months, with their date text as a date."""
+    return raw.where(is_dated_in(months)).withColumn(MONTH, F.col(MONTH).try_cast("date"))

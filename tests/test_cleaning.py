@@ -125,7 +125,7 @@ def test_every_raw_row_gets_a_load_status(spark):
         "2023-02-01": "loaded",
     }
     rows = raw(spark, ATTRIBUTES, ({"snapshot_date": text} for text in statuses))
-    assert dict(rows.select("snapshot_date", audits.load_status(JAN, FEB)).collect()) == statuses
+    assert dict(rows.select("snapshot_date", audits.load_status([JAN, FEB])).collect()) == statuses
 
 
 def test_losses_tell_empty_from_rejected_values(spark):
