@@ -1,7 +1,8 @@
-"""The command line, for a scheduler or an operator. Every command can safely be repeated."""
+"""Build, score and monitor a loan-default datamart, or run one of the ready-made jobs."""
 
-import argparse
+import inspect
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -10,57 +11,82 @@ from pyspark.sql import DataFrame
 from lendwatch.operators.labels import STANDARD_DEFINITION, LabelDefinition
 from lendwatch.plans import monitoring, overview, training
 from lendwatch.plans.backfill import backfill
-from lendwatch.plans.monthly import ALL_STEPS, DATA_STEPS, MonthlyRun
+from lendwatch.plans.monthly import ALL_STEPS, DATA_STEPS, MonthlyRun, Steps
+from lendwatch.queries.catalogue import ready_made_jobs
 from lendwatch.schedule import DEFAULT_SCHEDULE, Schedule, month_range
 from lendwatch.schema import MONTH
 from lendwatch.session import build_session
 from lendwatch.sources.datamart import Datamart
 
-Command = Callable[[MonthlyRun, argparse.Namespace], DataFrame | None]
+Command = Callable[[Namespace], DataFrame | None]
 
 STAGES = [stage for step in ALL_STEPS for stage in step]
 
-# What commands print has one row per month or model.
-SHOWN_ROWS = 1_200
+SHOWN_ROWS = 240
 
 
-def _run_month(run: MonthlyRun, options: argparse.Namespace) -> None:
+def _run_month(options: Namespace) -> None:
     """Take one month from the raw feeds to the dashboard."""
-    run.run(options.month, options.steps)
+    _monthly_run(options).run(options.month, _steps(options))
 
 
-def _backfill(run: MonthlyRun, options: argparse.Namespace) -> None:
+def _backfill(options: Namespace) -> None:
     """Catch up a range of months, going on from where an earlier attempt stopped."""
-    backfill(run, options.first, options.last, options.steps, options.months_per_batch)
+    run = _monthly_run(options)
+    backfill(run, options.first, options.last, _steps(options), options.months_per_batch)
 
 
-def _stage(run: MonthlyRun, options: argparse.Namespace) -> None:
+def _stage(options: Namespace) -> None:
     """Run a single stage for a month or a range of months."""
-    run.stages[options.stage](month_range(options.first, options.last))
+    _monthly_run(options).stages[options.stage](month_range(options.first, options.last))
 
 
-def _reload_ledger(run: MonthlyRun, options: argparse.Namespace) -> DataFrame:
+def _reload_ledger(options: Namespace) -> DataFrame:
     """Replace months of the ledger and of the labels from a corrected export."""
+    run = _monthly_run(options)
     run.load_ledger(options.export, options.months)
     return overview.ledger_totals(run.mart, options.months).orderBy(MONTH)
 
 
-def _train(run: MonthlyRun, options: argparse.Namespace) -> DataFrame:
+def _train(options: Namespace) -> DataFrame:
     """Train and save a model for any date, outside the schedule."""
-    window = run.schedule.first_month, options.training_date
-    return training.train_and_save(run.bank, *run.known_on(options.training_date), *window)
+    run, day = _monthly_run(options), options.training_date
+    return training.train_and_save(run.bank, *run.known_on(day), options.train_from, day)
 
 
-def _repair(run: MonthlyRun, options: argparse.Namespace) -> DataFrame:
+def _repair(options: Namespace) -> DataFrame:
     """Recompute the performance of every monitoring record from all labels."""
-    mart = run.mart
+    mart = _monthly_run(options).mart
     repaired = monitoring.repair_records(mart, mart.predictions.read(), mart.labels.read())
     return repaired.select(MONTH, "auc_before", "auc", "changed").orderBy(MONTH)
 
 
-def _status(run: MonthlyRun, options: argparse.Namespace) -> DataFrame:
+def _status(options: Namespace) -> DataFrame:
     """Show each stored month's volumes, model, stability and performance."""
-    return overview.model_history(run.mart, run.mart.features.months()).orderBy(MONTH)
+    mart = _monthly_run(options).mart
+    return overview.model_history(mart, mart.features.months()).orderBy(MONTH)
+
+
+def _job(options: Namespace) -> DataFrame | None:
+    """Run a ready-made job on a folder of tables."""
+    result = options.job(build_session(), options.tables)
+    if options.save_to is None:
+        return result
+    result.write.parquet(options.save_to)
+    return None
+
+
+def _monthly_run(options: Namespace) -> MonthlyRun:
+    return MonthlyRun(
+        Datamart(build_session(), options.mart),
+        options.feeds,
+        Schedule(first_month=options.train_from, labels_from=options.labels_from),
+        LabelDefinition(options.mob, options.dpd),
+    )
+
+
+def _steps(options: Namespace) -> Steps:
+    return DATA_STEPS if options.data_only else ALL_STEPS
 
 
 def month_start(text: str) -> date:
@@ -68,8 +94,8 @@ def month_start(text: str) -> date:
     return month_range(date.fromisoformat(text))[0]
 
 
-def _shared_options() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
+def _datamart_options() -> ArgumentParser:
+    shared = ArgumentParser(add_help=False)
     shared.add_argument("--mart", required=True, help="the root folder of the datamart")
     shared.add_argument("--feeds", help="the folder with <feed>.csv or <feed>.parquet exports")
     for flag, kind, default, meaning in (
@@ -82,19 +108,12 @@ def _shared_options() -> argparse.ArgumentParser:
     return shared
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The commands and their arguments."""
-    parser = argparse.ArgumentParser(prog="lendwatch", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
+def _described(function: Callable) -> dict[str, str]:
+    description = inspect.getdoc(function)
+    return {"help": description.splitlines()[0].replace("%", "%%"), "description": description}
 
-    def add(name: str, command: Command) -> argparse.ArgumentParser:
-        summary = command.__doc__
-        added = commands.add_parser(
-            name, parents=[_shared_options()], help=summary, description=summary
-        )
-        added.set_defaults(command=command)
-        return added
 
+def _add_datamart_commands(add: Callable[[str, Command], ArgumentParser]) -> None:
     one_month = add("run-month", _run_month)
     one_month.add_argument("month", type=month_start)
 
@@ -104,14 +123,7 @@ def build_parser() -> argparse.ArgumentParser:
     many_months.add_argument("--months-per-batch", type=int, help="all at once if omitted")
 
     for whole_run in (one_month, many_months):
-        whole_run.add_argument(
-            "--data-only",
-            dest="steps",
-            action="store_const",
-            const=DATA_STEPS,
-            default=ALL_STEPS,
-            help="stop after labels and features",
-        )
+        whole_run.add_argument("--data-only", action="store_true", help="stop after the features")
 
     one_stage = add("stage", _stage)
     one_stage.add_argument("stage", choices=STAGES)
@@ -125,6 +137,29 @@ def build_parser() -> argparse.ArgumentParser:
     add("train", _train).add_argument("training_date", type=date.fromisoformat)
     add("repair-monitoring", _repair)
     add("status", _status)
+
+
+def _add_jobs(parser: ArgumentParser) -> None:
+    jobs = parser.add_subparsers(required=True, metavar="name")
+    for name, job in ready_made_jobs().items():
+        added = jobs.add_parser(name, **_described(job))
+        added.add_argument("tables", help="the folder of input tables")
+        added.add_argument("--save-to", help="a new folder for the result; printed if omitted")
+        added.set_defaults(command=_job, job=job)
+
+
+def build_parser() -> ArgumentParser:
+    """The commands and their arguments."""
+    parser = ArgumentParser(prog="lendwatch", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(name: str, command: Command) -> ArgumentParser:
+        added = commands.add_parser(name, parents=[_datamart_options()], **_described(command))
+        added.set_defaults(command=command)
+        return added
+
+    _add_datamart_commands(add)
+    _add_jobs(commands.add_parser("job", **_described(_job)))
     return parser
 
 
@@ -133,12 +168,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    run = MonthlyRun(
-        Datamart(build_session(), options.mart),
-        options.feeds,
-        Schedule(first_month=options.train_from, labels_from=options.labels_from),
-        LabelDefinition(options.mob, options.dpd),
-    )
-    result = options.command(run, options)
+    result = options.command(options)
     if result is not None:
         result.show(SHOWN_ROWS, truncate=False)

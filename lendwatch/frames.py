@@ -14,6 +14,7 @@ from lendwatch.schema import MONTH
 from lendwatch.sources.scratch import materialize
 
 MAX_SMALL_ROWS = 100_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 class TooManyRowsError(ValueError):
@@ -50,7 +51,7 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_SMALL_ROWS) -> Data
     A larger frame is checkpointed instead, and so gets joined by a shuffle.
     """
     head = frame.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
+    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
         return materialize(frame)
     return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
 

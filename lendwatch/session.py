@@ -12,15 +12,17 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
-SESSION_SETTINGS = {
+STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the Python line behind every expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply only where the cluster or the caller has not set a value.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM does not compile longer methods, and wide tables would produce them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Noting the Python line behind every expression makes wide plans slow to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams keep a row for every loan and customer, which would outgrow the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -33,8 +35,12 @@ def build_session(
     app_name: str = "lendwatch", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the recommended settings. Master and sizing are left to `spark-submit`."""
-    options = {**SESSION_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    options = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    for key, value in SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def map_concurrently(

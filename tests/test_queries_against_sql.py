@@ -1,22 +1,13 @@
 """Every ready-made job that has a SQL statement returns what DuckDB computes from it."""
 
-import inspect
-import pkgutil
-from importlib import import_module
-
 import pytest
 
-from lendwatch import queries
+from lendwatch.queries.catalogue import ready_made_jobs
 from lendwatch.queries.sql import load_statements
 from tests.comparison import assert_same_rows, run_sql
 
 STATEMENTS = load_statements()
-JOBS = {
-    name: job
-    for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
-    for name, job in inspect.getmembers(import_module(module.name), inspect.isfunction)
-    if job.__module__ == module.name and name in STATEMENTS
-}
+JOBS = {name: job for name, job in ready_made_jobs().items() if name in STATEMENTS}
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -4,12 +4,14 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from lendwatch import cli
 from lendwatch.operators.labels import LabelDefinition
 from lendwatch.plans import gold, overview
 from lendwatch.plans.backfill import backfill
 from lendwatch.plans.monthly import DATA_STEPS, MonthlyRun
+from lendwatch.queries.catalogue import ready_made_jobs
 from lendwatch.schedule import DEFAULT_SCHEDULE, Schedule, month_range
 from lendwatch.schema import MONTH
 from lendwatch.sources.datamart import SILVER_SCHEMAS, Datamart
@@ -133,6 +135,21 @@ def test_commands_build_correct_and_report(spark, mart, exports, tmp_path, monke
     assert capsys.readouterr().out.count("|2023-") == 4
 
 
+def test_a_job_saves_its_result_but_overwrites_nothing(spark, small_data_dir, mart, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    arguments = ["job", "run_calendar", small_data_dir, "--save-to", mart.root]
+    cli.main(arguments)
+    assert spark.read.parquet(mart.root).count() == 24
+    with pytest.raises(AnalysisException, match="already exists"):
+        cli.main(arguments)
+
+
+def test_the_help_lists_every_job(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["job", "--help"])
+    assert set(ready_made_jobs()) <= set(capsys.readouterr().out.split())
+
+
 def test_a_command_refuses_a_date_within_a_month(capsys):
     with pytest.raises(SystemExit):
         cli.main(["run-month", "2023-01-15", "--mart", "unused"])
