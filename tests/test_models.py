@@ -212,3 +212,10 @@ def test_a_shift_in_the_population_triggers_one_retraining(spark, mart):
     retrainings = tuples(decisions.where("retrained"), MONTH, "action", "reason")
     assert retrainings == [(MAY, "Retrain", "psi")]
     assert tuples(mart.predictions.read().select(MONTH, "training_date").distinct()) == terms
+
+
+@pytest.mark.parametrize(("min_rows", "action"), [(41, "No action"), (40, "Retrain")])
+def test_figures_from_too_few_rows_trigger_nothing(spark, mart, min_rows, action):
+    book = builders.loan_book(spark, last=APR, per_month=40, shifted_from=APR)
+    governance.run_governed(mart, *book, MAR, Schedule(last_month=APR), QUICK_RECIPE, min_rows)
+    assert tuples(mart.governance.read([APR]), "action") == [(action,)]
