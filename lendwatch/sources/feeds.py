@@ -23,6 +23,9 @@ CSV_OPTIONS = {
     "enforceSchema": False,
 }
 
+# Up to this size a CSV file is left to a single task.
+LARGE_FILE_BYTES = 128 * 2**20
+
 
 class MissingColumnsError(ValueError):
     """An export lacks columns that its feed requires."""
@@ -105,13 +108,13 @@ def read_export(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
 
 
 def _can_split(spark: SparkSession, path: str) -> bool:
-    """Whether CSV files are large enough to share among tasks, and may be cut at any line break.
+    """Whether an export has a file worth sharing among tasks, and may be cut at any line break.
 
     A line break within a quoted value leaves a line with an odd number of quotes. Files that have
     one can only be parsed from their start, by one task each.
     """
     lines = spark.read.text(path)
-    if lines.rdd.getNumPartitions() <= len(lines.inputFiles()):
+    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
         return False
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     return lines.where(quotes % 2 == 1).count() == 0

@@ -51,7 +51,10 @@ def test_csv_values_land_unchanged_and_by_header_name(mart, tmp_path):
 
 
 @pytest.mark.parametrize(("name", "is_split"), [('Made "Up", Jr.', True), ("two\nlines", False)])
-def test_a_large_csv_is_split_unless_values_span_lines(spark, configure, tmp_path, name, is_split):
+def test_a_large_csv_is_split_unless_values_span_lines(
+    spark, configure, monkeypatch, tmp_path, name, is_split
+):
+    monkeypatch.setattr(feeds, "LARGE_FILE_BYTES", 4_096)
     configure("spark.sql.files.maxPartitionBytes", "4096")
     path = write_csv(tmp_path / "people.csv", ATTRIBUTES.columns, [{"name": name}] * 1_000)
     export = feeds.read_export(spark, ATTRIBUTES, path)
