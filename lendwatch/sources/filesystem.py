@@ -24,11 +24,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def any_child(spark: SparkSession, folder: str) -> str | None:
-    """The path of one of the entries of a folder; None if it is empty."""
+def any_data_file(spark: SparkSession, folder: str) -> str | None:
+    """The path of one of a folder's files other than markers and checksums; None without any."""
     system, location = resolve(spark, folder)
-    entries = system.listStatus(location)
-    return entries[0].getPath().toString() if len(entries) else None
+    names = (status.getPath().getName() for status in system.listStatus(location))
+    return next((f"{folder}/{name}" for name in names if not name.startswith(("_", "."))), None)
 
 
 def base_name(path: str) -> str:

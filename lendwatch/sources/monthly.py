@@ -81,10 +81,11 @@ class MonthlyTable:
             raise ValueError(f"{self.root} is written by a stream; its months cannot be replaced")
         rows = rows.where(F.col(self.date_column).isin(list(months)))
         folders = [self.folder(month) for month in set(months) & set(self.months())]
-        old_files = {folder: filesystem.any_child(self.spark, folder) for folder in folders}
+        old_files = {folder: filesystem.any_data_file(self.spark, folder) for folder in folders}
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.date_column).parquet(self.root)
         # A dynamic overwrite swaps whole folders, but leaves a month alone if it gets no rows.
+        # No two writes name their files alike, so a file that is still there gives that away.
         for folder, old_file in old_files.items():
             if old_file and filesystem.exists(self.spark, old_file):
                 self._no_rows().drop(self.date_column).write.parquet(folder, mode="overwrite")
