@@ -30,27 +30,44 @@ def _stored_loan_types(mart: Datamart, data_dir: str) -> DataFrame:
 
 
 def silver_attributes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store validated customer attributes, free of personal data, and return them."""
+    """Store validated customer attributes, free of personal data, and return them.
+
+    The age is the whole part of the first number in its text, and is kept from 0 to 120.
+    """
     return _stored_silver(output_mart(spark, out_dir), data_dir, "attributes")
 
 
 def silver_clickstream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the clickstream with integer measures, unreadable ones as null, and return it."""
+    """Store the clickstream with integer measures, unreadable ones as null, and return it.
+
+    Only plain decimals are read, so a value such as `57_` is not guessed at. Its row stays.
+    """
     return _stored_silver(output_mart(spark, out_dir), data_dir, "clickstream")
 
 
 def silver_financials(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the financial feed with its numbers extracted, checked and capped, and return it."""
+    """Store the financial feed with its numbers extracted, checked and capped, and return it.
+
+    Five count-like columns carry wild entries, and are cut to their month's 97th percentile. Credit
+    history and payment behaviour are each split into their two parts.
+    """
     return _stored_silver(output_mart(spark, out_dir), data_dir, "financials")
 
 
 def silver_loan_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the typed loan statements with their delinquency state, and return them."""
+    """Store the typed loan statements with their delinquency state, and return them.
+
+    Arrears are turned into a number of missed installments, that into the date of the first one
+    missed, and that into the days past due on which labels rest.
+    """
     return _stored_silver(output_mart(spark, out_dir), data_dir, "loan_ledger")
 
 
 def silver_loan_types(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the loans held as one count column per type; return them as one row per type held."""
+    """Store the loans held as one count column per type; return them as one row per type held.
+
+    An applicant who holds none gets a single row with a null type.
+    """
     wide = _stored_loan_types(output_mart(spark, out_dir), data_dir)
     return loan_types.loan_type_counts(loan_types.lists_from_wide(wide))
 
@@ -58,7 +75,10 @@ def silver_loan_types(spark: SparkSession, data_dir: str, out_dir: str | None =
 def monthly_schema_union(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store loan types with each month's own columns, read all as one table and profile it."""
+    """Store loan types with each month's own columns, read all as one table and profile it.
+
+    A null count means that nobody named the type in that month, and 0 that others did.
+    """
     wide = _stored_loan_types(output_mart(spark, out_dir), data_dir)
     return loan_types.count_column_profile(wide)
 
@@ -83,12 +103,19 @@ def silver_build(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def unloaded_rows_audit(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Count every raw row by whether, or why not, a monthly load takes it; store those left out."""
+    """Count every raw row by whether, or why not, a monthly load takes it; store those left out.
+
+    Loads pick rows by the exact text of their date, so a feed that changes its spelling would
+    otherwise just seem to shrink.
+    """
     return bronze.quarantine_unloaded(output_mart(spark, out_dir), data_dir)
 
 
 def cleaning_loss_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed, month and column: the values that arrive empty, are rejected and are kept."""
+    """Per feed, month and column: the values that arrive empty, are rejected and are kept.
+
+    Cleaning never fails on a bad value, so this is where a broken export shows.
+    """
     return audits.tagged(
         {
             name: audits.cleaning_losses(dated_feed(spark, data_dir, FEEDS[name]), name)

@@ -13,7 +13,11 @@ def _month_on_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def psi_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stability of each month's scores against the previous scored month."""
+    """The stability of each month's scores against the previous scored month.
+
+    It needs no labels, and so is the earliest warning. Below 0.10 a month counts as stable, and
+    from 0.25 on as a major shift.
+    """
     return _month_on_month(spark, data_dir).select(MONTH, "baseline_date", "psi", "psi_status")
 
 

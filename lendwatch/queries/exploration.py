@@ -10,7 +10,10 @@ from lendwatch.sources.scratch import materialize
 
 
 def eda_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the six panels for the last training date, and return the summary figures."""
+    """Store the six panels for the last training date, and return the summary figures.
+
+    Every customer counts once, by their earliest features and their earliest label.
+    """
     tables = features_and_labels(spark, data_dir)
     return report.write_report(output_mart(spark, out_dir), *tables, LAST_TRAINING_DATE)
 
@@ -21,17 +24,26 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fifteen features with the most missing values."""
+    """The fifteen features with the most missing values.
+
+    A feature is marked `flag` if more than 10% of customers lack it, and `drop` beyond 40%.
+    """
     return exploration.most_missing(observations(*features_and_labels(spark, data_dir)))
 
 
 def label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fifteen features most strongly correlated with default."""
+    """The fifteen features most strongly correlated with default.
+
+    Gaps count as 0, as they do for the models. Constant features are left out.
+    """
     return exploration.strongest_correlations(observations(*features_and_labels(spark, data_dir)))
 
 
 def class_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of outstanding debt among defaulters and among non-defaulters."""
+    """The distribution of outstanding debt among defaulters and among non-defaulters.
+
+    Each class gets forty bins over its own range, as densities so that the two can be compared.
+    """
     features, labels = features_and_labels(spark, data_dir)
     shown = [exploration.histogram_feature(features)]
     return exploration.class_densities(observations(features, labels, only=shown))

@@ -21,20 +21,32 @@ def _attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_feature_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the wide feature store from the four feeds, and return its rows in compact form."""
+    """Build the wide feature store from the four feeds, and return its rows in compact form.
+
+    There is a row for every applicant and month found in both attributes and financials. It has
+    their numbers with gaps filled, the loans they hold, their categories, and their click averages
+    up to the start of a loan.
+    """
     mart = inputs.output_mart(spark, out_dir)
     gold.write_features(mart, inputs.clean_feeds(spark, data_dir), RUN_MONTHS)
     return features.compacted(cleaning.without_personal_data(mart.features.read()))
 
 
 def feature_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month: the applicants that joining attributes and financials loses or multiplies."""
+    """Per month: the applicants that joining attributes and financials loses or multiplies.
+
+    Someone with `a` attribute rows and `f` financial rows in a month gets a*f*f feature rows.
+    """
     sides = (dated_feed(spark, data_dir, feed) for feed in (ATTRIBUTES, FINANCIALS))
     return applications.join_coverage(*sides)
 
 
 def imputation_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly means that fill missing numeric features, and how many gaps each fills."""
+    """The monthly means that fill missing numeric features, and how many gaps each fills.
+
+    Means are taken over the joined rows. Whole-number features are filled with the truncated mean,
+    and a feature without any value in a month with 0.
+    """
     financials = cleaning.clean_financials(dated_feed(spark, data_dir, FINANCIALS))
     sides = _attributes(spark, data_dir), features.with_credit_history_months(financials)
     return imputation_report(applications.joined_values(*sides, APPLICATION_NUMBERS))
@@ -50,7 +62,10 @@ def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_fixed_vocabulary(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the occupations known at the last training, and one-hot encode every month by them."""
+    """Store the occupations known at the last training, and one-hot encode every month by them.
+
+    An occupation that first appears later becomes all zeros, so the width never changes.
+    """
     category = F.lower("occupation").alias("category")
     rows = _attributes(spark, data_dir).select(*APPLICATION_KEY, category)
     table = inputs.output_mart(spark, out_dir).vocabulary("occupation")
@@ -60,7 +75,11 @@ def one_hot_fixed_vocabulary(
 
 
 def click_history_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each borrower's mean click measures over the months up to their loan starts."""
+    """Each borrower's mean click measures over the months up to their loan starts.
+
+    Later clicks are left out, as a lender would not have known them. A click counts once for each
+    loan that starts in its month or after it.
+    """
     clickstream = cleaning.clean_clickstream(dated_feed(spark, data_dir, CLICKSTREAM))
     return clicks.click_means_before_loans(clickstream, inputs.clean_ledger(spark, data_dir))
 
@@ -68,7 +87,10 @@ def click_history_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def feeds_to_training_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store and return the labelled table that the last retraining starts from."""
+    """Store and return the labelled table that the last retraining starts from.
+
+    It is built straight from the feeds, from rows dated up to the training date.
+    """
     feeds = inputs.clean_feeds(spark, data_dir, month_range(FIRST_MONTH, LAST_TRAINING_DATE))
     labels = label_loans(feeds.ledger.where(F.col(MONTH) >= DEFAULT_SCHEDULE.labels_from))
     mart = inputs.output_mart(spark, out_dir)

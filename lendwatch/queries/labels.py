@@ -13,14 +13,20 @@ COMPARED_DEFINITIONS = [
 
 
 def gold_label_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store and return whether each loan is 30 or more days past due at six months on book."""
+    """Store and return whether each loan is 30 or more days past due at six months on book.
+
+    A label is dated by the statement that decides it. Arrears with nothing due are no default.
+    """
     mart = inputs.output_mart(spark, out_dir)
     gold.write_labels(mart, inputs.clean_ledger(spark, data_dir), RUN_MONTHS)
     return mart.labels.read()
 
 
 def label_definition_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly default rates under nine combinations of months on book and days past due."""
+    """Monthly default rates under nine combinations of months on book and days past due.
+
+    It shows how much the default rate hangs on the definition, before a model is built on one.
+    """
     return labels.default_rates(inputs.clean_ledger(spark, data_dir), COMPARED_DEFINITIONS)
 
 
@@ -35,10 +41,18 @@ def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_label_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one label per customer that monitoring uses."""
+    """The one label per customer that monitoring uses.
+
+    It is their earliest, so later arrivals never change it. `is_mixed` marks the customers whose
+    labels disagree.
+    """
     return labels.first_labels(inputs.book_labels(spark, data_dir))
 
 
 def label_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month: training pairs whose outcome was already known, or not yet mature."""
+    """Per month: training pairs whose outcome was already known, or not yet mature.
+
+    Training pairs features with every label of the customer, also those of earlier loans. A pair
+    counts as mature if its label is at least six months later than its features.
+    """
     return audits.label_lags(*inputs.features_and_labels(spark, data_dir))

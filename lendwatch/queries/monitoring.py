@@ -42,7 +42,11 @@ def score_label_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def auc_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact area under the ROC curve of each scored month."""
+    """The exact area under the ROC curve of each scored month.
+
+    That is the chance that a defaulter scored higher than a non-defaulter, with ties as half. It is
+    null until both have been seen.
+    """
     return _monthly_performance(spark, data_dir).select(MONTH, "n_positive", "n_negative", "auc")
 
 
@@ -59,7 +63,10 @@ def confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each deployed model's ROC and precision-recall curve."""
+    """Each deployed model's ROC and precision-recall curve.
+
+    There is a row for every score that occurs, with the outcome of flagging it and all above it.
+    """
     return performance.threshold_curve(_matched(spark, data_dir), MODEL_KEY)
 
 
@@ -89,7 +96,11 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monitoring_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store and return one record per scored month, judged by all labels."""
+    """Store and return one record per scored month, judged by all labels.
+
+    A record has the month's model, volume and stability, and its performance once both defaulters
+    and non-defaulters have been matched.
+    """
     mart = output_mart(spark, out_dir)
     monitoring.record_months(mart, *scores_and_labels(spark, data_dir), RUN_MONTHS, LAST_MONTH)
     return mart.monitoring.read().drop(*PROVENANCE)
@@ -98,7 +109,10 @@ def monitoring_records(spark: SparkSession, data_dir: str, out_dir: str | None =
 def late_label_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """The store that monthly runs leave, each filling in the records whose labels have arrived."""
+    """The store that monthly runs leave, each filling in the records whose labels have arrived.
+
+    A record is final once it has an AUC. `labels_as_of` names the run that supplied it.
+    """
     mart = output_mart(spark, out_dir)
     scores, labels = scores_and_labels(spark, data_dir)
     monitoring.record_months(mart, scores, labels, RUN_MONTHS)
@@ -113,7 +127,10 @@ def monitoring_recompute(
     out_dir: str | None = None,
     recorded_on: date = date(2024, 10, 1),
 ) -> DataFrame:
-    """Store the records as they stood on a past date, then repair them with all labels."""
+    """Store the records as they stood on a past date, then repair them with all labels.
+
+    Only performance figures are overwritten. `changed` marks the months where they differ.
+    """
     mart = output_mart(spark, out_dir)
     scores, labels = scores_and_labels(spark, data_dir)
     recorded = month_range(FIRST_MONTH, recorded_on)

@@ -51,7 +51,11 @@ def month_reload(
     out_dir: str | None = None,
     months: Sequence[date] = CORRECTED_MONTHS,
 ) -> DataFrame:
-    """Load the ledger, replace some months from `loan_ledger_resend` and total every month."""
+    """Load the ledger, replace some months from `loan_ledger_resend` and total every month.
+
+    A reloaded month keeps none of its old statements or labels, even if the resend has no rows for
+    it. Other months are not touched.
+    """
     run = MonthlyRun(inputs.output_mart(spark, out_dir), data_dir)
     run.load_ledger(find_export(spark, data_dir, LEDGER.name), RUN_MONTHS)
     run.load_ledger(find_export(spark, data_dir, CORRECTED_LEDGER), months)

@@ -9,7 +9,11 @@ from lendwatch.queries.inputs import RUN_MONTHS, book_features, saved_linear_mod
 
 
 def batch_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score every month with the model then in force; store and return the predictions."""
+    """Score every month with the model then in force; store and return the predictions.
+
+    A model is in force from its training date until the next one. Months before the first model are
+    skipped, and an input that a row lacks counts as 0.
+    """
     models = saved_linear_models(spark, data_dir)
     predictions = linear.score_in_force(book_features(spark, data_dir), models)
     table = inputs.output_mart(spark, out_dir).predictions
@@ -24,6 +28,9 @@ def feature_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bank_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every saved model's AUC on each month's labelled applicants, and the best of each month."""
+    """Every saved model's AUC on each month's labelled applicants, and the best of each month.
+
+    Models are applied whatever their date, to see whether a retraining was an improvement.
+    """
     models = saved_linear_models(spark, data_dir)
     return linear.compare_models(*inputs.features_and_labels(spark, data_dir), models)

@@ -31,7 +31,10 @@ def _moments(spark: SparkSession, data_dir: str) -> tuple[Moments, tuple[str, ..
 
 
 def select_low_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature's variance, and whether it varies enough to be worth training on."""
+    """Each feature's variance, and whether it varies enough to be worth training on.
+
+    It must exceed 0.01 on the feature's own scale, which mainly removes rare indicators.
+    """
     moments, names = _moments(spark, data_dir)
     variances = moments.variances if moments.n_rows > 1 else [None] * len(names)
     kept = selection.varies_enough(moments)
@@ -55,7 +58,11 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_uncorrelated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each varying feature: the earlier one it is closest to, and whether it is kept."""
+    """For each varying feature: the earlier one it is closest to, and whether it is kept.
+
+    A feature adds little, and is dropped, if its correlation with an earlier one is beyond 0.85
+    either way.
+    """
     verdicts = selection.redundancies(*_moments(spark, data_dir))
     return local_frame(spark, map(asdict, verdicts), REDUNDANCIES)
 

@@ -25,7 +25,8 @@ kept AS (
         SELECT snapshot_date, count(COLUMNS(* EXCLUDE (snapshot_date)))
         FROM (
             SELECT * REPLACE (nullif(occupation, '') AS occupation) FROM silver_attributes
-            UNION ALL BY NAME FROM silver_financials
+            UNION ALL BY NAME
+            SELECT * REPLACE (nullif(credit_mix, '') AS credit_mix) FROM silver_financials
             UNION ALL BY NAME FROM silver_clickstream
         )
         GROUP BY snapshot_date

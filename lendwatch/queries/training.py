@@ -48,13 +48,19 @@ def _holdout_scores(spark: SparkSession, data_dir: str, candidate: str) -> DataF
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled model matrix of the last training window, which must not be empty."""
+    """The labelled model matrix of the last training window, which must not be empty.
+
+    Each feature row appears once for every label of its customer, with its numbers in one array.
+    """
     window = dataset.training_window(*features_and_labels(spark, data_dir), *LAST_WINDOW)
     return dataset.model_matrix(*window)
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every labelled pair with its place in time order, and whether it trains or is held out."""
+    """Every labelled pair with its place in time order, and whether it trains or is held out.
+
+    Holding out the latest fifth, not a random one, tests a model the way it will be used.
+    """
     features, labels = _last_window(spark, data_dir)
     pairs = dataset.paired_with_labels(features.select(*APPLICATION_KEY), labels)
     return dataset.split_in_time(pairs).select(
@@ -78,7 +84,11 @@ def train_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_best_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the training job for the last training date; return how the candidates compare."""
+    """Run the training job for the last training date; return how the candidates compare.
+
+    All three are fitted on the selected features. The one with the highest holdout AUC is saved in
+    the model bank, with its inputs and metrics.
+    """
     bank = ModelBank(spark, output_mart(spark, out_dir).model_bank_folder)
     return training.train_and_save(bank, *features_and_labels(spark, data_dir), *LAST_WINDOW)
 
