@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lendwatch.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Stage = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,3 +52,26 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once, into a reliable checkpoint, for use by several later steps."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """A function that writes a frame to a temporary table, and returns that table.
+
+    It suits steps that are too large for a checkpoint, which is neither compressed nor pruned by
+    column. A step's shuffle files are released as soon as its table is written, and the tables
+    when the block ends, so whatever leaves the block has to be materialized.
+    """
+    with temporary_folder(spark) as folder:
+
+        def stage(frame: DataFrame) -> DataFrame:
+            path = f"{folder}/{uuid.uuid4().hex}"
+            before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+            try:
+                frame.write.parquet(path)
+            finally:
+                spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+            return spark.read.schema(frame.schema).parquet(path)
+
+        yield stage
