@@ -94,7 +94,7 @@ def into_tiles(entries: DataFrame, item: str, rows_per_slice: int = ROWS_PER_SLI
     first = F.when(F.col("indexed"), -across).otherwise(0)
     last = F.when(F.col("probing"), down - 1).otherwise(-1)
     copies = entries.join(grids, "bucket", "left").withColumn(
-        "copy", F.explode_outer(F.when(across.isNotNull(), F.sequence(first, last)))
+        "copy", F.explode_outer(F.when(first <= last, F.sequence(first, last)))
     )
     copy, spread = F.col("copy"), F.hash(item)
     tile = (
