@@ -23,7 +23,6 @@ from lendwatch.sources.scratch import Stage, staging
 
 WINDOW_WORDS = 16
 STEM_LENGTHS = (4, 5)
-VOTES_PER_DOCUMENT = 2
 
 # The weights of count, density and intercept where labels cannot settle them: one word is toxic.
 DEFAULT_CALIBRATION = (12.0, 0.0, -5.0)
@@ -175,8 +174,8 @@ def _inferred(sample: DataFrame, fitting: Fitting, stage: Stage) -> DataFrame:
     """`words` and their `tags`, inferred from the labels of whole documents.
 
     A cue is a word or stem that is significantly more common in toxic documents. So is every rare
-    word of a toxic text that has many copies. A cue therefore counts only if it is among the
-    strongest of some toxic document, which stronger ones do not already account for.
+    word of a toxic text that has many copies. A cue therefore counts only if it is the strongest
+    of some toxic document, or comes second to different words in different ones.
     """
     tokens = stage(_tokens(sample).select("id", "toxic", "words"))
     present = tokens.select("id", "toxic", F.explode(F.array_distinct("words")).alias("word"))
@@ -186,8 +185,12 @@ def _inferred(sample: DataFrame, fitting: Fitting, stage: Stage) -> DataFrame:
     cues = _strongest_cues(stage(counts), fitting.min_lift)
     suspects = stage(present.where("toxic").join(cues, "word"))
     strongest = Window.partitionBy("id").orderBy(F.desc("strength"), "word")
-    ranked = suspects.withColumn("place", F.row_number().over(strongest))
-    elected = ranked.where(F.col("place") <= VOTES_PER_DOCUMENT).select("cue").distinct()
+    ranked = suspects.withColumns(
+        {"place": F.row_number().over(strongest), "behind": F.lag("word").over(strongest)}
+    )
+    independent = (F.min("place") == 1) | (F.min("behind") != F.max("behind"))
+    votes = ranked.where("place <= 2").groupBy("cue").agg(independent.alias("independent"))
+    elected = votes.where("independent").select("cue")
     blamed = suspects.join(F.broadcast(elected), "cue").groupBy("id")
     tags = F.transform("words", lambda word: F.array_contains("blamed", word).eqNullSafe(True))
     joined = tokens.join(blamed.agg(F.collect_set("word").alias("blamed")), "id", "left")
