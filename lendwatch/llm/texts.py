@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from lendwatch.llm.arrays import bounds_of, flat_bytes, slices
@@ -17,6 +17,18 @@ Kernel = Callable[..., pa.Array]
 BATCH_BYTES = 2**20
 SPACE = ord(" ")
 
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+TRANSFER_BYTES = 2**22
+
+
+def limit_transfers(spark: SparkSession) -> None:
+    """Have rows sent to Python 4 MB at a time, unless the session already states a size.
+
+    Spark's own 64 MB, of which both sides hold several copies, crowd a small executor.
+    """
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
+
 
 def text_function(
     make_kernel: Callable[[], Kernel], returns: str, batch_bytes: int = BATCH_BYTES
@@ -34,6 +46,7 @@ def text_function(
             for part in slices(sizes, batch_bytes):
                 yield kernel(*batch[part].flatten())
 
+    limit_transfers(SparkSession.active())
     # Spark would run a deterministic function once more for every use of its result.
     function = F.arrow_udf(apply, returns).asNondeterministic()
     return lambda *columns: function(F.struct(*(c.alias(f"_{i}") for i, c in enumerate(columns))))
