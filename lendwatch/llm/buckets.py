@@ -48,14 +48,14 @@ class Tiles:
         for at in np.flatnonzero(self.n_probing * self.n_indexed):
             yield self.probing[left[at] : left[at + 1]], self.indexed[right[at] : right[at + 1]]
 
-    def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The row numbers of each probing entry and each other indexed entry of its tile."""
-        tile = self.tile[self.probing]
+    def pairs(self, item: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The row numbers of each probing and each indexed entry of a tile, if `item` differs."""
+        tile, items = self.tile[self.probing], self.values(item)
         starts, sizes = bounds_of(self.n_indexed)[tile], self.n_indexed[tile]
         for part in slices(sizes, PAIRS_AT_A_TIME):
             left = np.repeat(self.probing[part], sizes[part])
             right = self.indexed[ranges(starts[part], sizes[part])]
-            different = left != right
+            different = items[left] != items[right]
             yield left[different], right[different]
 
 

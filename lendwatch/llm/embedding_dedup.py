@@ -88,7 +88,7 @@ class BinaryIndex:
     def candidates(self, tiles: Tiles, sketch: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """The pairs of each tile whose sketches lie within the radius, smaller node first."""
         nodes, (high, low) = tiles.values("node"), sketch.view(np.uint64).T
-        for left, right in tiles.pairs():
+        for left, right in tiles.pairs("node"):
             apart = np.bitwise_count(high[left] ^ high[right])
             apart += np.bitwise_count(low[left] ^ low[right])
             close = (apart <= self.radius) & (nodes[left] < nodes[right])

@@ -226,7 +226,7 @@ def _verify(tiles: Tiles, limit: int) -> pa.RecordBatch:
     row_of, parity = in_order.to_numpy(), _letter_parities(lines)
     rank = np.argsort(row_of)[rows][same]
     best, edits = np.arange(len(lines)), np.zeros(len(lines), np.int32)
-    for left, right in tiles.pairs():
+    for left, right in tiles.pairs("item"):
         later, earlier = np.maximum(rank[left], rank[right]), np.minimum(rank[left], rank[right])
         possible = np.bitwise_count(parity[left] ^ parity[right]) <= 2 * limit
         open_pairs = np.unique((later * len(lines) + earlier)[possible & (earlier < best[later])])

@@ -137,7 +137,7 @@ def _links(fingerprints: DataFrame, settings: SimHash) -> DataFrame:
 
     def link(tiles: Tiles) -> Iterator[pa.RecordBatch]:
         values = tiles.values("fingerprint")
-        for left, right in tiles.pairs():
+        for left, right in tiles.pairs("fingerprint"):
             one, other = values[left], values[right]
             close = (one < other) & (np.bitwise_count((one ^ other).view(np.uint64)) <= radius)
             yield pa.record_batch(list(local_roots(one[close], other[close])), ["node", "other"])

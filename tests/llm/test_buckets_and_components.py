@@ -17,7 +17,7 @@ def test_every_pair_of_a_crowded_bucket_meets_once_in_small_tiles(spark, configu
     entries = frame(spark, rows, "item long, bucket long, probing boolean, indexed boolean")
 
     def pairs(tiles):
-        for left, right in tiles.pairs():
+        for left, right in tiles.pairs("item"):
             items = tiles.values("item")
             yield pa.record_batch([items[left], items[right]], ["one", "other"])
 
