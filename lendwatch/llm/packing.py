@@ -21,9 +21,10 @@ from pyspark.sql.types import StructType
 
 from lendwatch.functions.names import column
 from lendwatch.llm.arrays import flat_bytes, slices
+from lendwatch.llm.texts import limit_transfers
 from lendwatch.llm.tokenizing import TOKEN, BatchEncoder
 
-BATCH_BYTES = 2**22
+BATCH_BYTES = 2**23
 SEQUENCES_AT_A_TIME = 512
 
 
@@ -121,6 +122,7 @@ def pack_documents(
         while rows := list(islice(sequences, SEQUENCES_AT_A_TIME)):
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
+    limit_transfers(docs.sparkSession)
     return texts.sortWithinPartitions("id", "text").mapInArrow(pack, returns)
 
 

@@ -1,16 +1,25 @@
 """Token ids of many texts at once, exactly as a `tokenizers` tokenizer gives them one by one."""
 
-from itertools import chain
+import re
+import struct
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 from tokenizers.pre_tokenizers import ByteLevel
 
-from lendwatch.llm.arrays import bounds_of, flat_bytes, string_array
+from lendwatch.llm.arrays import flat_bytes, string_array
 
 TOKEN = np.dtype("<u4")
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 2**18
+
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]*")
+
+# Byte-level vocabularies write the bytes that do not print as the letters from U+0100 on.
+_UNPRINTED = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
+_BYTE_LETTERS = [0x100 + _UNPRINTED.index(n) if n in _UNPRINTED else n for n in range(256)]
 
 
 class BatchEncoder:
@@ -26,33 +35,39 @@ class BatchEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = _keeps_words_apart(self.tokenizer)
-        self.known: dict[str, bytes] = {}
+        encode_word = partial(_word_ids, self.tokenizer, self.tokenizer.model)
+        self.word_ids = lru_cache(REMEMBERED_WORDS)(encode_word)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers. A null text has none."""
         if not self.by_word:
-            return self._encode_each(texts.fill_null("").to_pylist())
+            return [_text_ids(self.tokenizer, text or "") for text in texts.to_pylist()]
         data, bounds = flat_bytes(texts)
         cuts = _word_starts(data)
         cuts[bounds] = True
         edges = np.flatnonzero(cuts)
         coded = string_array(data, edges).dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = [word for word in words if word not in self.known]
-        self.known.update(zip(new, self._encode_each(new)))
-        table = pa.array([self.known[word] for word in words], pa.large_binary())
+        words = coded.dictionary.to_numpy(zero_copy_only=False)
+        table = pa.array(list(map(self.word_ids, words)), pa.large_binary())
         ids, word_bounds = flat_bytes(table.take(coded.indices))
         ends = word_bounds[np.searchsorted(edges, bounds)]
         return [ids[start:end].tobytes() for start, end in zip(ends, ends[1:])]
 
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        lists = [encoding.ids for encoding in encodings]
-        packed = np.fromiter(chain.from_iterable(lists), TOKEN).tobytes()
-        ends = (bounds_of([len(ids) for ids in lists]) * TOKEN.itemsize).tolist()
-        return [packed[start:end] for start, end in zip(ends, ends[1:])]
+
+def _text_ids(tokenizer: Tokenizer, text: str) -> bytes:
+    return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _word_ids(tokenizer: Tokenizer, model: Model, word: str) -> bytes:
+    """A plain word would not be split any further, and so goes straight to the model."""
+    if not _PLAIN_WORD.fullmatch(word):
+        return _text_ids(tokenizer, word)
+    spelled = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+    return _packed([token.id for token in model.tokenize(spelled)])
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
