@@ -15,6 +15,7 @@ from lendwatch.operators.matrix import (
     name_at_position,
     raw_feature_cells,
 )
+from lendwatch.operators.skew import possibly_among
 from lendwatch.schema import CUSTOMER, MONTH
 
 TOP_FEATURES = 15
@@ -46,7 +47,8 @@ def observations(
     names = feature_names(features)
     wanted = [name for name in names if only is None or name in only]
     deciding = names[: names.index(wanted[-1]) + 1] if wanted else ()
-    earliest = features.groupBy(CUSTOMER).agg(
+    candidates = possibly_among(features, labels, CUSTOMER)
+    earliest = candidates.groupBy(CUSTOMER).agg(
         F.min(F.struct(MONTH, *map(quoted, deciding))).alias("first")
     )
     labelled = earliest.join(first_labels(labels).select(CUSTOMER, "label"), CUSTOMER)

@@ -1,27 +1,29 @@
-"""Equi-joins that stay balanced when a few keys, such as a shared account, hold many of the rows.
+"""Equi-joins that stay balanced when a few keys, such as a shared account, make many of the rows.
 
-Spark's adaptive skew handling only covers a join of two plain shuffles. It does not apply when a
-side is an aggregate, or when three tables meet on one key, which are the usual cases here.
+Spark's adaptive skew handling only covers a join of two plain shuffles, and only sees the size of
+their input. It does not apply when a side is an aggregate, when three tables meet on one key, or
+when a few hundred rows on each side multiply to millions.
 
-A cheap probe estimates which keys are hot on each side. A side's rows of such a key are dealt into
-slices, and their partners on the other sides are repeated for each slice. The probe only decides
-where rows meet: the result is that of the plain join, whatever it finds.
+A probe counts each key's rows on every side. Where their product is large, each side's rows are
+dealt into slices, and repeated for each slice of the other sides. The probe only decides where
+rows meet: the result is that of the plain join, whatever it finds.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendwatch.frames import union_all
+from lendwatch.frames import broadcast_if_small, union_all
+from lendwatch.functions.names import column
 
 ROWS_PER_SLICE = 100_000
 PROBED_ROWS_PER_SLICE = 100
-MAX_SLICES = 4_096
 
-# The hottest keys are broadcast. Any other holds under 1/10,000 of the rows and joins plainly.
-MAX_HOT_KEYS = 10_000
+# The size of the bitmap of `possibly_among`, in rows of 64 bits.
+BITMAP_WORDS = 2**20
 
 _KEY = "_join_key"
 
@@ -35,57 +37,111 @@ def salted_join(
 ) -> DataFrame:
     """Inner-join `sides`, any of which may have hot keys, and then join `lookup` as `how` says.
 
-    `lookup` must have few rows per key, as an aggregate has, and `how` is "left" or "inner".
-    The key columns of `sides` are read once more for the probe, so they should be cheap to get.
+    A key's output is spread in parts of about `rows_per_slice` rows. `lookup` must have few rows
+    per key, as an aggregate has, and `how` is "left" or "inner". `sides` are read more than once,
+    so they should be cheap to get.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"a lookup is joined 'left' or 'inner', not {how!r}")
     salts = [f"_slice_{index}" for index in range(len(sides))]
-    hot_keys = _hot_keys(sides, on, salts, rows_per_slice)
-    if hot_keys is None:
+    hot_keys = broadcast_if_small(_hot_keys(sides, on, salts, rows_per_slice))
+    if hot_keys.isEmpty():
         salts = []
     else:
         sides = [_salted(side, on, hot_keys, salts, own) for side, own in zip(sides, salts)]
-        lookup = None if lookup is None else _salted(lookup, on, hot_keys, salts, own=None)
+        if lookup is not None:
+            lookup = _repeated(_with_slice_counts(lookup, on, hot_keys), salts)
     keys = [*on, *salts]
+    if len(salts) > 1:
+        # Judging by their small input, Spark would leave all the slices to a single task.
+        partitions = int(sides[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sides = [side.repartition(partitions, *keys) for side in sides]
     joined = reduce(lambda left, right: left.join(right, keys), sides)
     if lookup is not None:
         joined = joined.join(lookup, keys, how)
-    return joined.drop(*salts)
+    for copies in map(_copies, salts):
+        joined = joined.withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
+    return joined.drop(*salts, *map(_copies, salts))
+
+
+def possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in `wanted`, and a few others, found without shuffling `rows`.
+
+    It thins out a large table ahead of an exact join. The wanted keys are broadcast as a bitmap of
+    their hashes, whose size is fixed; the more of them there are, the more other rows get through.
+    """
+    word = F.pmod(F.xxhash64(key), BITMAP_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(key), 64))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
 def _hot_keys(
     sides: Sequence[DataFrame], on: Sequence[str], salts: list[str], rows_per_slice: int
-) -> DataFrame | None:
-    """Each hot key with the number of slices that every side needs for it; None without any."""
-    fraction = min(1.0, PROBED_ROWS_PER_SLICE / rows_per_slice)
+) -> DataFrame:
+    """Each key that makes too many rows, with the number of slices that every side needs for it.
+
+    A sample finds the hot keys of a single side. Where sides multiply, every row has to count.
+    """
+    fraction = min(1.0, PROBED_ROWS_PER_SLICE / rows_per_slice) if len(sides) == 1 else 1.0
     probe = union_all(
-        side.select(F.struct(*on).alias(_KEY), F.lit(salt).alias("side")).sample(fraction, seed=0)
-        for side, salt in zip(sides, salts)
+        side.select(F.struct(*on).alias(_KEY), F.lit(number).alias("side")).sample(fraction, seed=0)
+        for number, side in enumerate(sides)
     )
-    slices = []
-    for salt in salts:
-        needed = F.ceil(F.count_if(F.col("side") == salt) / (fraction * rows_per_slice))
-        slices.append(F.least(F.greatest(needed, F.lit(1)), F.lit(MAX_SLICES)).alias(salt))
-    counted = probe.groupBy(_KEY).agg(F.count("*").alias("n"), *slices)
-    hot = counted.where(F.array_max(F.array(*salts)) > 1).orderBy(F.desc("n")).limit(MAX_HOT_KEYS)
-    found = hot.drop("n").toArrow()
-    return probe.sparkSession.createDataFrame(found) if found.num_rows else None
+    log_sizes = probe.groupBy(_KEY).agg(
+        *(
+            F.log(F.greatest(F.count_if(F.col("side") == at) / fraction, F.lit(1))).alias(salt)
+            for at, salt in enumerate(salts)
+        )
+    )
+    # Each side is cut by the same power of its size, so that its slices multiply to the limit.
+    log_output = sum(map(F.col, salts))
+    power = 1 - math.log(rows_per_slice) / log_output
+    slices = (F.ceil(F.exp(F.col(salt) * power)).cast("int").alias(salt) for salt in salts)
+    return log_sizes.where(log_output > math.log(rows_per_slice)).select(_KEY, *slices)
 
 
 def _salted(
-    side: DataFrame, on: Sequence[str], hot_keys: DataFrame, salts: list[str], own: str | None
+    side: DataFrame, on: Sequence[str], hot_keys: DataFrame, salts: list[str], own: str
 ) -> DataFrame:
     """Give each row one slice of its `own` side and every slice of the other sides.
 
-    The slice follows from the partition that a row comes from. Unlike a random number that is
-    the same when a lost task runs again, and unlike a hash of the row it spreads exact copies.
+    The slice follows from a hash of the row, so it depends on neither retries nor the layout of the
+    input. Exact copies travel as a count, which is shared among the slices from that one on.
     """
-    rows = side.withColumn(_KEY, F.struct(*on)).join(F.broadcast(hot_keys), _KEY, "left")
+    rows = _with_slice_counts(side, on, hot_keys)
+    values, slices = list(map(column, side.columns)), F.col(own)
+    cold = rows.where(slices.isNull()).withColumns({own: F.lit(0), _copies(own): F.lit(1)})
+    count, step = F.col(_copies(own)), F.col("_step")
+    hot = (
+        rows.where(slices.isNotNull())
+        .groupBy(*values, *salts)
+        .agg(F.count("*").alias(_copies(own)))
+        .withColumn("_step", _each_below(F.least(count, slices).cast("int")))
+        .withColumns(
+            {
+                own: ((F.pmod(F.xxhash64(*values), slices) + step) % slices).cast("int"),
+                _copies(own): F.call_function("div", count + slices - 1 - step, slices),
+            }
+        )
+    )
+    return _repeated(cold.unionByName(hot.drop("_step")), [salt for salt in salts if salt != own])
+
+
+def _with_slice_counts(rows: DataFrame, on: Sequence[str], hot_keys: DataFrame) -> DataFrame:
+    return rows.withColumn(_KEY, F.struct(*on)).join(hot_keys, _KEY, "left").drop(_KEY)
+
+
+def _repeated(rows: DataFrame, salts: Sequence[str]) -> DataFrame:
     for salt in salts:
-        slices = F.coalesce(F.col(salt).cast("int"), F.lit(1))
-        if salt == own:
-            rows = rows.withColumn(salt, F.pmod(F.spark_partition_id(), slices))
-        else:
-            rows = rows.withColumn(salt, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return rows.drop(_KEY)
+        rows = rows.withColumn(salt, _each_below(F.coalesce(salt, F.lit(1))))
+    return rows
+
+
+def _each_below(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
+
+
+def _copies(salt: str) -> str:
+    return f"{salt}_copies"
