@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 EXACT_AMOUNT = "decimal(38, 18)"
 
-# A thousand years. Beyond it the first missed date would soon leave the calendar.
-MAX_INSTALLMENTS_MISSED = 12_000
+LARGEST_INT = 2**31 - 1
+
+# The calendar repeats every 400 years.
+MONTHS_PER_CYCLE, DAYS_PER_CYCLE = 4_800, 146_097
 
 
 def installments_missed(overdue: Column, due: Column) -> Column:
@@ -15,6 +17,8 @@ def installments_missed(overdue: Column, due: Column) -> Column:
     Both amounts are number text. They are divided as decimals, because in binary floating point
     an exact multiple can come out a hair too high and so count one installment too many. Only
     amounts too long for a decimal fall back to floating point.
+
+    A count that no integer column can hold is given as `LARGEST_INT` or its negative.
     """
     estimate = F.try_divide(overdue.cast("double"), due.cast("double"))
     dividend, divisor = overdue.try_cast(EXACT_AMOUNT), due.try_cast(EXACT_AMOUNT)
@@ -22,21 +26,28 @@ def installments_missed(overdue: Column, due: Column) -> Column:
     exact = F.when(divisor != 0, F.call_function("div", dividend, divisor) + has_rest.cast("int"))
     return (
         F.when(estimate.isNull() | (estimate == 0), 0)
-        .when(estimate > MAX_INSTALLMENTS_MISSED, MAX_INSTALLMENTS_MISSED)
-        .when(estimate < -MAX_INSTALLMENTS_MISSED, -MAX_INSTALLMENTS_MISSED)
+        .when(estimate >= LARGEST_INT, LARGEST_INT)
+        .when(estimate <= -LARGEST_INT, -LARGEST_INT)
         .otherwise(F.coalesce(exact, F.ceil(estimate)))
         .cast("int")
     )
 
 
 def first_missed_date(month: Column, missed: Column) -> Column:
-    """The due date of the oldest unpaid installment; null if none is missed."""
-    return F.when(missed > 0, F.add_months(month, -missed))
+    """The due date of the oldest unpaid installment; null if none, or if before the year 1."""
+    months_since_year_one = (F.year(month) - 1) * 12 + F.month(month) - 1
+    return F.when(missed.between(1, months_since_year_one), F.add_months(month, -missed))
 
 
-def days_past_due(month: Column, first_missed: Column, overdue: Column) -> Column:
-    """Calendar days since the first missed date: 0 without arrears, null if they have no date."""
-    return F.when(overdue > 0, F.datediff(month, first_missed)).otherwise(0)
+def days_past_due(month: Column, missed: Column, overdue: Column) -> Column:
+    """Calendar days since the first missed installment, or `LARGEST_INT` if there are more.
+
+    That is 0 without arrears, and null for arrears that make up no installment.
+    """
+    cycles = F.call_function("div", missed, F.lit(MONTHS_PER_CYCLE))
+    rest = F.datediff(month, F.add_months(month, -(missed % MONTHS_PER_CYCLE)))
+    days = F.least(cycles * DAYS_PER_CYCLE + rest, F.lit(LARGEST_INT)).cast("int")
+    return F.when(overdue > 0, F.when(missed > 0, days)).otherwise(0)
 
 
 def is_past_due(dpd: Column, days: Column | int) -> Column:

@@ -122,7 +122,7 @@ def clean_ledger(raw: DataFrame) -> DataFrame:
     return typed.withColumns(
         {
             "mob": F.col("installment_num"),
-            "dpd": delinquency.days_past_due(month, F.col("first_missed_date"), overdue),
+            "dpd": delinquency.days_past_due(month, F.col("installments_missed"), overdue),
         }
     ).select(schema.SILVER_LEDGER.names)
 

@@ -11,6 +11,8 @@ from lendwatch.sources.scratch import materialize
 # How far the range of a group whose values are all equal extends to either side.
 CONSTANT_MARGIN = Decimal("0.5")
 
+EXACT_DIGITS = 24
+
 
 def equal_width_histogram(
     rows: DataFrame, group: str, value: Column, bins: int, decimals: int
@@ -18,19 +20,33 @@ def equal_width_histogram(
     """Per group and `bin`, empty ones included: both edges, `n_rows` and `density`.
 
     Values are rounded to `decimals` and missing ones dropped. Each group's own range is divided.
-    A bin includes its lower edge, and only the last also its upper edge.
+    A bin includes its lower edge, and only the last also its upper edge. A group with values too
+    long for a decimal is measured in a power of ten that fits. An infinite value is an error.
     """
-    exact = rows.select(group, value.try_cast(f"decimal(24, {decimals})").alias("value")).dropna()
-    counts = materialize(exact.groupBy(group, "value").count())
-    least, greatest = F.min("value"), F.max("value")
+    rounded = rows.select(group, F.round(value.cast("double"), decimals).alias("value")).dropna()
+    counts = materialize(rounded.groupBy(group, "value").count())
+    largest, unit = F.max(F.abs("value")), F.col("unit")
+    excess_digits = F.floor(F.log10(largest)) + 1 + decimals - EXACT_DIGITS
+    fitting_unit = (
+        F.when(largest == float("inf"), F.raise_error("an infinite value fits into no bin"))
+        .when(excess_digits > 0, F.pow(10.0, excess_digits + 1))
+        .otherwise(1.0)
+    )
+
+    def exact(name: str) -> Column:
+        return (F.col(name) / unit).cast(f"decimal({EXACT_DIGITS}, {decimals})")
+
+    least, greatest = exact("least"), exact("greatest")
     margin = F.when(least == greatest, F.lit(CONSTANT_MARGIN)).otherwise(0)
-    ranges = counts.groupBy(group).agg(
-        (least - margin).alias("low"),
-        (greatest - least + 2 * margin).alias("span"),
+    extremes = counts.groupBy(group).agg(
+        F.min("value").alias("least"),
+        F.max("value").alias("greatest"),
+        fitting_unit.alias("unit"),
         F.sum("count").alias("total"),
     )
+    ranges = extremes.withColumns({"low": least - margin, "span": greatest - least + 2 * margin})
     low, span = F.col("low"), F.col("span")
-    whole_widths = F.call_function("div", (F.col("value") - low) * bins, span)
+    whole_widths = F.call_function("div", (exact("value") - low) * bins, span)
     value_bin = F.least(whole_widths, F.lit(bins - 1))
     filled = (
         counts.join(broadcast_if_small(ranges), group)
@@ -44,7 +60,7 @@ def equal_width_histogram(
     n_rows = F.coalesce(F.try_element_at("filled", index), F.lit(0))
 
     def edge(number: Column) -> Column:
-        return (low * bins + span * number).cast("double") / bins
+        return (low * bins + span * number).cast("double") / bins * unit
 
     return every_bin.select(
         group,
@@ -52,5 +68,5 @@ def equal_width_histogram(
         edge(index).alias("lower_edge"),
         edge(index + 1).alias("upper_edge"),
         n_rows.alias("n_rows"),
-        (n_rows / (F.col("total") * span.cast("double") / bins)).alias("density"),
+        (n_rows / (F.col("total") * span.cast("double") / bins) / unit).alias("density"),
     )

@@ -13,7 +13,7 @@ from lendwatch.operators.histogram import equal_width_histogram
 from lendwatch.operators.moments import feature_moments
 from lendwatch.operators.ordering import with_group_index, with_row_positions
 from lendwatch.operators.quantiles import few_values_at_ranks, values_at_ranks
-from lendwatch.operators.skew import salted_join
+from lendwatch.operators.skew import possibly_among, salted_join
 from lendwatch.session import map_concurrently
 from tests.builders import table, tuples
 from tests.comparison import assert_same_rows
@@ -104,14 +104,29 @@ def test_salted_join_equals_the_plain_join(spark, shuffled_joins, how):
     assert_same_rows(salted, left.join(right, "key").join(lookup, "key", how))
 
 
-def test_salted_join_spreads_exact_copies_of_a_hot_key(spark, shuffled_joins, configure):
+@pytest.mark.parametrize("splits", [1, 20])
+def test_salted_join_spreads_exact_copies_of_a_hot_key(spark, shuffled_joins, configure, splits):
     configure("spark.sql.shuffle.partitions", "32")
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("id")
-    rows, lookup = spark.range(0, 60_000, numPartitions=20).select(key), spark.range(60_000)
+    rows, lookup = spark.range(0, 60_000, numPartitions=splits).select(key), spark.range(60_000)
     assert largest_partition(rows.join(lookup, "id")) > 20_000
     assert largest_partition(salted_join([rows], ["id"], lookup, rows_per_slice=1_000)) < 7_000
 
 
+@pytest.mark.parametrize("different", [3, 200])
+def test_salted_join_spreads_few_rows_that_multiply(spark, different):
+    def side(name):
+        return spark.range(0, 200, numPartitions=1).selectExpr("0 key", f"id % {different} {name}")
+
+    def contents(rows):
+        return rows.agg(F.count("*"), F.sum(F.hash("a", "b", "c"))).first()
+
+    first, second, third = map(side, "abc")
+    salted = salted_join([first, second, third], ["key"])
+    assert contents(salted) == contents(first.join(second, "key").join(third, "key"))
+    assert largest_partition(salted) < 200**3 / 4
+
+
 def test_moments_agree_with_numpy_despite_offsets_and_gaps(spark):
     values = np.random.default_rng(0).normal(size=(2_000, 4))
     values[:, 1] = values[:, 0] + values[:, 1] + 1e9
@@ -142,6 +157,23 @@ def test_histogram_edges_are_exact_and_constants_get_a_range(spark):
     ]
 
 
+def test_a_histogram_counts_huge_values_and_refuses_infinite_ones(spark):
+    def counts(*values):
+        rows = table(spark, "kind int, x double", [(0, value) for value in values])
+        return tuples(equal_width_histogram(rows, "kind", F.col("x"), 4, 2), "upper_edge", "n_rows")
+
+    edges = map(pytest.approx, (1e300, 2e300, 3e300, 4e300))
+    assert counts(1.0, 1e22, 2.5e300, 4e300) == list(zip(edges, (2, 0, 1, 1)))
+    with pytest.raises(Exception, match="infinite"):
+        counts(1.0, math.inf)
+
+
+def test_thinning_keeps_every_wanted_row_and_few_others(spark):
+    kept = tuples(possibly_among(spark.range(200_000), spark.range(0, 200_000, 50), "id"))
+    assert set(kept) >= {(number,) for number in range(0, 200_000, 50)}
+    assert len(kept) < 4_100
+
+
 def test_a_frame_is_only_broadcast_if_it_is_small(spark, shuffled_joins, capsys):
     for max_rows, is_broadcast in ((50, True), (49, False)):
         joined = spark.range(100).join(frames.broadcast_if_small(spark.range(50), max_rows), "id")

@@ -1,6 +1,7 @@
 """The gold tables: labels, click history, imputation, encoding and the wide feature store."""
 
 import random
+from datetime import date
 from statistics import mean
 
 import pytest
@@ -45,6 +46,19 @@ def test_labels_follow_their_definition(spark):
     assert tuples(early, "loan_id", "label", "label_def") == [("young", 1, "60dpd_3mob")]
 
 
+def test_absurd_arrears_keep_their_count_and_are_defaults(spark):
+    owed = (150_000, 480_000, 10**10, 10**30)
+    ledger = statements(spark, ({"installment_num": 6, "overdue_amt": each} for each in owed))
+    long_ago, largest = date(773, 1, 1), 2**31 - 1
+    assert tuples(ledger, "installments_missed", "first_missed_date", "dpd") == [
+        (15_000, long_ago, (JAN - long_ago).days),
+        (48_000, None, 1_460_970),
+        (10**9, None, largest),
+        (largest, None, largest),
+    ]
+    assert tuples(label_loans(ledger), "label") == [(1,)] * 4
+
+
 def test_no_labels_are_stored_before_the_cutoff(spark, mart):
     ledger = statements(spark, ({"snapshot_date": at, "installment_num": 6} for at in (MAR, JUL)))
     gold.write_labels(mart, ledger, [MAR, JUL, AUG])
