@@ -31,7 +31,20 @@ def reported(value: Column, decimals: int = REPORTED_DECIMALS) -> Column:
 
 def occurrences(items: Column, item: Column | str) -> Column:
     """How often an array holds `item`."""
-    return F.size(F.filter(items, lambda each: each == item))
+    return F.size(items) - F.size(F.array_remove(items, item))
+
+
+def count_map(items: Column) -> Column:
+    """An array as a map from each of its items to how often it holds that."""
+    entries = F.transform(
+        F.array_distinct(items), lambda item: F.struct(item, occurrences(items, item))
+    )
+    return F.map_from_entries(entries)
+
+
+def count_in(counts: Column, name: str) -> Column:
+    """What a `count_map` has for a name, or 0, as a column of that name."""
+    return F.coalesce(counts[name], F.lit(0)).alias(name)
 
 
 def zero_filled(value: Column) -> Column:

@@ -7,27 +7,51 @@ then weighted by the number of starts from its end on. A customer has at most on
 however many clicks and loans they have.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendwatch.operators.skew import salted_join
-from lendwatch.schema import APPLICATION_KEY, CLICK_MEANS, CLICK_MEASURES, CUSTOMER, MONTH
+from lendwatch.operators.cleaning import parse_clickstream
+from lendwatch.operators.skew import possibly_among, salted_join
+from lendwatch.schema import APPLICATION_KEY, CLICK_MEANS, CLICK_MEASURES, CUSTOMER, MONTH, STRING
 
 
 def click_means_before_loans(clicks: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per borrower with earlier clicks: `n_pairs` and the twenty means, over all their loans."""
-    totals = _period_totals(clicks, _loan_starts(ledger))
-    return _weighted_means(totals, [CUSTOMER], as_of=F.array_max("starts.start"))
+    means = _weighted_means("double({})", "int({} is not null)")
+    counted = _in_periods(clicks, _periods(ledger)).withColumnRenamed("loans_ahead", "weight")
+    return counted.groupBy(CUSTOMER).agg(F.sum("weight").alias("n_pairs"), *means)
 
 
 def click_means_at(applications: DataFrame, clicks: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The twenty means per customer and month of `applications`, over the loans started by then."""
-    wanted = applications.select(*APPLICATION_KEY).distinct()
-    starts = _loan_starts(ledger).join(wanted, CUSTOMER, "left_semi")
-    totals = _period_totals(clicks, starts).join(wanted, CUSTOMER)
-    return _weighted_means(totals, APPLICATION_KEY, as_of=F.col(MONTH)).drop("n_pairs")
+    """The twenty means per customer and month of `applications`, over the loans started by then.
+
+    The clicks and statements of other customers are left behind before any shuffle.
+    """
+    clicks, ledger = (possibly_among(rows, applications, CUSTOMER) for rows in (clicks, ledger))
+    periods = _periods(ledger)
+    totals = (
+        _in_periods(clicks, periods)
+        .groupBy(CUSTOMER, "loans_ahead")
+        .agg(
+            *(F.expr(f"sum(double({name})) as sum_{name}") for name in CLICK_MEASURES),
+            *(F.expr(f"count({name}) as n_{name}") for name in CLICK_MEASURES),
+        )
+    )
+    not_yet_started = F.when(F.col("period_end") > F.col(MONTH), F.col("loans_ahead")).otherwise(0)
+    wanted = (
+        applications.select(*APPLICATION_KEY)
+        .distinct()
+        .join(periods, CUSTOMER)
+        .groupBy(*APPLICATION_KEY)
+        .agg(F.max(not_yet_started).alias("later_loans"))
+    )
+    return (
+        totals.join(wanted, CUSTOMER)
+        .withColumn("weight", F.col("loans_ahead") - F.col("later_loans"))
+        .where("weight > 0")
+        .groupBy(*APPLICATION_KEY)
+        .agg(*_weighted_means("sum_{}", "n_{}"))
+    )
 
 
 def running_click_means(clicks: DataFrame) -> DataFrame:
@@ -40,44 +64,30 @@ def running_click_means(clicks: DataFrame) -> DataFrame:
     )
 
 
-def _loan_starts(ledger: DataFrame) -> DataFrame:
+def _periods(ledger: DataFrame) -> DataFrame:
+    """The stretches between a customer's loan starts, with the loans from each one's end on."""
     opening = ledger.where((F.col("mob") == 0) & F.col(CUSTOMER).isNotNull())
-    return opening.groupBy(CUSTOMER, F.col(MONTH).alias("start")).agg(F.count("*").alias("loans"))
-
-
-def _period_totals(clicks: DataFrame, starts: DataFrame) -> DataFrame:
-    """Sums and counts of the measures per period, next to all `starts` of the customer."""
-    customer = Window.partitionBy(CUSTOMER)
-    periods = starts.select(
+    starts = opening.groupBy(CUSTOMER, F.col(MONTH).alias("period_end")).count()
+    backwards = Window.partitionBy(CUSTOMER).orderBy(F.desc("period_end"))
+    return starts.select(
         CUSTOMER,
-        F.lag("start").over(customer.orderBy("start")).alias("previous_end"),
-        F.col("start").alias("period_end"),
-        F.sort_array(F.collect_list(F.struct("start", "loans")).over(customer)).alias("starts"),
+        F.lead("period_end").over(backwards).alias("previous_end"),
+        "period_end",
+        F.sum("count").over(backwards).alias("loans_ahead"),
     )
+
+
+def _in_periods(clicks: DataFrame, periods: DataFrame) -> DataFrame:
+    """The clicks that fall into a period. Measures that are still text are parsed only now."""
     month, previous_end = F.col(MONTH), F.col("previous_end")
     in_period = (month <= F.col("period_end")) & (previous_end.isNull() | (month > previous_end))
-    return (
-        salted_join([clicks], [CUSTOMER], lookup=periods, how="inner")
-        .where(in_period)
-        .groupBy(CUSTOMER, "period_end", "starts")
-        .agg(
-            F.count("*").alias("n_clicks"),
-            *(F.expr(f"sum(double({name})) as sum_{name}") for name in CLICK_MEASURES),
-            *(F.expr(f"count({name}) as n_{name}") for name in CLICK_MEASURES),
-        )
-    )
+    measured = clicks.selectExpr(*APPLICATION_KEY, *CLICK_MEASURES)
+    kept = salted_join([measured], [CUSTOMER], lookup=periods, how="inner").where(in_period)
+    return parse_clickstream(kept) if kept.schema[CLICK_MEASURES[0]].dataType == STRING else kept
 
 
-def _weighted_means(totals: DataFrame, keys: Sequence[str], as_of: Column) -> DataFrame:
-    counted = F.filter("starts", lambda each: each["start"].between(F.col("period_end"), as_of))
-    weight = F.aggregate(counted["loans"], F.lit(0).cast("long"), lambda total, n: total + n)
-    means = (
-        F.expr(f"try_divide(sum(weight * sum_{name}), sum(double(weight) * n_{name})) as {mean}")
-        for name, mean in zip(CLICK_MEASURES, CLICK_MEANS)
-    )
-    return (
-        totals.where(F.col("period_end") <= as_of)
-        .withColumn("weight", weight)
-        .groupBy(*keys)
-        .agg(F.sum(F.col("weight") * F.col("n_clicks")).alias("n_pairs"), *means)
-    )
+def _weighted_means(total: str, count: str) -> list[Column]:
+    """The aggregates for the means, from SQL templates of a row's total and count of a measure."""
+    mean = f"try_divide(sum(weight * {total}), sum(double(weight) * {count})) as {{}}"
+    named = zip(CLICK_MEASURES, CLICK_MEANS)
+    return [F.expr(mean.format(measure, measure, name)) for measure, name in named]

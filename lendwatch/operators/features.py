@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwatch import schema
-from lendwatch.functions.numeric import occurrences
+from lendwatch.functions.numeric import count_in, count_map
 from lendwatch.operators import encoding
 from lendwatch.operators.clicks import click_means_at
 from lendwatch.operators.imputation import impute_monthly_means
@@ -29,7 +29,8 @@ class CleanFeeds:
     """What features are built from.
 
     The first three hold the months to build, with loan types in list form. Clicks and ledger hold
-    all history up to the last of those months; later rows would be ignored.
+    all history up to the last of those months; later rows would be ignored. Clicks may still be
+    text, in which case only those that count are parsed.
     """
 
     attributes: DataFrame
@@ -70,11 +71,11 @@ def wide_column_names() -> Column:
 
 def widened(compact: DataFrame, names: Iterable[str]) -> DataFrame:
     """The fixed columns of compact rows, and a count column for each other one of `names`."""
-    listed = F.concat(*LISTS)
+    mapped = compact.withColumn("_counts", count_map(F.concat(*LISTS)))
     counted = sorted(set(names) - set(schema.FEATURES.names))
     # Items are lower case. Any other name counts nothing, and Spark would confuse it with its twin.
-    counts = (occurrences(listed, name).alias(name) for name in counted if name == name.lower())
-    return compact.select(*schema.FEATURES.names, *counts)
+    counts = (count_in(F.col("_counts"), name) for name in counted if name == name.lower())
+    return mapped.select(*schema.FEATURES.names, *counts)
 
 
 def compacted(wide: DataFrame) -> DataFrame:

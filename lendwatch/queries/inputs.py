@@ -4,12 +4,14 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendwatch import schema
+from lendwatch.functions.parsing import loan_type_list
 from lendwatch.models.linear import LinearModel, linear_models
 from lendwatch.operators import cleaning
 from lendwatch.operators.features import CleanFeeds
-from lendwatch.operators.loan_types import loan_type_lists
+from lendwatch.operators.outliers import cap_outliers
 from lendwatch.schedule import DEFAULT_SCHEDULE
 from lendwatch.sources import feeds, scratch
 from lendwatch.sources.datamart import Datamart
@@ -41,23 +43,29 @@ def clean_feeds(
 ) -> CleanFeeds:
     """All feeds, cleaned straight from their exports without storing bronze or silver."""
     raw = {feed: dated_feed(spark, data_dir, feed, months) for feed in feeds.FEEDS.values()}
+    # The caps, the probe for hot keys and two sides of the join all read this one parse.
+    financials = scratch.materialize(
+        cleaning.parse_financials(raw[feeds.FINANCIALS])
+        .withColumn("loan_types", loan_type_list(F.col("type_of_loan")))
+        .select(*schema.SILVER_FINANCIALS.names, "loan_types")
+    )
     return CleanFeeds(
         attributes=cleaning.clean_attributes(raw[feeds.ATTRIBUTES]),
-        financials=cleaning.clean_financials(raw[feeds.FINANCIALS]),
-        loan_types=loan_type_lists(raw[feeds.FINANCIALS]),
-        clicks=cleaning.clean_clickstream(raw[feeds.CLICKSTREAM]),
+        financials=cap_outliers(financials).select(schema.SILVER_FINANCIALS.names),
+        loan_types=financials.select(*schema.APPLICATION_KEY, "loan_types"),
+        clicks=raw[feeds.CLICKSTREAM],
         ledger=cleaning.clean_ledger(raw[feeds.LEDGER]),
     )
 
 
-def book_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_features(spark: SparkSession, data_dir: str, book: str = "book") -> DataFrame:
     """A loan book's model inputs, in the wide form of the feature store."""
-    return spark.read.parquet(f"{data_dir}/book_features.parquet")
+    return spark.read.parquet(f"{data_dir}/{book}_features.parquet")
 
 
-def book_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_labels(spark: SparkSession, data_dir: str, book: str = "book") -> DataFrame:
     """A loan book's outcomes, in the form of the label store."""
-    return spark.read.schema(schema.LABELS).parquet(f"{data_dir}/book_labels.parquet")
+    return spark.read.schema(schema.LABELS).parquet(f"{data_dir}/{book}_labels.parquet")
 
 
 def book_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +73,11 @@ def book_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/book_scores.parquet")
 
 
-def features_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def features_and_labels(
+    spark: SparkSession, data_dir: str, book: str = "book"
+) -> tuple[DataFrame, DataFrame]:
     """The two tables that exploration and training start from."""
-    return book_features(spark, data_dir), book_labels(spark, data_dir)
+    return book_features(spark, data_dir, book), book_labels(spark, data_dir, book)
 
 
 def scores_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

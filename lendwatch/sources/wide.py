@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendwatch.frames import collect_small, in_months
-from lendwatch.functions.numeric import occurrences
+from lendwatch.frames import MAX_SMALL_ROWS, collect_small, in_months
+from lendwatch.functions.numeric import count_in, count_map
 from lendwatch.schema import MONTH
 from lendwatch.session import map_concurrently
 from lendwatch.sources.monthly import MonthlyTable
@@ -24,12 +24,12 @@ def replace_with_counts(table: MonthlyTable, rows: DataFrame, months: Sequence[d
     can be several writes, `rows` should be cheap to read month by month.
     """
     layouts = _months_by_layout(rows, months)
-    listed = F.col(COUNTED)
-    counts = {name: occurrences(listed, name).alias(name) for name in set().union(*layouts)}
+    mapped = rows.withColumn(COUNTED, count_map(F.col(COUNTED)))
+    counts = {name: count_in(F.col(COUNTED), name) for name in set().union(*layouts)}
     declared = [F.col(name) for name in table.schema.names]
 
     def write(layout: tuple[str, ...]) -> None:
-        table.replace(rows.select(*declared, *(counts[name] for name in layout)), layouts[layout])
+        table.replace(mapped.select(*declared, *(counts[name] for name in layout)), layouts[layout])
 
     map_concurrently(table.spark, write, layouts)
 
@@ -38,7 +38,7 @@ def _months_by_layout(rows: DataFrame, months: Sequence[date]) -> dict[tuple[str
     # A plain `explode` would have Spark work out every array twice, first to see if it is empty.
     found = in_months(rows, months).select(MONTH, F.explode_outer(COUNTED)).dropna().distinct()
     names = defaultdict(list)
-    for month, name in collect_small(found, "count columns over all months"):
+    for month, name in collect_small(found, "count columns", MAX_SMALL_ROWS * len(months)):
         names[month].append(name)
     layouts = defaultdict(list)
     for month in months:
