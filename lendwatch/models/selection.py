@@ -42,9 +42,9 @@ class Selection:
     selected: tuple[str, ...]
 
 
-def varies_enough(moments: Moments, recipe: Recipe = STANDARD_RECIPE) -> np.ndarray:
+def varies_enough(variances: np.ndarray, recipe: Recipe = STANDARD_RECIPE) -> np.ndarray:
     """The variance screen: whether each feature is further from constant than the recipe asks."""
-    return moments.variances.round(VARIANCE_DECIMALS) > recipe.min_variance
+    return variances.round(VARIANCE_DECIMALS) > recipe.min_variance
 
 
 def redundancies(
@@ -55,7 +55,7 @@ def redundancies(
     An earlier feature counts even if it is dropped itself, so a chain of similar features keeps
     only its first.
     """
-    candidates = np.flatnonzero(varies_enough(moments, recipe))
+    candidates = np.flatnonzero(varies_enough(moments.variances, recipe))
     strengths = np.abs(moments.correlations[np.ix_(candidates, candidates)])
     features = [names[position] for position in candidates]
     verdicts = [Redundancy(name, None, None, kept=True) for name in features[:1]]

@@ -4,8 +4,10 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lendwatch.operators.design import DesignMatrix
+from lendwatch.operators.matrix import feature_cells
 
 
 @dataclass(frozen=True)
@@ -35,3 +37,8 @@ def feature_moments(rows: DataFrame, n_features: int) -> Moments:
     products = flat.reshape(design.width, design.width)
     n_rows, sums = int(products[0, 0]), products[0, 1:]
     return Moments(n_rows, products[1:, 1:] - np.outer(sums, sums) / max(n_rows, 1))
+
+
+def feature_variances(features: DataFrame) -> DataFrame:
+    """Each feature's `position` and sample `variance` alone, which needs no products of pairs."""
+    return feature_cells(features).groupBy("position").agg(F.var_samp("value").alias("variance"))

@@ -1,8 +1,8 @@
 """The population stability index (PSI): how far a distribution has moved from a baseline month.
 
-The baseline's deciles define ten buckets, and the index compares the shares of the two months in
-them. All months are handled in one job: each gets its own deciles, and a window over those few rows
-hands every month the deciles and counts of its baseline.
+The baseline's quantiles define `n_bins` buckets, by default its deciles ten, and the index compares
+the shares of the two months in them. All months are handled in one job: each gets its own edges,
+and a window over those few rows hands every month the edges and counts of its baseline.
 
 Each function gives one row per series and month, with `baseline_date`, the baseline's `edges`,
 `baseline_counts`, `current_counts`, `n_baseline`, `n_current`, `psi` and `psi_status`.
@@ -18,7 +18,7 @@ from lendwatch.frames import broadcast_if_small
 from lendwatch.functions.numeric import reported
 from lendwatch.functions.policy import psi_status
 from lendwatch.operators.matrix import feature_cells, feature_names, name_at_position
-from lendwatch.operators.quantiles import few_values_at_ranks, values_at_ranks
+from lendwatch.operators.quantiles import Ranks, few_values_at_ranks, values_at_ranks
 from lendwatch.schema import MONTH
 
 BUCKETS = 10
@@ -28,10 +28,9 @@ CONTRIBUTION_DECIMALS = 6
 # Keeps the logarithm finite for an empty bucket.
 SMOOTHING = 1e-6
 
-# How far, as a share of its month's rows, an approximate decile may stand from its true place.
-RANK_TOLERANCE = 0.01
+# A rank error of 0.1%, which leaves room within 1% for what merging many sketches adds to it.
+SKETCH_ACCURACY = 1_000
 
-_EDGE_STEPS = range(1, BUCKETS)
 _FEATURE_KEYS = ("position", MONTH)
 
 # A baseline is a window function that picks one of a series' months, which are in date order.
@@ -53,29 +52,32 @@ def score_counts(
 
 
 def score_stability(
-    counts: DataFrame, series: Sequence[str] = (), baseline: Baseline = PREVIOUS_MONTH
+    counts: DataFrame,
+    series: Sequence[str] = (),
+    baseline: Baseline = PREVIOUS_MONTH,
+    n_bins: int = BUCKETS,
 ) -> DataFrame:
     """The stability of scores, given as `score_counts`; null for a month without a baseline."""
-    neighbours = few_values_at_ranks(counts, [*series, MONTH], _neighbour_ranks)
-    return _compare(counts, _interpolated(neighbours), series, baseline)
+    neighbours = few_values_at_ranks(counts, [*series, MONTH], _neighbour_ranks(n_bins))
+    return _compare(counts, _interpolated(neighbours, n_bins), series, baseline, n_bins)
 
 
-def feature_stability(features: DataFrame) -> DataFrame:
-    """The month-on-month stability of every feature, by exact deciles of its rounded values."""
+def feature_stability(features: DataFrame, n_bins: int = BUCKETS) -> DataFrame:
+    """The month-on-month stability of every feature, by exact quantiles of its rounded values."""
     cells = _counted_cells(features).withColumn("value", reported(F.col("value")))
-    neighbours = values_at_ranks(cells, _FEATURE_KEYS, _neighbour_ranks)
-    return _by_feature(features, cells, _interpolated(neighbours))
+    neighbours = values_at_ranks(cells, _FEATURE_KEYS, _neighbour_ranks(n_bins))
+    return _by_feature(features, cells, _interpolated(neighbours, n_bins), n_bins)
 
 
-def approximate_feature_stability(features: DataFrame) -> DataFrame:
-    """The month-on-month stability of every feature, by deciles that take fewer scans to find.
+def approximate_feature_stability(features: DataFrame, n_bins: int = BUCKETS) -> DataFrame:
+    """The month-on-month stability of every feature, in two scans: one sketches, one counts.
 
-    Each edge is a baseline value within `RANK_TOLERANCE` of its decile, and the index is exact for
+    Each edge is a baseline value within 1% of rank of its quantile, and the index is exact for
     these edges.
     """
-    found = values_at_ranks(_counted_cells(features), _FEATURE_KEYS, _decile_ranks, RANK_TOLERANCE)
-    deciles = found.select(*_FEATURE_KEYS, F.col("values").alias("own_edges"))
-    return _by_feature(features, _counted_cells(features), deciles)
+    cells, shares = _counted_cells(features), [step / n_bins for step in _edge_steps(n_bins)]
+    sketched = F.percentile_approx("value", shares, SKETCH_ACCURACY).alias("own_edges")
+    return _by_feature(features, cells, cells.groupBy(*_FEATURE_KEYS).agg(sketched), n_bins)
 
 
 def bucket_rows(stability: DataFrame) -> DataFrame:
@@ -101,41 +103,43 @@ def _counted_cells(features: DataFrame) -> DataFrame:
     return feature_cells(features, MONTH).withColumn("n", F.lit(1))
 
 
-def _by_feature(features: DataFrame, cells: DataFrame, deciles: DataFrame) -> DataFrame:
-    compared = _compare(cells, deciles, ["position"], PREVIOUS_MONTH).dropna(subset="baseline_date")
-    return compared.select(name_at_position(feature_names(features)), "*").drop("position")
+def _by_feature(features: DataFrame, cells: DataFrame, edges: DataFrame, n_bins: int) -> DataFrame:
+    compared = _compare(cells, edges, ["position"], PREVIOUS_MONTH, n_bins)
+    named = compared.select(name_at_position(feature_names(features)), "*")
+    return named.dropna(subset="baseline_date").drop("position")
 
 
-def _decile_ranks(total: Column) -> Column:
-    """The ranks of the least values with a tenth, two tenths and so on at or below them."""
-    return F.array(*(F.ceil(total * step / BUCKETS) - 1 for step in _EDGE_STEPS))
+def _edge_steps(n_bins: int) -> list[int]:
+    if n_bins < 2:
+        raise ValueError(f"a stability index needs at least two buckets, not {n_bins}")
+    return list(range(1, n_bins))
 
 
-def _neighbour_ranks(total: Column) -> Column:
-    """The ranks on either side of each of the positions (n-1)k/10."""
-    positions = ((total - 1) * step / BUCKETS for step in _EDGE_STEPS)
-    return F.array(*(side(position) for position in positions for side in (F.floor, F.ceil)))
+def _neighbour_ranks(n_bins: int) -> Ranks:
+    """The ranks on either side of each of the positions (n - 1) k / n_bins."""
+    sides, steps = (F.floor, F.ceil), _edge_steps(n_bins)
+    return lambda n: F.array(*(side((n - 1) * step / n_bins) for step in steps for side in sides))
 
 
-def _interpolated(neighbours: DataFrame) -> DataFrame:
-    """Replace the values at `_neighbour_ranks` by `own_edges`, the deciles between them."""
+def _interpolated(neighbours: DataFrame, n_bins: int) -> DataFrame:
+    """Replace the values at `_neighbour_ranks` by `own_edges`, the quantiles between them."""
 
     def edge(step: Column) -> Column:
         below, above = F.get("values", 2 * step - 2), F.get("values", 2 * step - 1)
-        fraction = (F.col("total") - 1) * step % BUCKETS / BUCKETS
+        fraction = (F.col("total") - 1) * step % n_bins / n_bins
         between = F.when(below == above, below).otherwise(below + (above - below) * fraction)
         return F.round(between, EDGE_DECIMALS)
 
-    edges = F.transform(F.lit(list(_EDGE_STEPS)), edge)
+    edges = F.transform(F.lit(_edge_steps(n_bins)), edge)
     return neighbours.withColumn("own_edges", edges).drop("total", "values")
 
 
-def _bucket_counts(edges: str) -> Column:
+def _bucket_counts(edges: str, n_bins: int) -> Column:
     """The aggregate of rows per bucket, where a bucket is the number of edges at or below a value.
 
     Unlike Spark's `Bucketizer` this allows equal edges, which simply leave buckets empty.
     """
-    at_least = [f"sum(if(value >= {edges}[{index}], n, 0))" for index in range(BUCKETS - 1)]
+    at_least = [f"sum(if(value >= {edges}[{index}], n, 0))" for index in range(n_bins - 1)]
     counts = (f"{wider} - {narrower}" for wider, narrower in pairwise(["sum(n)", *at_least, "0"]))
     return F.expr(f"array({', '.join(counts)})")
 
@@ -150,18 +154,18 @@ def _contributions() -> Column:
 
 
 def _compare(
-    values: DataFrame, deciles: DataFrame, series: Sequence[str], baseline: Baseline
+    values: DataFrame, quantiles: DataFrame, series: Sequence[str], baseline: Baseline, n_bins: int
 ) -> DataFrame:
     keys = [*series, MONTH]
     months = Window.partitionBy(*series).orderBy(MONTH)
-    edges = broadcast_if_small(deciles.withColumn("edges", baseline("own_edges").over(months)))
+    edges = broadcast_if_small(quantiles.withColumn("edges", baseline("own_edges").over(months)))
     counted = (
         values.join(edges, keys)
         .groupBy(*keys)
         .agg(
             F.sum("n").alias("n_current"),
-            _bucket_counts("own_edges").alias("own_counts"),
-            _bucket_counts("edges").alias("current_counts"),
+            _bucket_counts("own_edges", n_bins).alias("own_counts"),
+            _bucket_counts("edges", n_bins).alias("current_counts"),
         )
     )
     paired = counted.join(edges, keys).select(

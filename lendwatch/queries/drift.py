@@ -4,42 +4,46 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendwatch.frames import across_cores
 from lendwatch.operators import stability
+from lendwatch.operators.stability import BUCKETS
 from lendwatch.queries.inputs import book_features, book_scores
 from lendwatch.schema import MODEL_KEY, MONTH
 
 
-def _month_on_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stability.score_stability(stability.score_counts(book_scores(spark, data_dir)))
+def _month_on_month(spark: SparkSession, data_dir: str, n_bins: int) -> DataFrame:
+    counts = stability.score_counts(book_scores(spark, data_dir))
+    return stability.score_stability(counts, n_bins=n_bins)
 
 
-def psi_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def psi_by_month(spark: SparkSession, data_dir: str, n_bins: int = BUCKETS) -> DataFrame:
     """The stability of each month's scores against the previous scored month.
 
     It needs no labels, and so is the earliest warning. Below 0.10 a month counts as stable, and
     from 0.25 on as a major shift.
     """
-    return _month_on_month(spark, data_dir).select(MONTH, "baseline_date", "psi", "psi_status")
+    compared = _month_on_month(spark, data_dir, n_bins)
+    return compared.select(MONTH, "baseline_date", "psi", "psi_status")
 
 
-def psi_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+def psi_buckets(spark: SparkSession, data_dir: str, n_bins: int = BUCKETS) -> DataFrame:
     """Where scores moved: both months' counts in each decile of the baseline."""
-    return stability.bucket_rows(_month_on_month(spark, data_dir))
+    return stability.bucket_rows(_month_on_month(spark, data_dir, n_bins))
 
 
-def psi_since_deployment(spark: SparkSession, data_dir: str) -> DataFrame:
+def psi_since_deployment(spark: SparkSession, data_dir: str, n_bins: int = BUCKETS) -> DataFrame:
     """The stability of each model's scores against its own first month, which shows slow drift."""
     counts = stability.score_counts(book_scores(spark, data_dir), MODEL_KEY)
-    compared = stability.score_stability(counts, MODEL_KEY, stability.FIRST_MONTH)
+    compared = stability.score_stability(counts, MODEL_KEY, stability.FIRST_MONTH, n_bins)
     return compared.select(*MODEL_KEY, MONTH, "baseline_date", "psi", "psi_status")
 
 
-def feature_drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_drift_psi(spark: SparkSession, data_dir: str, n_bins: int = BUCKETS) -> DataFrame:
     """The month-on-month stability of every feature, to find what causes a shift in scores."""
-    compared = stability.feature_stability(across_cores(book_features(spark, data_dir)))
+    compared = stability.feature_stability(across_cores(book_features(spark, data_dir)), n_bins)
     return compared.select(MONTH, "feature", "psi", "psi_status")
 
 
-def feature_drift_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_drift_approx(spark: SparkSession, data_dir: str, n_bins: int = BUCKETS) -> DataFrame:
     """The month-on-month stability of every feature, by approximate deciles."""
-    compared = stability.approximate_feature_stability(book_features(spark, data_dir))
+    features = across_cores(book_features(spark, data_dir))
+    compared = stability.approximate_feature_stability(features, n_bins)
     return compared.select(MONTH, "feature", "n_baseline", "n_current", "edges", "psi")

@@ -11,7 +11,7 @@ from lendwatch.functions.numeric import column_array
 from lendwatch.models import selection
 from lendwatch.models.classifiers import STANDARD_RECIPE
 from lendwatch.operators.matrix import feature_names
-from lendwatch.operators.moments import Moments, feature_moments
+from lendwatch.operators.moments import Moments, feature_moments, feature_variances
 from lendwatch.queries.inputs import LAST_TRAINING_DATE, book_features, output_mart
 from lendwatch.queries.training import last_training_split
 from lendwatch.schema import BOOLEAN, DOUBLE, INT, STRING, TRAINING_DATE, struct
@@ -35,9 +35,10 @@ def select_low_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It must exceed 0.01 on the feature's own scale, which mainly removes rare indicators.
     """
-    moments, names = _moments(spark, data_dir)
-    variances = moments.variances if moments.n_rows > 1 else [None] * len(names)
-    kept = selection.varies_enough(moments)
+    features = book_features(spark, data_dir)
+    names, found = feature_names(features), dict(feature_variances(features).collect())
+    variances = [found.get(position) for position in range(len(names))]
+    kept = selection.varies_enough(np.array(variances, dtype=float))
     screened = (
         {"feature": name, "column_position": at + 1, "variance": variances[at], "kept": kept[at]}
         for at, name in enumerate(names)
