@@ -21,7 +21,10 @@ from lendwatch.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class Recipe:
-    """The settings of feature selection and of the three candidates."""
+    """The settings of feature selection and of the three candidates.
+
+    `fit_partitions` is the number of tasks that share a fit; by default it follows from the rows.
+    """
 
     seed: int = 42
     min_variance: float = 0.01
@@ -35,6 +38,7 @@ class Recipe:
     boosting_rounds: int = 100
     boosting_depth: int = 3
     learning_rate: float = 0.1
+    fit_partitions: int | None = None
 
 
 STANDARD_RECIPE = Recipe()

@@ -56,13 +56,13 @@ class Examples:
         rows = self.rows.withColumn("features", F.expr(f"array({entries})"))
         return replace(self, rows=rows, names=tuple(names))
 
-    def arranged_by(self, unique_key: str) -> "Examples":
+    def arranged_by(self, unique_key: str, partitions: int | None = None) -> "Examples":
         """The rows checkpointed in a layout that depends on nothing but themselves.
 
         Forests draw their samples partition by partition, so a seed alone does not make a fit
-        repeatable.
+        repeatable. Unless it is given, the number of partitions follows from that of the rows.
         """
-        partitions = max(
+        partitions = partitions or max(
             1,
             math.ceil(math.sqrt(self.size / ROWS_IN_ONE_PARTITION)),
             math.ceil(self.size / MAX_ROWS_PER_PARTITION),
@@ -112,7 +112,9 @@ def split_in_time(pairs: DataFrame, *tie_breakers: str) -> DataFrame:
     return numbered.withColumn("split", F.when(is_early, TRAIN).otherwise(TEST))
 
 
-def train_and_holdout(features: DataFrame, labels: DataFrame) -> tuple[Examples, Examples]:
+def train_and_holdout(
+    features: DataFrame, labels: DataFrame, partitions: int | None = None
+) -> tuple[Examples, Examples]:
     """The labelled pairs, split in time into rows to fit on and rows to judge by."""
     # Ties are ordered by content. Single precision hides the last-digit noise of parallel sums.
     content = F.xxhash64(F.col("features").try_cast("array<float>"))
@@ -124,15 +126,16 @@ def train_and_holdout(features: DataFrame, labels: DataFrame) -> tuple[Examples,
         sizes = (counts.get((split, label), 0) for label in (0, 1))
         return Examples(rows, feature_names(features), *sizes)
 
-    return part(TRAIN).arranged_by("row_position"), part(TEST)
+    return part(TRAIN).arranged_by("row_position", partitions), part(TEST)
 
 
-def observation_examples(observed: DataFrame) -> Examples:
+def observation_examples(observed: DataFrame, partitions: int | None = None) -> Examples:
     """Labelled wide rows, one per customer, ready to be fitted on."""
     names = feature_names(observed)
     rows = observed.select(CUSTOMER, "label", number_array(names, names).alias("features"))
     counts = {row.label: row.n for row in _class_counts(rows).collect()}
-    return Examples(rows, names, counts.get(0, 0), counts.get(1, 0)).arranged_by(CUSTOMER)
+    examples = Examples(rows, names, counts.get(0, 0), counts.get(1, 0))
+    return examples.arranged_by(CUSTOMER, partitions)
 
 
 def _class_counts(rows: DataFrame, *keys: str) -> DataFrame:

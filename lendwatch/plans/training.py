@@ -49,7 +49,7 @@ def train_and_save(
     varies, nothing is saved and the comparison has no rows.
     """
     window = training_window(features, labels, start_date, training_date)
-    train, holdout = train_and_holdout(*window)
+    train, holdout = train_and_holdout(*window, recipe.fit_partitions)
     is_learnable = train.has_both_classes and holdout.has_both_classes
     selection = select_features(train, recipe) if is_learnable else None
     if selection is None or not selection.selected:
