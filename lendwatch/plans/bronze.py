@@ -16,28 +16,34 @@ from lendwatch.schema import CUSTOMER, MONTH, PERSONAL_DATA
 from lendwatch.session import map_concurrently
 from lendwatch.sources import filesystem
 from lendwatch.sources.datamart import Datamart
-from lendwatch.sources.feeds import FEEDS, Feed, find_export, read_export, read_feed, rows_of_months
+from lendwatch.sources.feeds import FEEDS, Exports, Feed, read_export, read_feed, rows_of_months
 
 
 def bronze_rows(raw: DataFrame, months: Sequence[date], source_file: Column) -> DataFrame:
-    """The raw rows of some months, stamped with origin and load time. Empty text becomes null."""
-    values = {name: null_if(column(name), "") for name in raw.columns if name != MONTH}
+    """The raw rows of some months, with their values unchanged, stamped with origin and time."""
     stamps = {"source_file": source_file, "ingestion_timestamp": F.current_timestamp()}
-    return rows_of_months(raw, months).withColumns(values | stamps)
+    return rows_of_months(raw, months).withColumns(stamps)
+
 
+def land_export(
+    mart: Datamart, feed: Feed, path: str, months: Sequence[date], multiline: bool | None = None
+) -> None:
+    """Replace months of a feed's bronze table by the rows that one export holds for them.
 
-def land_export(mart: Datamart, feed: Feed, path: str, months: Sequence[date]) -> None:
-    """Replace months of a feed's bronze table by the rows that one export holds for them."""
-    raw = read_export(mart.spark, feed, path)
-    rows = bronze_rows(raw, months, F.lit(filesystem.base_name(path)))
+    Empty text becomes null, as CSV cannot tell the two apart.
+    """
+    raw = read_export(mart.spark, feed, path, multiline)
+    values = {name: null_if(column(name), "") for name in raw.columns if name != MONTH}
+    rows = bronze_rows(raw.withColumns(values), months, F.lit(filesystem.base_name(path)))
     mart.bronze(feed).replace(clustered_if_small(rows), months)
 
 
-def land_feeds(mart: Datamart, folder: str, months: Sequence[date]) -> None:
-    """Land months of all four feeds from their exports in a folder, reading each export once."""
+def land_feeds(mart: Datamart, exports: Exports | str, months: Sequence[date]) -> None:
+    """Land months of all four feeds from their exports, or from the folder that holds those."""
+    source = exports if isinstance(exports, Exports) else Exports(exports)
 
     def land(feed: Feed) -> None:
-        land_export(mart, feed, find_export(mart.spark, folder, feed.name), months)
+        land_export(mart, feed, source.path_of(mart.spark, feed), months, source.multiline)
 
     map_concurrently(mart.spark, land, FEEDS.values())
 

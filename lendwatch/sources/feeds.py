@@ -1,15 +1,18 @@
 """The four raw feeds: their columns, and how their exports are found and read."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+import re
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendwatch import schema
-from lendwatch.functions.names import quoted
+from lendwatch.frames import collect_small
+from lendwatch.functions.names import column, quoted
 from lendwatch.schema import CUSTOMER, LOAN, MONTH
 from lendwatch.sources import filesystem
 
@@ -23,9 +26,6 @@ CSV_OPTIONS = {
     "enforceSchema": False,
 }
 
-# Up to this size a CSV file is left to a single task.
-LARGE_FILE_BYTES = 128 * 2**20
-
 
 class MissingColumnsError(ValueError):
     """An export lacks columns that its feed requires."""
@@ -90,15 +90,43 @@ def find_export(spark: SparkSession, folder: str, name: str) -> str:
     raise FileNotFoundError(f"{folder} holds neither {name}.csv nor {name}.parquet")
 
 
-def read_export(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
+@dataclass(frozen=True)
+class Exports:
+    """Where the feeds are delivered: at their `paths`, by feed name, or else within `folder`.
+
+    `multiline` is passed on to `read_export`.
+    """
+
+    folder: str | None = None
+    paths: Mapping[str, str] = field(default_factory=dict)
+    multiline: bool | None = None
+
+    def __post_init__(self) -> None:
+        for name in self.paths:
+            feed_named(name)
+
+    def path_of(self, spark: SparkSession, feed: Feed) -> str:
+        """The file or folder that holds a feed."""
+        if feed.name in self.paths:
+            return self.paths[feed.name]
+        if self.folder is None:
+            raise ValueError(f"landing needs a path for {feed.name}, or a folder of exports")
+        return find_export(spark, self.folder, feed.name)
+
+
+def read_export(
+    spark: SparkSession, feed: Feed, path: str, multiline: bool | None = None
+) -> DataFrame:
     """An export, file or folder, with lower-case column names and every value as text.
 
-    Paths that end in `.parquet` are read as Parquet, all others as CSV.
+    Paths that end in `.parquet` are read as Parquet, all others as CSV, whose lines may end in LF
+    and CRLF alike. `multiline` says whether quoted values may hold line breaks. If that is not
+    known, a first scan finds it out for each file.
     """
     if path.rstrip("/").endswith(".parquet"):
         export = spark.read.parquet(path)
     else:
-        export = spark.read.options(**CSV_OPTIONS, multiLine=not _can_split(spark, path)).csv(path)
+        export = _read_csv(spark, path, multiline)
     missing = set(feed.columns) - {name.lower() for name in export.columns}
     if missing:
         raise MissingColumnsError(f"{path} lacks the columns {', '.join(sorted(missing))}")
@@ -107,17 +135,38 @@ def read_export(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
     )
 
 
-def _can_split(spark: SparkSession, path: str) -> bool:
-    """Whether an export has a file worth sharing among tasks, and may be cut at any line break.
+def _read_csv(spark: SparkSession, path: str, multiline: bool | None) -> DataFrame:
+    """Files are cut at line breaks and shared among tasks, but for those that cannot be."""
+    by_line = spark.read.options(**CSV_OPTIONS).csv(path)
+    if multiline and by_line.columns:
+        return _read_whole_files(spark, [path], by_line.columns)
+    whole = _files_with_quoted_breaks(spark, path) if multiline is None else []
+    if not whole:
+        return by_line
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in whole]
+    others = by_line.where(~F.col("_metadata.file_path").isin(whole))
+    return others.unionByName(_read_whole_files(spark, literal_paths, by_line.columns))
 
-    A line break within a quoted value leaves a line with an odd number of quotes. Files that have
-    one can only be parsed from their start, by one task each.
-    """
-    lines = spark.read.text(path)
-    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
-        return False
+
+def _files_with_quoted_breaks(spark: SparkSession, path: str) -> list[str]:
+    """A line break within a quoted value leaves a line with an odd number of quotes."""
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return lines.where(quotes % 2 == 1).count() == 0
+    files = spark.read.text(path).where(quotes % 2 == 1).select("_metadata.file_path").distinct()
+    return [row.file_path for row in collect_small(files, "files with quoted line breaks")]
+
+
+def _read_whole_files(spark: SparkSession, paths: list[str], names: list[str]) -> DataFrame:
+    """Records end at LF, and a CR before it is cut from the last value and the last name.
+
+    Left to itself, this parser would accept only the line end that it meets first in a file.
+    """
+    header = spark.read.text(paths, lineSep="\n").first()
+    last = names[-1] + "\r" * header.value.endswith("\r")
+    columns = schema.struct(**dict.fromkeys([*names[:-1], last], schema.STRING))
+    rows = spark.read.options(**CSV_OPTIONS, multiLine=True, lineSep="\n").csv(paths, columns)
+    is_blank = column(last).isNull() & (F.concat_ws("", *map(column, rows.columns)) == "\r")
+    trimmed = F.nullif(F.regexp_replace(column(last), r"\r\z", ""), F.lit(""))
+    return rows.where(~is_blank).withColumn(last, trimmed).toDF(*names)
 
 
 def read_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:

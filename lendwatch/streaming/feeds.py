@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendwatch import schema
+from lendwatch.functions.parsing import null_if
+from lendwatch.operators.audits import customer_volume, tagged
 from lendwatch.operators.cleaning import clean_clickstream, clean_ledger
 from lendwatch.operators.clicks import running_click_means
 from lendwatch.operators.labels import (
@@ -16,7 +18,7 @@ from lendwatch.operators.labels import (
 from lendwatch.plans.bronze import bronze_rows
 from lendwatch.schedule import DEFAULT_SCHEDULE, Schedule
 from lendwatch.sources.datamart import Datamart
-from lendwatch.sources.feeds import Feed, rows_of_months
+from lendwatch.sources.feeds import FEEDS, Feed, rows_of_months
 from lendwatch.streaming.sinks import (
     UNTIL_CAUGHT_UP,
     KeyedTable,
@@ -67,6 +69,14 @@ def start_landing(
     return append_to(mart.bronze(feed), rows, mart.stream_checkpoint(feed.name), trigger)
 
 
+def landed_customers(mart: Datamart) -> DataFrame:
+    """The rows and customers that bronze holds per feed and month. An empty id is no customer."""
+    customer = null_if(F.col(schema.CUSTOMER), "").alias(schema.CUSTOMER)
+    landed = {name: mart.bronze(feed).read() for name, feed in FEEDS.items()}
+    keys = {name: rows.select(customer, schema.MONTH) for name, rows in landed.items()}
+    return customer_volume(tagged(keys), "feed")
+
+
 def start_labelling(
     mart: Datamart,
     raw_ledger: DataFrame,

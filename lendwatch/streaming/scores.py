@@ -122,9 +122,8 @@ def apply_tallies(mart: Datamart, changed: DataFrame, batch_id: int) -> None:
     totals = confusion_table(mart)
     changed = materialize(changed)
     tallies.upsert(changed, batch_id)
-    customers = changed.select(CUSTOMER)
-    withdrawn = tallies.read(batch_id, among=customers).withColumn("n", -F.col("n"))
-    current = tallies.read(batch_id + 1, among=customers)
+    before = materialize(tallies.read(batch_id, among=changed.select(CUSTOMER)))
+    withdrawn, current = before.withColumn("n", -F.col("n")), tallies.updated(before, changed)
     parts = [totals.read(batch_id), _monthly_counts(withdrawn), _monthly_counts(current)]
     summed = union_all(parts).groupBy(MONTH).agg(*(F.sum(name).alias(name) for name in COUNTERS))
     totals.upsert(summed, batch_id)

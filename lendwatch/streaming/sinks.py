@@ -70,9 +70,16 @@ class KeyedTable:
         """The current rows, or those before a batch; `among` limits them to matching rows' keys."""
         history = self._history(before)
         if among is not None:
-            history = history.join(among, among.columns, "left_semi")
+            # Within a struct, null equals null.
+            wanted = among.select(F.struct(*among.columns).alias("_wanted"))
+            history = history.join(wanted, F.struct(*among.columns) == F.col("_wanted"), "semi")
         return self._latest(history)
 
+    def updated(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
+        """What an upsert of `changed` makes of some of the table's rows. Nothing is read."""
+        versions = (each.withColumn(_BATCH, F.lit(n)) for n, each in enumerate((rows, changed)))
+        return self._latest(union_all(versions))
+
     def _latest(self, history: DataFrame) -> DataFrame:
         values = [name for name in self.schema.names if name not in self.keys]
         of_last_batch = (F.max_by(name, _BATCH).alias(name) for name in values)

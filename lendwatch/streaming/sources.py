@@ -12,15 +12,19 @@ def arriving_files(
     columns: StructType,
     file_format: str = "parquet",
     max_files_per_batch: int | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
     """A stream of the files that appear anywhere below a folder, read with a declared schema.
 
     Files must appear whole, so deliver them by moving them in. A CSV file whose header does not
     list the declared columns in order stops the stream instead of being misread.
+
+    With `multiline`, quoted values may hold line breaks; a file is then read by one task, and must
+    keep to one kind of line end. Without it, files are split among tasks and may mix line ends.
     """
     reader = spark.readStream.format(file_format).schema(columns).options(recursiveFileLookup=True)
     if file_format == "csv":
-        reader = reader.options(**CSV_OPTIONS, multiLine=True)
+        reader = reader.options(**CSV_OPTIONS, multiLine=multiline)
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.load(folder)

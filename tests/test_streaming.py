@@ -52,6 +52,14 @@ def test_csv_files_land_once_even_if_a_batch_is_repeated(spark, mart, tmp_path):
         mart.bronze(ATTRIBUTES).replace(mart.bronze(ATTRIBUTES).read(), [JAN])
 
 
+def test_empty_text_lands_as_it_is_but_is_no_customer(spark, mart, tmp_path):
+    inbox = Inbox(spark, tmp_path / "inbox", ATTRIBUTES.text_schema)
+    inbox.receive(raw(spark, ATTRIBUTES, [{"age": ""}, {"customer_id": ""}]))
+    feeds.start_landing(mart, ATTRIBUTES, inbox.stream).awaitTermination()
+    assert tuples(mart.bronze(ATTRIBUTES).read(), "customer_id", "age") == [("", None), ("A", "")]
+    assert tuples(feeds.landed_customers(mart)) == [(ATTRIBUTES.name, JAN, 2, 1)]
+
+
 def test_a_stream_does_not_take_over_a_table_of_monthly_runs(spark, mart, tmp_path):
     mart.labels.replace(builders.labels(spark, [("A", "L", JUL, 1)]), [JUL])
     with pytest.raises(ValueError, match="monthly"):
@@ -121,6 +129,8 @@ def test_an_earlier_label_that_arrives_later_takes_a_match_back(spark, mart, tmp
     assert advance([("B", None, JAN, 0.1)], [("A", None, AUG, 1)]) == [(JAN, 2, 0, 1, 0)]
     forget_last_commit(mart.stream_checkpoint("label_matching"))
     assert advance([], [("A", None, JUL, 0), (None, None, JUL, 1)]) == [(JAN, 0, 2, 1, 0)]
+    assert advance([(None, None, JAN, 0.9)] * 3, []) == [(JAN, 0, 2, 1, 3)]
+    assert advance([(None, None, JAN, 0.9)], []) == [(JAN, 0, 2, 1, 4)]
 
 
 def test_a_keyed_table_compacts_and_ignores_an_unfinished_batch(spark, tmp_path):
