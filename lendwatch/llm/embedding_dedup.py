@@ -4,10 +4,10 @@ A learned rotation (Gong and Lazebnik, 2011) turns each vector into a balanced b
 is cut into substrings, each of which keys one table (Norouzi et al., 2012). Vectors that share a
 substring and lie within a Hamming radius are candidates, and their exact cosine decides.
 
-Exact copies are counted and searched for once. The tables hold codes alone, and only vectors that
-have a candidate are fetched. Tasks report counts and spanning links rather than pairs. Counting
-the links within a crowd of different but similar vectors does take a comparison for each pair of
-them; that work is spread over tiles.
+The tables hold codes alone, and only vectors that have a candidate are fetched. Tasks report counts
+and spanning links rather than pairs. Exact copies are counted and searched for once. A large crowd
+of near copies needs no comparisons within it either: vectors that lie within half the threshold's
+angle of one centre are all linked, by the triangle inequality.
 """
 
 import math
@@ -17,12 +17,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendwatch.frames import broadcast_if_small
 from lendwatch.functions.names import column
 from lendwatch.llm.arrays import list_array
-from lendwatch.llm.buckets import ROWS_PER_SLICE, Tiles, into_tiles, map_tiles, on_both_sides
+from lendwatch.llm.buckets import ROWS_PER_SLICE, Tiles, into_tiles, map_tiles
 from lendwatch.llm.columns import digest
 from lendwatch.llm.components import connected_components, local_roots
 from lendwatch.llm.vectors import as_matrix, count_and_width, is_usable, unit_rows
@@ -36,6 +37,13 @@ CELLS_AT_A_TIME = 2**20
 # Centring balances the bits, but would tear apart vectors that lie close to the centre itself.
 MAX_CENTRE_NORM = 0.25
 
+# Crowds are looked for in the sample. The pairs of any that this misses are compared in tiles.
+MAX_CROWDS = 16
+SAMPLED_PER_CROWD = 16
+CROWD_SEEDS = 1_024
+
+_ROLE = "struct<meeting: int, probing: boolean, indexed: boolean>"
+
 
 @dataclass(frozen=True)
 class Quantisation:
@@ -52,6 +60,46 @@ class Quantisation:
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class Crowds:
+    """Centres of many near copies, and the cosine to a centre from which a vector belongs to it."""
+
+    centres: np.ndarray
+    reach: float
+
+    @classmethod
+    def find(cls, sample: np.ndarray, threshold: float) -> "Crowds":
+        """The largest crowds in a sample of unit vectors."""
+        reach, centres = math.sqrt((1 + threshold) / 2) + 1e-9, sample[:0]
+        near = sample[:CROWD_SEEDS] @ sample.T >= reach
+        while len(centres) < MAX_CROWDS and (near.sum(axis=1) >= SAMPLED_PER_CROWD).any():
+            members = near[near.sum(axis=1).argmax()]
+            centres = np.vstack((centres, unit_rows(sample[members].sum(axis=0, keepdims=True))))
+            near = near & ~members & (sample @ centres[-1] < reach)
+        return cls(centres, reach)
+
+    def number_of(self, vectors: pa.Array) -> np.ndarray:
+        """The first crowd that each vector belongs to, or -1."""
+        width = self.centres.shape[1]
+        inside = unit_rows(as_matrix(vectors, width)) @ self.centres.T >= self.reach
+        inside &= pc.list_value_length(vectors).to_numpy()[:, None] == width
+        return np.insert(inside, 0, False, axis=1).argmax(axis=1) - 1
+
+    def roles(self, number: Column) -> Column:
+        """The `meeting`s of a bucket at which a vector is `probing` or `indexed`.
+
+        Everyone probes those of no crowd. Two crowds meet at the highest bit in which their
+        numbers differ, and the members of one crowd never do.
+        """
+        levels = max(len(self.centres) - 1, 0).bit_length()
+        roles = [F.struct(F.lit(0), F.lit(True), number < 0)]
+        for level in range(levels):
+            is_set = F.bit_get(number, F.lit(level)) == 1
+            roles.append(F.struct(F.shiftright(number + 2**levels, level + 1), is_set, ~is_set))
+        named = F.array(*(role.cast(_ROLE) for role in roles))
+        return F.slice(named, 1, F.when(number < 0, 1).otherwise(len(roles)))
+
+
 @dataclass(frozen=True)
 class BinaryIndex:
     """How vectors become codes, and how those are split over tables and compared."""
@@ -61,6 +109,7 @@ class BinaryIndex:
     tables: int
     substring_bits: int
     radius: int
+    crowds: Crowds
 
     @classmethod
     def fit(
@@ -76,7 +125,7 @@ class BinaryIndex:
         tables = math.ceil(math.log(settings.miss_rate) / math.log1p(-((1 - flip) ** bits)))
         radius = math.ceil(SKETCH_BITS * flip + 4 * math.sqrt(SKETCH_BITS * flip * (1 - flip)))
         projection = learn_projection(sample - centre, max(SKETCH_BITS, tables * bits), settings)
-        return cls(centre, projection, tables, bits, radius)
+        return cls(centre, projection, tables, bits, radius, Crowds.find(sample, threshold))
 
     def encode(self, vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's substring for every table, and its first 128 bits as two numbers."""
@@ -86,12 +135,13 @@ class BinaryIndex:
         return split @ (1 << np.arange(self.substring_bits)), sketch
 
     def candidates(self, tiles: Tiles, sketch: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """The pairs of each tile whose sketches lie within the radius, smaller node first."""
-        nodes, (high, low) = tiles.values("node"), sketch.view(np.uint64).T
+        """The pairs of each tile whose sketches lie within the radius, each in one order."""
+        nodes, crowd = tiles.values("node"), tiles.values("crowd")
+        high, low = sketch.view(np.uint64).T
         for left, right in tiles.pairs("node"):
             apart = np.bitwise_count(high[left] ^ high[right])
             apart += np.bitwise_count(low[left] ^ low[right])
-            close = (apart <= self.radius) & (nodes[left] < nodes[right])
+            close = (apart <= self.radius) & ((nodes[left] < nodes[right]) | (crowd[left] >= 0))
             yield left[close], right[close]
 
 
@@ -175,40 +225,47 @@ def _links(nodes: DataFrame, threshold: float, settings: Quantisation) -> DataFr
     sample = drawn.limit(settings.sample_rows).toArrow()["vector"].combine_chunks()
     index = BinaryIndex.fit(unit_rows(as_matrix(sample, width)), count, threshold, settings)
 
-    @F.arrow_udf("substrings array<long>, high long, low long")
+    @F.arrow_udf("substrings array<long>, high long, low long, crowd long")
     def encode(vectors: pa.Array) -> pa.Array:
         substrings, sketch = index.encode(vectors)
         lists = list_array(substrings.ravel(), np.arange(len(vectors) + 1) * index.tables)
-        return pa.StructArray.from_arrays([lists, *sketch.T], ["substrings", "high", "low"])
+        fields = [lists, *sketch.T, index.crowds.number_of(vectors)]
+        return pa.StructArray.from_arrays(fields, ["substrings", "high", "low", "crowd"])
 
     def shortlist(tiles: Tiles) -> Iterator[pa.RecordBatch]:
         wanted = np.zeros(tiles.rows.num_rows, bool)
         sketch = np.column_stack((tiles.values("high"), tiles.values("low")))
         for left, right in index.candidates(tiles, sketch):
             wanted[left] = wanted[right] = True
-        yield tiles.rows.select(["node", "table", "tile", "probing", "indexed"]).filter(wanted)
+        kept = ["node", "table", "crowd", "tile", "probing", "indexed"]
+        yield tiles.rows.select(kept).filter(wanted)
 
     def rerank(tiles: Tiles) -> Iterator[pa.RecordBatch]:
         lengths = pc.list_value_length(tiles.rows["vector"])
         for length in lengths.unique():
             yield _rerank(Tiles(tiles.rows.filter(pc.equal(lengths, length))), index, threshold)
 
+    coded = nodes.withColumn("code", encode("vector")).select("node", "group", "copies", "code.*")
     entries = (
-        nodes.select("node", "group", encode("vector").alias("code"))
-        .select("*", F.posexplode_outer("code.substrings").alias("table", "substring"))
-        .select(
-            "node",
-            "table",
-            "code.high",
-            "code.low",
-            F.xxhash64("group", "table", "substring").alias("bucket"),
-        )
+        coded.select("*", F.inline_outer(index.crowds.roles(F.col("crowd"))))
+        .select("*", F.posexplode_outer("substrings").alias("table", "substring"))
+        .withColumn("bucket", F.xxhash64("group", "table", "substring", "meeting"))
+        .select("node", "table", "high", "low", "crowd", "bucket", "probing", "indexed")
     )
-    tiled = into_tiles(on_both_sides(entries), "node", settings.rows_per_slice)
-    listed = "node long, table int, tile long, probing boolean, indexed boolean"
-    wanted = map_tiles(tiled, shortlist, listed)
+    listed = "node long, table int, crowd long, tile long, probing boolean, indexed boolean"
+    wanted = map_tiles(into_tiles(entries, "node", settings.rows_per_slice), shortlist, listed)
     fetched = wanted.join(nodes.select("node", "copies", "vector"), "node")
-    return map_tiles(fetched, rerank, "node long, other long, n_links long")
+    compared = map_tiles(fetched, rerank, "node long, other long, n_links long")
+    return compared.union(_links_in_crowds(coded)) if len(index.crowds.centres) else compared
+
+
+def _links_in_crowds(coded: DataFrame) -> DataFrame:
+    members = coded.where("crowd >= 0")
+    totals = members.groupBy("group", "crowd").agg(
+        F.min("node").alias("other"), F.sum("copies").alias("total")
+    )
+    counted = members.join(broadcast_if_small(totals), ["group", "crowd"])
+    return counted.selectExpr("node", "other", "total - copies AS n_links")
 
 
 def _rerank(tiles: Tiles, index: BinaryIndex, threshold: float) -> pa.RecordBatch:

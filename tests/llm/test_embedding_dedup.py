@@ -6,7 +6,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from lendwatch.llm.embedding_dedup import Quantisation, learn_projection, near_duplicate_vectors
+from lendwatch.llm.embedding_dedup import (
+    Crowds,
+    Quantisation,
+    learn_projection,
+    near_duplicate_vectors,
+)
 from tests.llm.builders import embeddings, smallest_reachable
 
 
@@ -26,7 +31,9 @@ def test_links_and_components_are_those_of_all_pairs(spark):
     random = np.random.default_rng(1)
     centres = random.standard_normal((150, 32))
     near_threshold = np.repeat(centres[:60], 3, axis=0) + 0.28 * random.standard_normal((180, 32))
-    crowd = centres[100] + 0.05 * random.standard_normal((120, 32))
+    neighbouring = centres[100] + 0.25 * random.standard_normal((5, 32))
+    crowd = np.repeat(neighbouring, 40, axis=0) + 0.08 * random.standard_normal((200, 32))
+    crowd = np.vstack((crowd, centres[100] + 0.25 * random.standard_normal((100, 32))))
     matrix = np.vstack((centres, near_threshold, 5 * crowd, np.repeat(centres[:2], 20, axis=0)))
     labels = (random.random(len(matrix)) < 0.2).astype(int)
     rows = embeddings(spark, zip(range(len(matrix)), matrix.tolist(), labels.tolist()))
@@ -36,6 +43,7 @@ def test_links_and_components_are_those_of_all_pairs(spark):
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.93) & (labels[:, None] == labels)
     roots = smallest_reachable(range(len(matrix)), np.argwhere(linked).tolist())
+    assert len(Crowds.find(np.unique(units, axis=0), 0.93).centres) == 5
     assert found == [(n, linked[n].sum() - 1, root, n == root) for n, root in roots.items()]
 
 
