@@ -14,7 +14,11 @@ import pyarrow.compute as pc
 from lendwatch.llm.arrays import bounds_of
 
 # Features of a word: which word they look at (0 is itself), and which of its characters.
-TEMPLATES = ((0, 0, None), (0, 0, 4), (0, 0, 5), (0, -3, None), (-1, 0, None), (1, 0, None))
+TEMPLATES = (
+    *((offset, 0, None) for offset in (0, -1, 1)),
+    *((0, 0, length) for length in (3, 5, 7)),
+    (0, -3, None),
+)
 
 _LARGEST_LOG_ODDS = 40.0
 _LONGEST_STEP = 10.0

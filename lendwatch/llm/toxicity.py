@@ -22,7 +22,10 @@ from lendwatch.llm.texts import runs_of, terminated_bytes, text_function
 from lendwatch.sources.scratch import Stage, staging
 
 WINDOW_WORDS = 16
-STEM_LENGTHS = (4, 5)
+STEM_LENGTHS = (3, 4, 5, 6)
+
+# A cue is explained away if over this share of its documents have the same strongest word.
+EXPLAINED_SHARE = 0.8
 
 # The weights of count, density and intercept where labels cannot settle them: one word is toxic.
 DEFAULT_CALIBRATION = (12.0, 0.0, -5.0)
@@ -35,13 +38,14 @@ _SPANS = "array<struct<start: long, end: long, probability: double>>"
 class Fitting:
     """The settings of a fit.
 
-    At most `documents_per_class` toxic and as many clean documents are drawn by hash, and from
-    their whole texts at most `windows` runs of 16 words reach the optimiser. Without spans, a word
-    can be blamed only if it is `min_lift` times as common in toxic documents as in clean ones.
+    At most `documents_per_class` toxic and as many clean documents are drawn by hash, and their
+    whole texts cut into runs of 16 words. At most `windows_per_class` runs with a toxic word, and
+    as many without, reach the optimiser. Without spans, a word can be blamed only if it is
+    `min_lift` times as common in toxic documents as in clean ones.
     """
 
     documents_per_class: int = 5_000
-    windows: int = 20_000
+    windows_per_class: int = 15_000
     min_lift: float = 10.0
     penalty: float = 0.05
     iterations: int = 40
@@ -80,12 +84,9 @@ def fit_toxicity(
     )
     with staging(docs.sparkSession) as stage:
         known = stage(known)
-        toxic, clean = (
-            known.where(side).orderBy(F.xxhash64("id")).limit(fitting.documents_per_class)
-            for side in ("toxic", "NOT toxic")
-        )
+        chosen = F.broadcast(_drawn(known, fitting.documents_per_class))
         texts = docs.select(column(id_column), F.make_valid_utf8(column(text_column)))
-        drawn = texts.toDF("id", "text").join(F.broadcast(toxic.union(clean)), "id")
+        drawn = texts.toDF("id", "text").join(chosen, "id")
         sample = stage(drawn.withColumn("id", F.xxhash64("id", "text")).distinct())
         tokens = _annotated(sample) if has_spans else _inferred(sample, fitting, stage)
         tagger = _fit_tagger(tokens, fitting, stage)
@@ -150,6 +151,15 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarra
     return words, text_bounds, starts - origins, ends - origins
 
 
+def _drawn(rows: DataFrame, per_class: int) -> DataFrame:
+    """The toxic and the clean rows whose ids have the smallest hashes."""
+    toxic, clean = (
+        rows.where(side).orderBy(F.xxhash64("id")).limit(per_class)
+        for side in ("toxic", "NOT toxic")
+    )
+    return toxic.union(clean)
+
+
 def _tokens(sample: DataFrame) -> DataFrame:
     def split(texts: pa.Array) -> pa.Array:
         words, bounds, starts, ends = _split(texts)
@@ -175,7 +185,7 @@ def _inferred(sample: DataFrame, fitting: Fitting, stage: Stage) -> DataFrame:
 
     A cue is a word or stem that is significantly more common in toxic documents. So is every rare
     word of a toxic text that has many copies. A cue therefore counts only if it is the strongest
-    of some toxic document, or comes second to different words in different ones.
+    of some toxic document, or does not keep to the company of one stronger word.
     """
     tokens = stage(_tokens(sample).select("id", "toxic", "words"))
     present = tokens.select("id", "toxic", F.explode(F.array_distinct("words")).alias("word"))
@@ -185,12 +195,13 @@ def _inferred(sample: DataFrame, fitting: Fitting, stage: Stage) -> DataFrame:
     cues = _strongest_cues(stage(counts), fitting.min_lift)
     suspects = stage(present.where("toxic").join(cues, "word"))
     strongest = Window.partitionBy("id").orderBy(F.desc("strength"), "word")
-    ranked = suspects.withColumns(
-        {"place": F.row_number().over(strongest), "behind": F.lag("word").over(strongest)}
+    company = (
+        suspects.withColumn("leader", F.first("word").over(strongest))
+        .groupBy("cue", "leader")
+        .agg(F.count("*").alias("n"), F.bool_or(F.col("word") == F.col("leader")).alias("leads"))
     )
-    independent = (F.min("place") == 1) | (F.min("behind") != F.max("behind"))
-    votes = ranked.where("place <= 2").groupBy("cue").agg(independent.alias("independent"))
-    elected = votes.where("independent").select("cue")
+    independent = F.bool_or("leads") | (F.max("n") <= EXPLAINED_SHARE * F.sum("n"))
+    elected = company.groupBy("cue").agg(independent.alias("independent")).where("independent")
     blamed = suspects.join(F.broadcast(elected), "cue").groupBy("id")
     tags = F.transform("words", lambda word: F.array_contains("blamed", word).eqNullSafe(True))
     joined = tokens.join(blamed.agg(F.collect_set("word").alias("blamed")), "id", "left")
@@ -222,8 +233,8 @@ def _fit_tagger(tokens: DataFrame, fitting: Fitting, stage: Stage) -> Tagger:
     windows = tokens.withColumn("start", F.explode(starts)).select(
         *(F.slice(name, F.col("start"), WINDOW_WORDS).alias(name) for name in ("words", "tags"))
     )
-    order = F.xxhash64("words", "tags")
-    drawn = stage(windows.distinct().orderBy(order).limit(fitting.windows)).toArrow()
+    marked = windows.withColumns({"id": F.xxhash64("words", "tags"), "toxic": F.array_max("tags")})
+    drawn = stage(_drawn(marked.distinct(), fitting.windows_per_class)).toArrow().sort_by("id")
     words, tags = (drawn[name].combine_chunks() for name in ("words", "tags"))
     return Tagger.fit(words, tags, fitting.penalty, fitting.iterations)
 

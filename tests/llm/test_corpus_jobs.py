@@ -23,7 +23,9 @@ def test_held_out_documents_are_judged_well(spark, large_data_dir):
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     judged = [row for row in rows if row.held_out and row.doc_id in labels]
     truth, predicted = np.array([(labels[row.doc_id], row.predicted) for row in judged]).T
-    assert predicted[truth == 1].mean() >= 0.95
+    assert (predicted == truth).mean() >= 0.99
+    # One in twenty of the sample texts that are labelled toxic has no toxic word to be found.
+    assert predicted[truth == 1].mean() >= 0.93
     assert predicted[truth == 0].mean() <= 0.01
 
 
