@@ -32,7 +32,6 @@ from lendwatch.models.classifiers import STANDARD_RECIPE, Recipe
 from lendwatch.operators.performance import outcome_counts, performance, with_first_label
 from lendwatch.operators.stability import score_counts, score_stability
 from lendwatch.plans.training import train_if_possible
-from lendwatch.schedule import DEFAULT_SCHEDULE, Schedule
 from lendwatch.schema import MONTH
 from lendwatch.sources.datamart import Datamart
 from lendwatch.sources.scratch import materialize
@@ -40,33 +39,26 @@ from lendwatch.sources.scratch import materialize
 # Months that are judged in one job. Those after a retraining are judged again, by the new model.
 MONTHS_PER_CHECK = 6
 
-# Two samples of n rows from one population have a PSI of 18/n or more on average. Below this size
-# chance alone would call for a retraining in most months, so a figure counts as not known.
-MIN_ROWS_TO_JUDGE = 50
-
 
 def run_governed(
     mart: Datamart,
     features: DataFrame,
     labels: DataFrame,
     first_month: date,
-    schedule: Schedule = DEFAULT_SCHEDULE,
     recipe: Recipe = STANDARD_RECIPE,
-    min_rows: int = MIN_ROWS_TO_JUDGE,
 ) -> None:
-    """Score, judge and if need be retrain from `first_month` to the end of the schedule.
+    """Score, judge and if need be retrain in every month with features from `first_month` on.
 
     The first model is trained in the first of those months whose data allows it. Models,
-    predictions and one decision per scored month are stored. A PSI or AUC that would rest on
-    fewer than `min_rows` rows is left null, and so triggers nothing.
+    predictions and one decision per scored month are stored. The rule applies however small a
+    month is; a decision's `n_predictions` and `n_outcomes` tell how much its figures rest on.
     """
     bank = ModelBank(mart.spark, mart.model_bank_folder)
-    with_rows = months_of(up_to(features, schedule.last_month))
+    with_rows = months_of(features)
     pending = [month for month in with_rows if month >= first_month]
 
     def train(training_date: date) -> bool:
-        window = schedule.first_month, training_date
-        return train_if_possible(bank, features, labels, *window, recipe)
+        return train_if_possible(bank, features, labels, with_rows[0], training_date, recipe)
 
     while pending and not train(pending[0]):
         pending.pop(0)
@@ -74,8 +66,7 @@ def run_governed(
         model, months = bank.latest(as_of=pending[0]), pending[:MONTHS_PER_CHECK]
         baseline = [month for month in with_rows if month < months[0]][-1:]
         predictions = materialize(model.predict(in_months(features, [*baseline, *months])))
-        verdicts = _judge(model, predictions, features, labels, months, min_rows)
-        decisions = _until_retraining(verdicts)
+        decisions = _until_retraining(_judge(model, predictions, features, labels, months))
         last = decisions[-1]
         if last["action"] == policy.RETRAIN and last[MONTH] > model.training_date:
             last["retrained"] = train(last[MONTH] + timedelta(days=1))
@@ -90,7 +81,6 @@ def _judge(
     features: DataFrame,
     labels: DataFrame,
     months: Sequence[date],
-    min_rows: int,
 ) -> DataFrame:
     """The model's figures, and the verdict on them, for each of `months`."""
     known_features, known_labels = up_to(features, max(months)), up_to(labels, max(months))
@@ -107,8 +97,8 @@ def _judge(
         F.lit(model.training_date).alias(schema.TRAINING_DATE),
         F.col("n_current").alias("n_predictions"),
         F.coalesce("n_matched", F.lit(0)).alias("n_outcomes"),
-        F.when(F.col("n_matched") >= min_rows, reported(F.col("auc"))).alias("auc"),
-        F.when(F.least("n_baseline", "n_current") >= min_rows, F.col("psi")).alias("psi"),
+        reported(F.col("auc")).alias("auc"),
+        "psi",
     )
     return figures.withColumns(policy.governance_verdict(F.col("auc"), F.col("psi")))
 

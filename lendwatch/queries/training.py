@@ -2,15 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwatch.frames import clustered_by_month, local_frame
+from lendwatch.frames import clustered_by_month, local_frame, months_of
 from lendwatch.models import dataset
 from lendwatch.models.bank import ModelBank
-from lendwatch.models.classifiers import fit_classifier
+from lendwatch.models.classifiers import STANDARD_RECIPE, Recipe, fit_classifier
 from lendwatch.plans import governance, training
 from lendwatch.queries.inputs import (
     FIRST_MONTH,
     LAST_TRAINING_DATE,
-    RUN_MONTHS,
     features_and_labels,
     output_mart,
 )
@@ -102,15 +101,21 @@ def scheduled_retraining(
     features, labels = features_and_labels(spark, data_dir)
     dates = DEFAULT_SCHEDULE.retraining_dates
     training.retrain_on(bank, lambda _: (features, labels), FIRST_MONTH, dates)
-    mart.predictions.replace(clustered_by_month(bank.predict(features, RUN_MONTHS)), RUN_MONTHS)
+    mart.predictions.upsert(clustered_by_month(bank.predict(features, months_of(features))))
     return mart.predictions.read()
 
 
 def governed_retraining(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    book: str = "book",
+    recipe: Recipe = STANDARD_RECIPE,
 ) -> DataFrame:
-    """Score month by month, retraining when AUC or PSI demand it; return each month's decision."""
-    mart = output_mart(spark, out_dir)
-    first_training = DEFAULT_SCHEDULE.retraining_dates[0]
-    governance.run_governed(mart, *features_and_labels(spark, data_dir), first_training)
+    """Score month by month, retraining when AUC or PSI demand it; return each month's decision.
+
+    It reads the tables `<book>_features` and `<book>_labels`.
+    """
+    mart, tables = output_mart(spark, out_dir), features_and_labels(spark, data_dir, book)
+    governance.run_governed(mart, *tables, DEFAULT_SCHEDULE.retraining_dates[0], recipe)
     return mart.governance.read()

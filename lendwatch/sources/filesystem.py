@@ -31,6 +31,12 @@ def any_data_file(spark: SparkSession, folder: str) -> str | None:
     return next((f"{folder}/{name}" for name in names if not name.startswith(("_", "."))), None)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, and the folders above it, unless it is there already."""
+    system, location = resolve(spark, path)
+    system.createNewFile(location)
+
+
 def base_name(path: str) -> str:
     """The last component of a path."""
     return path.rstrip("/").rsplit("/", 1)[-1]

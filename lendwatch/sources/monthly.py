@@ -17,6 +17,13 @@ from lendwatch.sources import filesystem, scratch
 # The commit log that Structured Streaming keeps within a table it appends to.
 STREAM_LOG = "_spark_metadata"
 
+# The only file of a month that was built but had no rows. Spark does not read such names.
+EMPTY_MARKER = "_EMPTY"
+
+
+class MonthNotBuiltError(LookupError):
+    """A stage needs a month that was never stored, or has since been removed."""
+
 
 @dataclass(frozen=True)
 class MonthlyTable:
@@ -37,7 +44,7 @@ class MonthlyTable:
         return f"{self.root}/{self.date_column}={month.isoformat()}"
 
     def months(self) -> list[date]:
-        """The months that have a folder, in order. A cleared month keeps its folder."""
+        """The months that have been built, in order, including those without rows."""
         prefix = f"{self.date_column}="
         names = filesystem.child_names(self.spark, self.root)
         days = (name.removeprefix(prefix) for name in names if name.startswith(prefix))
@@ -55,7 +62,7 @@ class MonthlyTable:
         """
         stored = self.months()
         wanted = stored if months is None else sorted(set(months) & set(stored))
-        if not wanted:
+        if not any(filesystem.any_data_file(self.spark, self.folder(each)) for each in wanted):
             return self._no_rows()
         if self.is_streamed():
             # Only a read from the root consults the log, and so skips files of failed batches.
@@ -65,30 +72,49 @@ class MonthlyTable:
         extras = sorted(set(rows.columns) - set(self.schema.names))
         return rows.selectExpr(*map(quoted, [*self.schema.names, *extras]))
 
+    def read_built(self, months: Sequence[date]) -> DataFrame:
+        """The given months as the input of a stage, which must not take absent for empty."""
+        self.require(months)
+        return self.read(months)
+
+    def require(self, months: Iterable[date]) -> None:
+        """Fail unless each of the months has been built."""
+        missing = sorted(set(months) - set(self.months()))
+        if missing:
+            raise MonthNotBuiltError(f"{self.root} lacks {', '.join(map(str, missing))}")
+
     def read_up_to(self, last: date) -> DataFrame:
         """The months that were known on `last`."""
         return self.read(month for month in self.months() if month <= last)
 
+    def upsert(self, rows: DataFrame) -> None:
+        """Replace the months in which there are `rows`, whichever those are, and touch no other.
+
+        Files follow the partitioning of `rows`; pass them through `clustered_by_month` unless they
+        already come month by month.
+        """
+        if self.is_streamed():
+            raise ValueError(f"{self.root} is written by a stream; its months cannot be replaced")
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(self.date_column).parquet(self.root)
+
     def replace(self, rows: DataFrame, months: Sequence[date]) -> None:
         """Make each of `months` hold exactly its part of `rows`, and touch no other month.
 
-        A month for which there are no rows ends up empty. Files follow the partitioning of
-        `rows`; pass them through `clustered_by_month` unless they already come month by month.
+        Unlike with `upsert`, a month for which there are no rows ends up built and empty.
         """
         if not months:
             return
-        if self.is_streamed():
-            raise ValueError(f"{self.root} is written by a stream; its months cannot be replaced")
-        rows = rows.where(F.col(self.date_column).isin(list(months)))
         folders = [self.folder(month) for month in set(months) & set(self.months())]
         old_files = {folder: filesystem.any_data_file(self.spark, folder) for folder in folders}
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.date_column).parquet(self.root)
+        self.upsert(rows.where(F.col(self.date_column).isin(list(months))))
         # A dynamic overwrite swaps whole folders, but leaves a month alone if it gets no rows.
         # No two writes name their files alike, so a file that is still there gives that away.
         for folder, old_file in old_files.items():
             if old_file and filesystem.exists(self.spark, old_file):
                 self._no_rows().drop(self.date_column).write.parquet(folder, mode="overwrite")
+        for month in set(months) - set(self.months()):
+            filesystem.touch(self.spark, f"{self.folder(month)}/{EMPTY_MARKER}")
 
     def _scan(self, paths: list[str]) -> DataFrame:
         reader = self.spark.read.option("basePath", self.root)

@@ -4,12 +4,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from lendwatch import schema
 from lendwatch.plans import bronze, silver
 from lendwatch.sources import feeds, scratch
 from lendwatch.sources.feeds import ATTRIBUTES
-from lendwatch.sources.monthly import MonthlyTable
+from lendwatch.sources.monthly import MonthlyTable, MonthNotBuiltError
 from tests.builders import FEB, JAN, MAR, deliver_feeds, files_in, table, tuples, write_csv
 
 AWKWARD_NAMES = [
@@ -50,16 +51,27 @@ def test_csv_values_land_unchanged_and_by_header_name(mart, tmp_path):
     assert landed.where("ingestion_timestamp is null").isEmpty()
 
 
-@pytest.mark.parametrize(("name", "is_split"), [('Made "Up", Jr.', True), ("two\nlines", False)])
-def test_a_large_csv_is_split_unless_values_span_lines(
-    spark, configure, monkeypatch, tmp_path, name, is_split
-):
-    monkeypatch.setattr(feeds, "LARGE_FILE_BYTES", 4_096)
+def test_only_the_files_whose_values_span_lines_are_read_whole(spark, configure, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", "4096")
-    path = write_csv(tmp_path / "people.csv", ATTRIBUTES.columns, [{"name": name}] * 1_000)
-    export = feeds.read_export(spark, ATTRIBUTES, path)
-    assert (export.rdd.getNumPartitions() > 1) == is_split
-    assert tuples(export, "name") == [(name,)] * 1_000
+    names = {"plain.csv": 'Made "Up", Jr.', "odd [1].csv": "two\nlines"}
+    for file, name in names.items():
+        write_csv(tmp_path / file, ATTRIBUTES.columns, [{"name": name}] * 1_000)
+    export = feeds.read_export(spark, ATTRIBUTES, str(tmp_path))
+    tasks = export.selectExpr("name", "spark_partition_id() as task").groupBy("name")
+    assert tuples(tasks.agg(F.count("*"), F.count_distinct("task") > 1)) == [
+        ('Made "Up", Jr.', 1_000, True),
+        ("two\nlines", 1_000, False),
+    ]
+
+
+@pytest.mark.parametrize("multiline", [None, False, True])
+@pytest.mark.parametrize("ends", [("\n", "\r\n"), ("\r\n", "\n")])
+def test_mixed_line_ends_give_the_same_rows_in_every_mode(spark, tmp_path, multiline, ends):
+    lines = ["ID,NOTE", "1,a", "2,b", '3,"c,"', '4,"d,"', "5,", "6,", "", "", "7, e ", "8, f "]
+    path = tmp_path / "notes.txt"
+    path.write_bytes("".join(line + ends[at % 2] for at, line in enumerate(lines)).encode())
+    export = feeds.read_export(spark, feeds.Feed("notes", ("id", "note")), str(path), multiline)
+    assert tuples(export) == list(zip("12345678", ["a", "b", "c,", "d,", None, None, " e ", " f "]))
 
 
 def test_an_export_must_have_every_column(mart, tmp_path):
@@ -99,6 +111,23 @@ def test_a_month_can_be_cleared_and_filled_again(spark, numbers):
     assert tuples(numbers.read([JAN])) == [(5, JAN)]
 
 
+def test_a_month_without_rows_is_built_but_an_absent_one_is_not(mart):
+    mart.features.replace(mart.features.read(), [JAN])
+    assert mart.features.read_built([JAN]).isEmpty()
+    with pytest.raises(MonthNotBuiltError, match=str(FEB)):
+        mart.features.read_built([JAN, FEB])
+
+
+def test_staged_tables_last_as_long_as_their_block(spark):
+    with scratch.staging(spark) as stage:
+        staged = stage(spark.range(10).repartition(2))
+        files = [Path(path.removeprefix("file:")) for path in staged.inputFiles()]
+        kept = scratch.materialize(staged)
+    assert files and not any(path.exists() for path in files)
+    assert kept.count() == 10
+    assert spark.conf.get(scratch.SHUFFLE_CLEANUP_SETTING) == "false"
+
+
 def test_a_failed_write_leaves_the_month_as_it_was(spark, numbers):
     failing = dated_numbers(spark, (0, JAN)).repartition(1).selectExpr("1 % n as n", schema.MONTH)
     with pytest.raises(Exception, match="BY_ZERO"):
