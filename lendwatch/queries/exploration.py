@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwatch.operators import exploration
+from lendwatch.frames import up_to
+from lendwatch.operators import exploration, scorecard
 from lendwatch.operators.exploration import observations
 from lendwatch.plans import report
 from lendwatch.queries.inputs import LAST_TRAINING_DATE, features_and_labels, output_mart
@@ -59,3 +60,13 @@ def default_rate_by_credit_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def eda_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen features that matter most to a small random forest."""
     return report.most_important(materialize(observations(*features_and_labels(spark, data_dir))))
+
+
+def weight_of_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard table for the last training date: each feature's evidence, decile by decile.
+
+    A positive weight marks a range with fewer defaults than average. The information value adds up
+    how well all of a feature's ranges tell defaulters from others.
+    """
+    known = (up_to(rows, LAST_TRAINING_DATE) for rows in features_and_labels(spark, data_dir))
+    return scorecard.evidence_by_range(materialize(observations(*known)))
