@@ -2,14 +2,18 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
+from lendwatch.models.classifiers import Recipe
+from lendwatch.models.linear import LinearBank, linear_models
+from lendwatch.models.scoring import Bank
 from lendwatch.operators.labels import STANDARD_DEFINITION, LabelDefinition
-from lendwatch.plans import monitoring, overview, training
+from lendwatch.operators.stability import BUCKETS
+from lendwatch.plans import monitoring, overview, restatement, scoring, training
 from lendwatch.plans.backfill import backfill
 from lendwatch.plans.monthly import ALL_STEPS, DATA_STEPS, MonthlyRun, Steps
 from lendwatch.queries.catalogue import ready_made_jobs
@@ -17,6 +21,8 @@ from lendwatch.schedule import DEFAULT_SCHEDULE, Schedule, month_range
 from lendwatch.schema import MONTH
 from lendwatch.session import build_session
 from lendwatch.sources.datamart import Datamart
+from lendwatch.sources.feeds import Exports, feed_named
+from lendwatch.sources.scratch import temporary_folder
 
 Command = Callable[[Namespace], DataFrame | None]
 
@@ -48,10 +54,26 @@ def _reload_ledger(options: Namespace) -> DataFrame:
     return overview.ledger_totals(run.mart, options.months).orderBy(MONTH)
 
 
+def _restate_ledger(options: Namespace) -> DataFrame:
+    """Apply a corrected ledger export to features, scores and monitoring too; show what moved."""
+    run = _monthly_run(options)
+    moved = restatement.restate_ledger(run, _bank(run, options), options.export, options.months)
+    return moved.orderBy(MONTH)
+
+
+def _rescore(options: Namespace) -> DataFrame:
+    """Score chosen months again, by the models that are now in force for them."""
+    run = _monthly_run(options)
+    features, predictions = run.mart.features, run.mart.predictions
+    outcomes = scoring.score_months(options.months, features, _bank(run, options), predictions)
+    return overview.rescoring_report(predictions, outcomes, options.psi_buckets).orderBy(MONTH)
+
+
 def _train(options: Namespace) -> DataFrame:
     """Train and save a model for any date, outside the schedule."""
     run, day = _monthly_run(options), options.training_date
-    return training.train_and_save(run.bank, *run.known_on(day), options.train_from, day)
+    window = options.train_from, day
+    return training.train_and_save(run.bank, *run.known_on(day), *window, run.recipe)
 
 
 def _repair(options: Namespace) -> DataFrame:
@@ -67,24 +89,37 @@ def _status(options: Namespace) -> DataFrame:
     return overview.model_history(mart, mart.features.months()).orderBy(MONTH)
 
 
-def _job(options: Namespace) -> DataFrame | None:
+def _job(options: Namespace) -> None:
     """Run a ready-made job on a folder of tables."""
-    result = options.job(build_session(), options.tables)
-    if options.save_to is None:
-        return result
-    result.write.parquet(options.save_to)
-    return None
+    spark = build_session()
+    # What a job stores may hold personal data, so it is kept only where the user has asked for it.
+    with temporary_folder(spark) as scratch:
+        extras = {"out_dir": options.out_dir or scratch} if "out_dir" in options else {}
+        if getattr(options, "months", None):
+            extras["months"] = options.months
+        result = options.job(spark, options.tables, **extras)
+        if options.save_to is None:
+            result.show(SHOWN_ROWS, truncate=False)
+        else:
+            result.write.parquet(options.save_to)
 
 
 def _monthly_run(options: Namespace) -> MonthlyRun:
     return MonthlyRun(
         Datamart(build_session(), options.mart),
-        options.feeds,
+        Exports(options.feeds, dict(options.feed), options.multiline),
         Schedule(first_month=options.train_from, labels_from=options.labels_from),
         LabelDefinition(options.mob, options.dpd),
+        Recipe(fit_partitions=options.fit_partitions),
     )
 
 
+def _bank(run: MonthlyRun, options: Namespace) -> Bank:
+    if options.linear_models is None:
+        return run.bank
+    return LinearBank(linear_models(run.mart.spark.read.parquet(options.linear_models)))
+
+
 def _steps(options: Namespace) -> Steps:
     return DATA_STEPS if options.data_only else ALL_STEPS
 
@@ -94,10 +129,30 @@ def month_start(text: str) -> date:
     return month_range(date.fromisoformat(text))[0]
 
 
+def feed_path(text: str) -> tuple[str, str]:
+    """A feed's name and the path of its export, given as NAME=PATH."""
+    name, path = text.split("=", 1)
+    return feed_named(name).name, path
+
+
 def _datamart_options() -> ArgumentParser:
     shared = ArgumentParser(add_help=False)
     shared.add_argument("--mart", required=True, help="the root folder of the datamart")
     shared.add_argument("--feeds", help="the folder with <feed>.csv or <feed>.parquet exports")
+    shared.add_argument(
+        "--feed",
+        type=feed_path,
+        action="append",
+        default=[],
+        metavar="NAME=PATH",
+        help="the export of one feed, whatever it is called; may be repeated",
+    )
+    shared.add_argument(
+        "--multiline",
+        action=BooleanOptionalAction,
+        help="whether quoted CSV values hold line breaks; found by an extra scan if not said",
+    )
+    shared.add_argument("--fit-partitions", type=int, help="the tasks that share a model's fit")
     for flag, kind, default, meaning in (
         ("--train-from", month_start, DEFAULT_SCHEDULE.first_month, "first month to train on"),
         ("--labels-from", month_start, DEFAULT_SCHEDULE.labels_from, "first month with labels"),
@@ -130,9 +185,17 @@ def _add_datamart_commands(add: Callable[[str, Command], ArgumentParser]) -> Non
     one_stage.add_argument("first", type=month_start)
     one_stage.add_argument("last", type=month_start, nargs="?")
 
-    correction = add("reload-ledger", _reload_ledger)
-    correction.add_argument("export")
-    correction.add_argument("months", type=month_start, nargs="+")
+    restating = add("restate-ledger", _restate_ledger)
+    for correction in (add("reload-ledger", _reload_ledger), restating):
+        correction.add_argument("export")
+        correction.add_argument("months", type=month_start, nargs="+")
+
+    rescoring = add("rescore", _rescore)
+    rescoring.add_argument("months", type=month_start, nargs="+")
+    rescoring.add_argument("--psi-buckets", type=int, default=BUCKETS)
+
+    for scorer in (restating, rescoring):
+        scorer.add_argument("--linear-models", help="a table of models to use, not the datamart's")
 
     add("train", _train).add_argument("training_date", type=date.fromisoformat)
     add("repair-monitoring", _repair)
@@ -145,6 +208,11 @@ def _add_jobs(parser: ArgumentParser) -> None:
         added = jobs.add_parser(name, **_described(job))
         added.add_argument("tables", help="the folder of input tables")
         added.add_argument("--save-to", help="a new folder for the result; printed if omitted")
+        takes = inspect.signature(job).parameters
+        if "out_dir" in takes:
+            added.add_argument("--out-dir", help="where to keep the tables that the job stores")
+        if "months" in takes:
+            added.add_argument("--months", type=month_start, nargs="+", help="only these months")
         added.set_defaults(command=_job, job=job)
 
 

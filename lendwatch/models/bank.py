@@ -75,6 +75,10 @@ class ModelBank:
         entries = local_frame(self.spark, [entry], schema.MODEL_REGISTRY)
         self.registry.replace(entries, [training_date])
 
+    def training_dates(self) -> list[date]:
+        """The dates from which the saved models are in force."""
+        return sorted(self._entries())
+
     def latest(self, as_of: date = date.max) -> SavedModel:
         """The newest model, or the one that was in force on a given day."""
         entries = self._entries()

@@ -11,16 +11,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendwatch.frames import collect_small
+from lendwatch.frames import collect_small, in_months
 from lendwatch.functions.numeric import column_array, linear_margin, reported, sigmoid, zero_filled
 from lendwatch.models.scoring import NoModelError, as_predictions, identity_columns, terms_of_office
 from lendwatch.operators.matrix import feature_names
 from lendwatch.operators.performance import outcome_counts, performance, with_first_label
 from lendwatch.schema import APPLICATION_KEY, MONTH, TRAINING_DATE
 
-# The bank has one model per training date; this is a lifetime of monthly retraining.
-MAX_MODELS = 1_000
-
 _VERDICT_TYPE = "struct<margin: double, model_name: string, training_date: date>"
 
 
@@ -42,10 +39,25 @@ class LinearModel:
         return F.struct(margin, *origin).cast(_VERDICT_TYPE)
 
 
+@dataclass(frozen=True)
+class LinearBank:
+    """Linear models, for use wherever a bank of trained classifiers could score."""
+
+    models: Sequence[LinearModel]
+
+    def training_dates(self) -> list[date]:
+        """The dates from which the models are in force."""
+        return [model.training_date for model in self.models]
+
+    def predict(self, features: DataFrame, months: Sequence[date]) -> DataFrame:
+        """Predictions for those of `months` that have a model in force, each by its own model."""
+        return score_in_force(in_months(features, months), self.models)
+
+
 def linear_models(bank: DataFrame) -> list[LinearModel]:
     """The models in a table of coefficients, oldest first."""
     names = [field.name for field in fields(LinearModel)]
-    rows = collect_small(bank.select(names), "saved models", MAX_MODELS)
+    rows = collect_small(bank.select(names), "saved models")
     return sorted((LinearModel(*row) for row in rows), key=lambda model: model.training_date)
 
 

@@ -1,7 +1,8 @@
 """What scoring has in common for every kind of model: which one is in force, and the output."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,16 @@ class NoModelError(LookupError):
     """There is no saved model to use."""
 
 
+class Bank(Protocol):
+    """Saved models of any kind, each in force from its training date on."""
+
+    def training_dates(self) -> list[date]:
+        """The dates from which the models are in force."""
+
+    def predict(self, features: DataFrame, months: Sequence[date]) -> DataFrame:
+        """Predictions for those of `months` that have a model in force."""
+
+
 def terms_of_office(training_dates: Iterable[date]) -> dict[date, Column]:
     """For each training date, whether a row's month falls to that model.
 

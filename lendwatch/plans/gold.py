@@ -34,13 +34,20 @@ def write_labels(
 
 
 def stored_feeds(mart: Datamart, months: Sequence[date]) -> CleanFeeds:
-    """The silver rows that the features of some months are built from, and no later ones."""
+    """The silver rows that the features of some months are built from, and no later ones.
+
+    Fails if silver lacks one of the months, or the history of an earlier month that has features.
+    """
+    last = max(months)
+    clicks, ledger = mart.silver("clickstream"), mart.silver("loan_ledger")
+    for history in (clicks, ledger):
+        history.require([*months, *(month for month in mart.features.months() if month < last)])
     return CleanFeeds(
-        attributes=mart.silver("attributes").read(months),
-        financials=mart.silver("financials").read(months),
-        loan_types=lists_from_wide(mart.silver("loan_types").read(months)),
-        clicks=mart.silver("clickstream").read_up_to(max(months)),
-        ledger=mart.silver("loan_ledger").read_up_to(max(months)),
+        attributes=mart.silver("attributes").read_built(months),
+        financials=mart.silver("financials").read_built(months),
+        loan_types=lists_from_wide(mart.silver("loan_types").read_built(months)),
+        clicks=clicks.read_up_to(last),
+        ledger=ledger.read_up_to(last),
     )
 
 

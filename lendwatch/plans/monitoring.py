@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,22 +23,29 @@ def record_months(
     mart: Datamart,
     scores: DataFrame,
     labels: DataFrame,
-    months: Sequence[date],
+    months: Sequence[date] | None = None,
     labels_as_of: date | None = None,
 ) -> None:
-    """Replace the records of `months`. A month without scores gets none.
+    """Replace the records of `months`, by default all. Months without scores are left as they are.
 
     Each record uses the labels known in its own month, as a run in that month would, unless
     `labels_as_of` names one date for all. `scores` must include earlier months, of which only
     those that serve as a baseline are read.
     """
-    scored = months_of(up_to(scores, max(months)))
-    baselines = [earlier for earlier, month in zip(scored, scored[1:]) if month in months]
+    scored = months_of(scores)
+    due = [month for month in scored if months is None or month in months]
+    if not due:
+        return
+    baselines = [earlier for earlier, month in pairwise(scored) if month in due]
     known_on = F.col(MONTH) if labels_as_of is None else F.lit(labels_as_of)
-    known_labels = up_to(labels, labels_as_of or max(months))
-    needed_scores = in_months(scores, {*months, *baselines})
-    fresh = records.monthly_records(needed_scores, known_labels, known_on)
-    mart.monitoring.replace(fresh, months)
+    known_labels = up_to(labels, labels_as_of or max(due))
+    fresh = records.monthly_records(in_months(scores, {*due, *baselines}), known_labels, known_on)
+    mart.monitoring.replace(fresh, due)
+
+
+def newest_label(labels: DataFrame) -> date | None:
+    """The day by which all labels were known; None if there are none."""
+    return labels.agg(F.max(MONTH)).first()[0]
 
 
 def backfill_late_labels(
@@ -60,10 +68,10 @@ def repair_records(mart: Datamart, scores: DataFrame, labels: DataFrame) -> Data
     No month is added or removed, and one that does not match both labels keeps what it has.
     Returns the stored records with `auc_before`, and `changed` where the repair made a difference.
     """
-    newest_label = labels.agg(F.max(MONTH)).first()[0]
-    known_on = F.lit(newest_label).cast("date")
+    newest = newest_label(labels)
+    known_on = F.lit(newest).cast("date")
     changes = _merge_performance(mart, mart.monitoring.read(), scores, labels, known_on)
-    if newest_label is not None:
+    if newest is not None:
         write_dashboard(mart, scores)
     return mart.monitoring.read().join(changes, MONTH)
 

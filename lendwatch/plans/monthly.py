@@ -2,7 +2,8 @@
 
 Each stage takes a list of months and uses, for each of them, only what was known in that month.
 Taking many months through one stage after the other therefore stores the same as running the months
-one by one, while each export is read once rather than once a month.
+one by one, while each export is read once rather than once a month. A stage whose input was never
+built fails, and keeps what it has stored.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,15 +12,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from lendwatch.frames import clustered_by_month
 from lendwatch.models.bank import ModelBank
 from lendwatch.models.classifiers import STANDARD_RECIPE, Recipe
 from lendwatch.operators.labels import STANDARD_DEFINITION, LabelDefinition
-from lendwatch.plans import bronze, gold, monitoring, report, silver, training
+from lendwatch.plans import bronze, gold, monitoring, report, scoring, silver, training
 from lendwatch.schedule import DEFAULT_SCHEDULE, Schedule, month_range
 from lendwatch.session import map_concurrently
 from lendwatch.sources.datamart import Datamart
-from lendwatch.sources.feeds import LEDGER
+from lendwatch.sources.feeds import LEDGER, Exports
 
 Stage = Callable[[Sequence[date]], None]
 
@@ -32,10 +32,10 @@ ALL_STEPS: Steps = (*DATA_STEPS, *MODEL_STEPS)
 
 @dataclass(frozen=True)
 class MonthlyRun:
-    """The stages, bound to a datamart. Only landing needs the folder with the feeds' exports."""
+    """The stages, bound to a datamart. Only landing needs the feeds' exports, or their folder."""
 
     mart: Datamart
-    feeds_folder: str | None = None
+    exports: Exports | str = Exports()
     schedule: Schedule = DEFAULT_SCHEDULE
     definition: LabelDefinition = STANDARD_DEFINITION
     recipe: Recipe = STANDARD_RECIPE
@@ -71,15 +71,14 @@ class MonthlyRun:
 
         This is how a corrected export is applied. A month of which it has no rows ends up empty.
         """
-        bronze.land_export(self.mart, LEDGER, export, months)
+        multiline = self.exports.multiline if isinstance(self.exports, Exports) else None
+        bronze.land_export(self.mart, LEDGER, export, months, multiline)
         silver.build_silver(self.mart, months, [LEDGER.name])
         self.build_labels(months)
 
     def land(self, months: Sequence[date]) -> None:
         """Land the four feeds in bronze."""
-        if self.feeds_folder is None:
-            raise ValueError("landing needs the folder in which the feeds are delivered")
-        bronze.land_feeds(self.mart, self.feeds_folder, months)
+        bronze.land_feeds(self.mart, self.exports, months)
 
     def clean(self, months: Sequence[date]) -> None:
         """Build the silver tables."""
@@ -87,8 +86,9 @@ class MonthlyRun:
 
     def build_labels(self, months: Sequence[date]) -> None:
         """Build the label store."""
-        ledger = self.mart.silver("loan_ledger").read(months)
-        gold.write_labels(self.mart, ledger, months, self.definition, self.schedule)
+        due = self._open(months)
+        ledger = self.mart.silver("loan_ledger").read_built(due)
+        gold.write_labels(self.mart, ledger, due, self.definition, self.schedule)
 
     def build_features(self, months: Sequence[date]) -> None:
         """Build the feature store."""
@@ -108,20 +108,24 @@ class MonthlyRun:
         training.retrain_on(self.bank, self.known_on, self.schedule.first_month, due, self.recipe)
 
     def score(self, months: Sequence[date]) -> None:
-        """Score each month that has a model in force."""
-        due = [month for month in months if self.schedule.has_labels(month)]
-        predictions = self.bank.predict(self.mart.features.read(due), due)
-        self.mart.predictions.replace(clustered_by_month(predictions), due)
+        """Score each month that has a model in force and rows to score."""
+        due = self._open(months)
+        scoring.score_months(due, self.mart.features, self.bank, self.mart.predictions)
 
     def monitor(self, months: Sequence[date]) -> None:
-        """Record each scored month, and complete earlier records whose labels have arrived."""
-        due = [month for month in months if self.schedule.has_labels(month)]
+        """Record each scored month, and complete earlier records whose labels have arrived.
+
+        When an old month is run again, the runs since then are replayed for it, so that its record
+        gets back the figures that they had filled in.
+        """
+        due = self._open(months)
         if not due or not self.mart.predictions.months():
             return
+        runs = sorted({*due, *(month for month in self.mart.labels.months() if month > min(due))})
         scores = self.mart.predictions.read_up_to(max(due))
-        labels = self.mart.labels.read_up_to(max(due))
+        labels = self.mart.labels.read_up_to(max(runs))
         monitoring.record_months(self.mart, scores, labels, due)
-        monitoring.backfill_late_labels(self.mart, scores, labels, due)
+        monitoring.backfill_late_labels(self.mart, scores, labels, runs)
 
     def publish(self, months: Sequence[date]) -> None:
         """Refresh the dashboard tables. They always cover every stored month."""
@@ -130,3 +134,6 @@ class MonthlyRun:
     def known_on(self, day: date) -> tuple[DataFrame, DataFrame]:
         """The stored features and labels up to a day. Later months add no columns to them."""
         return self.mart.features.read_up_to(day), self.mart.labels.read_up_to(day)
+
+    def _open(self, months: Sequence[date]) -> list[date]:
+        return [month for month in months if self.schedule.has_labels(month)]

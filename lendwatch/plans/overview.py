@@ -1,6 +1,6 @@
 """Month-by-month overviews of what a datamart holds, for checking a load or a backfill."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -10,11 +10,13 @@ from lendwatch.frames import collect_small, local_frame
 from lendwatch.models.bank import ModelBank
 from lendwatch.models.scoring import in_force
 from lendwatch.operators.audits import monthly_totals
+from lendwatch.operators.stability import BUCKETS, score_counts, score_stability
 from lendwatch.plans.backfill import ProgressLog
 from lendwatch.plans.monthly import DATA_STEPS
 from lendwatch.schema import BOOLEAN, CLICK_MEANS, DATE, MONTH, STRING, TRAINING_DATE, struct
 from lendwatch.sources.datamart import Datamart
 from lendwatch.sources.feeds import FEEDS
+from lendwatch.sources.monthly import MonthlyTable
 
 MODELS_IN_FORCE = struct(
     snapshot_date=DATE, retrained=BOOLEAN, training_date=DATE, model_name=STRING
@@ -82,5 +84,25 @@ def model_history(mart: Datamart, months: Sequence[date]) -> DataFrame:
     )
 
 
+def rescoring_report(
+    predictions: MonthlyTable, outcomes: Mapping[date, str], n_bins: int = BUCKETS
+) -> DataFrame:
+    """Each requested or stored month with its `outcome`, and its volume, model, level and PSI."""
+    requests = local_frame(
+        predictions.spark,
+        ({MONTH: month, "outcome": outcome} for month, outcome in outcomes.items()),
+        struct(snapshot_date=DATE, outcome=STRING),
+    )
+    stored = predictions.read()
+    volumes = stored.groupBy(MONTH).agg(
+        F.count("*").alias("n_predictions"),
+        F.max(TRAINING_DATE).alias(TRAINING_DATE),
+        F.avg("probability").alias("mean_probability"),
+    )
+    stability = score_stability(score_counts(stored), n_bins=n_bins).select(MONTH, "psi")
+    months = requests.join(volumes.join(stability, MONTH), MONTH, "full")
+    return months.fillna({"outcome": "untouched", "n_predictions": 0})
+
+
 def _calendar(mart: Datamart, months: Sequence[date]) -> DataFrame:
     return local_frame(mart.spark, ({MONTH: month} for month in months), struct(snapshot_date=DATE))

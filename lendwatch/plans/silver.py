@@ -37,11 +37,14 @@ def write_silver_table(mart: Datamart, name: str, raw: DataFrame, months: Sequen
 def build_silver(
     mart: Datamart, months: Sequence[date], feed_names: Iterable[str] = tuple(feeds.FEEDS)
 ) -> None:
-    """Rebuild months of the silver tables of some feeds, or of all, from what bronze holds."""
+    """Rebuild months of the silver tables of some feeds, or of all, from what bronze holds.
+
+    A month that bronze lacks is an error, and keeps what silver has of it.
+    """
     wanted = [feeds.feed_named(name) for name in feed_names]
     sources = {name: feed for name, (feed, _) in SILVER_TABLES.items() if feed in wanted}
 
     def build(name: str) -> None:
-        write_silver_table(mart, name, mart.bronze(sources[name]).read(months), months)
+        write_silver_table(mart, name, mart.bronze(sources[name]).read_built(months), months)
 
     map_concurrently(mart.spark, build, sources)

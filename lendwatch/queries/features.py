@@ -1,9 +1,13 @@
 """The feature store, its ingredients, and the short ways from the feeds to models and scores."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwatch.frames import clustered_by_month, up_to
+from lendwatch.frames import clustered_by_month, in_months, up_to
 from lendwatch.models.linear import score_in_force
 from lendwatch.operators import applications, cleaning, clicks, encoding, features
 from lendwatch.operators.imputation import imputation_report
@@ -80,7 +84,7 @@ def click_history_means(spark: SparkSession, data_dir: str) -> DataFrame:
     Later clicks are left out, as a lender would not have known them. A click counts once for each
     loan that starts in its month or after it.
     """
-    clickstream = cleaning.clean_clickstream(dated_feed(spark, data_dir, CLICKSTREAM))
+    clickstream = dated_feed(spark, data_dir, CLICKSTREAM)
     return clicks.click_means_before_loans(clickstream, inputs.clean_ledger(spark, data_dir))
 
 
@@ -97,11 +101,20 @@ def feeds_to_training_table(
     return gold.write_training_table(mart, features.feature_rows(feeds), labels, LAST_TRAINING_DATE)
 
 
-def feeds_to_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score every application in the feeds by the linear model then in force; store and return."""
+def feeds_to_scores(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    months: Sequence[date] = tuple(RUN_MONTHS),
+) -> DataFrame:
+    """Score every application in the feeds by the linear model then in force; store and return.
+
+    Only those of `months` that have a model and applications are replaced in the store.
+    """
     models = inputs.saved_linear_models(spark, data_dir)
-    rows = features.feature_rows(inputs.clean_feeds(spark, data_dir))
+    known = inputs.clean_feeds(spark, data_dir, month_range(min(FIRST_MONTH, *months), max(months)))
+    rows = features.feature_rows(replace(known, attributes=in_months(known.attributes, months)))
     wide = features.widened(rows, (name for model in models for name in model.feature_cols))
     table = inputs.output_mart(spark, out_dir).predictions
-    table.replace(clustered_by_month(score_in_force(wide, models)), RUN_MONTHS)
+    table.upsert(clustered_by_month(score_in_force(wide, models)))
     return table.read()

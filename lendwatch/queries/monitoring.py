@@ -1,21 +1,15 @@
 """Judging the scores of a loan book by its outcomes, and keeping the monitoring store."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendwatch.frames import up_to
 from lendwatch.operators import performance, records
 from lendwatch.plans import monitoring
-from lendwatch.queries.inputs import (
-    FIRST_MONTH,
-    LAST_MONTH,
-    RUN_MONTHS,
-    book_scores,
-    output_mart,
-    scores_and_labels,
-)
-from lendwatch.schedule import month_range
+from lendwatch.queries.inputs import RUN_MONTHS, book_scores, output_mart, scores_and_labels
 from lendwatch.schema import CUSTOMER, LOAN, MODEL_KEY, MONTH, PERFORMANCE_METRICS
 
 # Columns of the store that say where a record's figures come from.
@@ -32,7 +26,7 @@ def _monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.monthly_records(*scores_and_labels(spark, data_dir), F.lit(LAST_MONTH))
+    return records.monthly_records(*scores_and_labels(spark, data_dir), F.lit(date.max))
 
 
 def score_label_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,14 +89,20 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.latest_score_histogram(book_scores(spark, data_dir))
 
 
-def monitoring_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def monitoring_records(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    months: Sequence[date] | None = None,
+) -> DataFrame:
     """Store and return one record per scored month, judged by all labels.
 
     A record has the month's model, volume and stability, and its performance once both defaulters
-    and non-defaulters have been matched.
+    and non-defaulters have been matched. With `months`, only those are recorded anew.
     """
     mart = output_mart(spark, out_dir)
-    monitoring.record_months(mart, *scores_and_labels(spark, data_dir), RUN_MONTHS, LAST_MONTH)
+    scores, labels = scores_and_labels(spark, data_dir)
+    monitoring.record_months(mart, scores, labels, months, monitoring.newest_label(labels))
     return mart.monitoring.read().drop(*PROVENANCE)
 
 
@@ -133,8 +133,7 @@ def monitoring_recompute(
     """
     mart = output_mart(spark, out_dir)
     scores, labels = scores_and_labels(spark, data_dir)
-    recorded = month_range(FIRST_MONTH, recorded_on)
-    monitoring.record_months(mart, scores, labels, recorded, recorded_on)
+    monitoring.record_months(mart, up_to(scores, recorded_on), labels, labels_as_of=recorded_on)
     return monitoring.repair_records(mart, scores, labels).drop(*PROVENANCE)
 
 
@@ -144,7 +143,7 @@ def monitoring_dashboard(
     """Store the records and the dashboard tables drawn from them; return the monthly series."""
     mart = output_mart(spark, out_dir)
     scores, labels = scores_and_labels(spark, data_dir)
-    monitoring.record_months(mart, scores, labels, RUN_MONTHS, LAST_MONTH)
+    monitoring.record_months(mart, scores, labels, labels_as_of=monitoring.newest_label(labels))
     if not monitoring.write_dashboard(mart, scores):
         return records.dashboard_series(mart.monitoring.read())
     return spark.read.parquet(f"{mart.dashboard_folder}/series")

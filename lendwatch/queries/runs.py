@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwatch.frames import local_frame
+from lendwatch.models.classifiers import STANDARD_RECIPE, Recipe
+from lendwatch.models.linear import LinearBank
 from lendwatch.models.scoring import in_force
 from lendwatch.operators.audits import ledger_changes, monthly_totals
 from lendwatch.operators.cleaning import clean_ledger
-from lendwatch.plans import overview
+from lendwatch.plans import overview, restatement
 from lendwatch.plans.backfill import backfill
 from lendwatch.plans.monthly import DATA_STEPS, MonthlyRun
 from lendwatch.plans.overview import counted
@@ -18,10 +20,11 @@ from lendwatch.queries import inputs
 from lendwatch.queries.inputs import FIRST_MONTH, LAST_MONTH, LAST_TRAINING_DATE, RUN_MONTHS
 from lendwatch.schedule import DEFAULT_SCHEDULE
 from lendwatch.schema import BOOLEAN, DATE, MONTH, struct
-from lendwatch.sources.feeds import LEDGER, find_export, read_export, rows_of_months
+from lendwatch.sources.feeds import LEDGER, Exports, find_export, read_export, rows_of_months
 
 CORRECTED_LEDGER = "loan_ledger_resend"
 CORRECTED_MONTHS = (date(2023, 9, 1), date(2024, 3, 1), date(2024, 6, 1), date(2024, 10, 1))
+RESTATED_MONTHS = (date(2023, 9, 1), date(2024, 3, 1), date(2024, 10, 1))
 
 GATES = struct(snapshot_date=DATE, build_labels=BOOLEAN, retrain=BOOLEAN, model_date=DATE)
 
@@ -38,9 +41,11 @@ def monthly_run(
     return run.mart.predictions.read([month])
 
 
-def full_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def full_backfill(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, recipe: Recipe = STANDARD_RECIPE
+) -> DataFrame:
     """Take every run month through every stage, and return what each month ended up with."""
-    run = MonthlyRun(inputs.output_mart(spark, out_dir), data_dir)
+    run = MonthlyRun(inputs.output_mart(spark, out_dir), data_dir, recipe=recipe)
     backfill(run, FIRST_MONTH, LAST_MONTH)
     return overview.model_history(run.mart, RUN_MONTHS)
 
@@ -62,6 +67,25 @@ def month_reload(
     return overview.ledger_totals(run.mart, RUN_MONTHS)
 
 
+def ledger_restatement(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    months: Sequence[date] = RESTATED_MONTHS,
+    exports: Exports | None = None,
+) -> DataFrame:
+    """Build and score all run months, apply `loan_ledger_resend` throughout and show what moved.
+
+    Scores come from the linear models in `model_bank`. `exports` may give the feeds other paths.
+    """
+    run = MonthlyRun(inputs.output_mart(spark, out_dir), exports or data_dir)
+    bank = LinearBank(inputs.saved_linear_models(spark, data_dir))
+    backfill(run, FIRST_MONTH, LAST_MONTH, DATA_STEPS)
+    restatement.score_and_judge(run.mart, bank, RUN_MONTHS)
+    correction = find_export(spark, data_dir, CORRECTED_LEDGER)
+    return restatement.restate_ledger(run, bank, correction, months)
+
+
 def reload_preview(
     spark: SparkSession, data_dir: str, months: Sequence[date] = CORRECTED_MONTHS
 ) -> DataFrame:

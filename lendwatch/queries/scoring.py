@@ -1,26 +1,45 @@
 """Scoring a loan book with saved linear models."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwatch.frames import clustered_by_month
-from lendwatch.models import linear
+from lendwatch.frames import clustered_by_month, in_months
+from lendwatch.models import linear, reasons
 from lendwatch.queries import inputs
-from lendwatch.queries.inputs import RUN_MONTHS, book_features, saved_linear_models
+from lendwatch.queries.inputs import book_features, saved_linear_models
 
 
-def batch_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def batch_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    months: Sequence[date] | None = None,
+) -> DataFrame:
     """Score every month with the model then in force; store and return the predictions.
 
-    A model is in force from its training date until the next one. Months before the first model are
-    skipped, and an input that a row lacks counts as 0.
+    A model is in force from its training date until the next one, and an input that a row lacks
+    counts as 0. With `months`, only those are scored. A month without a model or without rows is
+    skipped, and keeps what is stored for it.
     """
-    models = saved_linear_models(spark, data_dir)
-    predictions = linear.score_in_force(book_features(spark, data_dir), models)
+    features = book_features(spark, data_dir)
+    wanted = features if months is None else in_months(features, months)
+    predictions = linear.score_in_force(wanted, saved_linear_models(spark, data_dir))
     table = inputs.output_mart(spark, out_dir).predictions
-    table.replace(clustered_by_month(predictions), RUN_MONTHS)
+    table.upsert(clustered_by_month(predictions))
     return table.read()
 
 
+def score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every score with the four features that raise it most above the average applicant's.
+
+    That average is taken over the rows known on the model's training date.
+    """
+    models = saved_linear_models(spark, data_dir)
+    return reasons.explained_scores(book_features(spark, data_dir), models)
+
+
 def feature_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature row lined up with the newest model's inputs. Fails without a model."""
     model = linear.newest(saved_linear_models(spark, data_dir))

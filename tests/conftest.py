@@ -25,6 +25,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -48,22 +49,28 @@ def configure(spark):
         spark.conf.set(key, value)
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def small_data_dir() -> str:
     """Sample tables so small that many months lack a class, a column or any rows at all."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """Sample tables of about 1,500 applicants."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data_dir() -> str:
     """Sample tables that are large enough to hold models to their accuracy targets."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture

@@ -10,14 +10,14 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from lendwatch.frames import up_to
-from lendwatch.models import dataset, linear, selection
+from lendwatch.models import dataset, linear, reasons, selection
 from lendwatch.models.bank import ModelBank, SavedModel
 from lendwatch.models.classifiers import CANDIDATES, fit_classifier
 from lendwatch.models.scoring import NoModelError
 from lendwatch.operators import exploration
 from lendwatch.operators.moments import feature_moments
 from lendwatch.plans import governance, report, training
-from lendwatch.schedule import Schedule
+from lendwatch.queries.training import governed_retraining
 from lendwatch.schema import MONTH
 from tests import builders
 from tests.builders import APR, AUG, FEB, JAN, JUL, JUN, MAR, MAY, QUICK_RECIPE, table, tuples
@@ -45,6 +45,11 @@ def test_the_split_keeps_the_latest_fifth_for_testing(split):
     assert tuples(holdout.rows.select(MONTH).distinct()) == [(MAY,)]
 
 
+def test_the_tasks_of_a_fit_can_be_set(book, split):
+    spread, _ = dataset.train_and_holdout(*book, partitions=5)
+    assert [each.rows.rdd.getNumPartitions() for each in (split[0], spread)] == [1, 5]
+
+
 def test_selection_screens_constants_and_repeats(split):
     chosen = selection.select_features(split[0], QUICK_RECIPE)
     assert chosen.screening == {
@@ -161,9 +166,23 @@ def test_linear_models_score_their_own_term(spark):
     assert "loan_id" not in linear.score_in_force(features.drop("loan_id"), models).columns
 
 
+def test_reasons_are_measured_from_the_means_known_at_training_time(spark):
+    model = linear.LinearModel(JAN, "only", ["z", "absent", "x", "y"], [1.0, 9.0, 1.0, -2.0], 0.0)
+    rows = [("A", JAN, 0, 2, 0), ("B", JAN, 2, None, 2), ("C", FEB, 1, 1, 1), ("D", FEB, 9, 9, 0)]
+    features = table(spark, "customer_id string, snapshot_date date, x int, y int, z int", rows)
+    explained = reasons.explained_scores(features, [model], n_reasons=2)
+    assert tuples(explained, "customer_id", "reasons", "contributions") == [
+        ("A", [], []),
+        ("B", ["y", "z"], [2.0, 1.0]),
+        ("C", [], []),
+        ("D", ["x"], [8.0]),
+    ]
+
+
 def test_an_empty_bank_scores_nothing_and_has_no_newest_model(book):
     assert linear.score_in_force(book[0], []).isEmpty()
     assert linear.compare_models(*book, []).isEmpty()
+    assert reasons.explained_scores(book[0], []).isEmpty()
     with pytest.raises(NoModelError):
         linear.newest([])
 
@@ -204,7 +223,7 @@ def test_the_report_is_skipped_without_labels(mart, book):
 
 def test_a_shift_in_the_population_triggers_one_retraining(spark, mart):
     book = builders.loan_book(spark, last=JUL, per_month=500, shifted_from=MAY)
-    governance.run_governed(mart, *book, JAN, Schedule(last_month=JUL), QUICK_RECIPE)
+    governance.run_governed(mart, *book, JAN, QUICK_RECIPE)
     new_model = date(2023, 5, 2)
     terms = [(FEB, FEB), (MAR, FEB), (APR, FEB), (MAY, FEB), (JUN, new_model), (JUL, new_model)]
     decisions = mart.governance.read()
@@ -214,8 +233,15 @@ def test_a_shift_in_the_population_triggers_one_retraining(spark, mart):
     assert tuples(mart.predictions.read().select(MONTH, "training_date").distinct()) == terms
 
 
-@pytest.mark.parametrize(("min_rows", "action"), [(41, "No action"), (40, "Retrain")])
-def test_figures_from_too_few_rows_trigger_nothing(spark, mart, min_rows, action):
-    book = builders.loan_book(spark, last=APR, per_month=40, shifted_from=APR)
-    governance.run_governed(mart, *book, MAR, Schedule(last_month=APR), QUICK_RECIPE, min_rows)
-    assert tuples(mart.governance.read([APR]), "action") == [(action,)]
+def test_a_small_month_of_wrong_scores_triggers_a_retraining(spark, tmp_path):
+    features, outcomes = builders.loan_book(spark, last=MAY, per_month=40)
+    reversed_in_may = F.when(F.col(MONTH) == MAY, 1 - F.col("label")).otherwise(F.col("label"))
+    tables = {"features": features, "labels": outcomes.withColumn("label", reversed_in_may)}
+    for name, rows in tables.items():
+        later = rows.withColumn(MONTH, F.add_months(MONTH, 3))
+        later.write.parquet(f"{tmp_path}/book_{name}.parquet")
+    decisions = governed_retraining(spark, str(tmp_path), recipe=QUICK_RECIPE)
+    july, august = decisions.orderBy(MONTH).collect()
+    assert july.psi is not None and august.psi is not None
+    assert (august.n_outcomes, august.action, august.retrained) == (40, "Retrain", True)
+    assert august.auc < 0.65 and august.reason in ("auc", "both")

@@ -21,7 +21,8 @@ MATCHED = "snapshot_date date, probability double, prediction int, label int"
 def plain_psi(baseline, current, edges=None) -> float:
     edges = np.percentile(baseline, range(10, 100, 10)).round(8) if edges is None else edges
     before, now = (
-        np.bincount(np.searchsorted(edges, values, "right"), minlength=10) / (len(values) + 1e-6)
+        np.bincount(np.searchsorted(edges, values, "right"), minlength=len(edges) + 1)
+        / (len(values) + 1e-6)
         + 1e-6
         for values in (baseline, current)
     )
@@ -64,6 +65,14 @@ def test_score_stability_compares_with_the_previous_scored_month(spark, monthly_
     assert expected[-1] == (JUN, MAY, 0.0)
 
 
+@pytest.mark.parametrize("n_bins", [2, 20])
+def test_the_number_of_buckets_can_be_set(spark, monthly_values, n_bins):
+    rows = [("A", None, month, each) for month in (JAN, FEB) for each in monthly_values[month]]
+    found = stability.score_stability(stability.score_counts(scores(spark, rows)), n_bins=n_bins)
+    edges = np.quantile(monthly_values[JAN], np.arange(1, n_bins) / n_bins).round(8)
+    assert tuples(found, "psi")[1] == (plain_psi(monthly_values[JAN], monthly_values[FEB], edges),)
+
+
 def test_feature_stability_is_exact_or_within_its_rank_tolerance(spark, monthly_values):
     filled = {month: sorted([0.0, 0.0, *values]) for month, values in monthly_values.items()}
     with_gaps = {month: [None, math.nan, *values] for month, values in monthly_values.items()}

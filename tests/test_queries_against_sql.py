@@ -1,10 +1,13 @@
 """Every ready-made job that has a SQL statement returns what DuckDB computes from it."""
 
+from pathlib import Path
+
 import pytest
 
 from lendwatch.queries.catalogue import ready_made_jobs
 from lendwatch.queries.sql import load_statements
 from tests.comparison import assert_same_rows, run_sql
+from tests.conftest import sample_folder
 
 STATEMENTS = load_statements()
 JOBS = {name: job for name, job in ready_made_jobs().items() if name in STATEMENTS}
@@ -15,3 +18,24 @@ def test_job_agrees_with_its_statement(spark, data_dir, name):
     expected = run_sql(STATEMENTS[name], data_dir)
     assert expected.num_rows > 0
     assert_same_rows(JOBS[name](spark, data_dir), expected)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "silver_loan_ledger",
+        "click_history_means",
+        "feeds_to_scores",
+        "class_histogram",
+        "weight_of_evidence",
+        "select_low_variance",
+        "training_set",
+        "score_reasons",
+        "monitoring_records",
+    ],
+)
+def test_job_agrees_with_its_statement_on_nulls_and_repeats(spark, name):
+    folder = sample_folder("odd")
+    if not Path(folder).exists():
+        pytest.skip("there are no sample tables with odd rows")
+    assert_same_rows(JOBS[name](spark, folder), run_sql(STATEMENTS[name], folder))

@@ -1,21 +1,25 @@
 """Whole runs from CSV exports: month by month, as a backfill, interrupted, and by command."""
 
+import shutil
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from lendwatch import cli
 from lendwatch.operators.labels import LabelDefinition
-from lendwatch.plans import gold, overview
+from lendwatch.plans import gold, overview, restatement
 from lendwatch.plans.backfill import backfill
 from lendwatch.plans.monthly import DATA_STEPS, MonthlyRun
 from lendwatch.queries.catalogue import ready_made_jobs
 from lendwatch.schedule import DEFAULT_SCHEDULE, Schedule, month_range
 from lendwatch.schema import MONTH
 from lendwatch.sources.datamart import SILVER_SCHEMAS, Datamart
-from lendwatch.sources.feeds import LEDGER
+from lendwatch.sources.feeds import LEDGER, Exports
+from lendwatch.sources.monthly import MonthNotBuiltError
+from lendwatch.sources.scratch import shared_folder
 from tests import builders
 from tests.builders import APR, FEB, JAN, MAR, MAY, QUICK_RECIPE, deliver_feeds, files_in, tuples
 from tests.comparison import assert_same_rows
@@ -85,12 +89,63 @@ def test_a_backfill_stores_what_runs_without_later_data_would_have(spark, tmp_pa
 
 def test_a_finished_backfill_has_nothing_left_to_do(backfilled):
     written = files_in(backfilled.mart.root)
-    backfill(replace(backfilled, feeds_folder=None), JAN, MAY)
+    backfill(replace(backfilled, exports=Exports()), JAN, MAY)
     assert files_in(backfilled.mart.root) == written
 
 
+def test_rerunning_an_old_month_keeps_the_figures_of_later_runs(spark, tmp_path, backfilled):
+    run = short_run(spark, shutil.copytree(backfilled.mart.root, tmp_path / "mart"), Exports())
+    run.run(MAR, [["scoring"], ["monitoring"]])
+    assert run.mart.monitoring.read([MAR]).first().labels_as_of == APR
+    assert_same_rows(run.mart.monitoring.read(), backfilled.mart.monitoring.read())
+
+
+@pytest.mark.parametrize(
+    ("expired", "stage"),
+    [
+        ("bronze", "silver"),
+        ("loan_ledger", "labels"),
+        ("attributes", "features"),
+        ("clickstream", "features"),
+        ("features", "scoring"),
+    ],
+)
+def test_a_stage_without_input_fails_and_keeps_its_output(
+    spark, tmp_path, backfilled, expired, stage
+):
+    shutil.copytree(backfilled.mart.root, tmp_path / "mart", ignore=shutil.ignore_patterns(expired))
+    run = short_run(spark, tmp_path / "mart", Exports())
+    written = files_in(run.mart.root)
+    with pytest.raises(MonthNotBuiltError):
+        run.stages[stage]([APR])
+    assert files_in(run.mart.root) == written
+
+
+def test_a_restatement_ends_like_a_fresh_build(spark, tmp_path, backfilled):
+    corrected = tmp_path / "any name.txt"
+    lines = Path(backfilled.exports, f"{LEDGER.name}.csv").read_text().splitlines(keepends=True)
+    withdrawn = [line for line in lines if line.endswith(f"{APR}\n")][::2]
+    corrected.write_text("".join(line for line in lines if line not in withdrawn))
+    exports = Exports(backfilled.exports, {LEDGER.name: str(corrected)})
+    fresh = short_run(spark, tmp_path / "fresh", exports)
+    backfill(fresh, JAN, MAY, DATA_STEPS)
+    restatement.score_and_judge(fresh.mart, backfilled.bank, MONTHS)
+
+    run = short_run(spark, shutil.copytree(backfilled.mart.root, tmp_path / "mart"), Exports())
+    stores = run.mart.features, run.mart.predictions
+    unaffected = [run.mart.silver("attributes").root, *(table.folder(MAR) for table in stores)]
+    written = list(map(files_in, unaffected))
+    moved = restatement.restate_ledger(run, run.bank, str(corrected), [APR])
+    assert list(map(files_in, unaffected)) == written
+    assert_same_data(run.mart, fresh.mart, MONTHS)
+    assert_same_rows(run.mart.predictions.read(), fresh.mart.predictions.read())
+    assert_same_rows(run.mart.monitoring.read(), fresh.mart.monitoring.read())
+    before = backfilled.mart.monitoring.read()
+    assert tuples(moved, MONTH, "auc_before") == tuples(before, MONTH, "auc")
+
+
 def test_an_interrupted_backfill_ends_like_any_other(spark, tmp_path, backfilled, monkeypatch):
-    run = short_run(spark, tmp_path, backfilled.feeds_folder)
+    run = short_run(spark, tmp_path, backfilled.exports)
     write_features, failures = gold.write_features, []
 
     def fail_three_times_in_march(mart, feeds, months):
@@ -130,7 +185,10 @@ def test_commands_build_correct_and_report(spark, mart, exports, tmp_path, monke
 
     command("stage", "bronze", MAY)
     assert mart.bronze(LEDGER).months() == MONTHS
-    capsys.readouterr()
+    command("stage", "bronze", APR, "--feed", f"{LEDGER.name}={resend}", "--no-multiline")
+    assert tuples(mart.bronze(LEDGER).read([APR]), "source_file") == [("resend.csv",)]
+    command("rescore", APR)
+    assert "no_model" in capsys.readouterr().out
     command("status")
     assert capsys.readouterr().out.count("|2023-") == 4
 
@@ -144,6 +202,17 @@ def test_a_job_saves_its_result_but_overwrites_nothing(spark, small_data_dir, ma
         cli.main(arguments)
 
 
+def test_a_job_keeps_its_tables_only_where_it_is_told(spark, small_data_dir, mart, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    arguments = ["job", "batch_scoring", small_data_dir, "--months", "2024-03-01"]
+    shared = shared_folder(spark).removeprefix("file:")
+    written = files_in(shared)
+    cli.main(arguments)
+    assert files_in(shared) == written
+    cli.main([*arguments, "--out-dir", mart.root])
+    assert mart.predictions.months() == [date(2024, 3, 1)]
+
+
 def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["job", "--help"])
