@@ -85,7 +85,7 @@ def into_tiles(entries: DataFrame, item: str, rows_per_slice: int = ROWS_PER_SLI
     The column `item` tells the entries of a bucket apart. Its hash picks their slices, so that a
     task that runs again deals them the same way.
     """
-    grids = broadcast_if_small(_crowded_buckets(entries, item, rows_per_slice))
+    grids = crowded_buckets(entries, item, rows_per_slice)
     if grids.isEmpty():
         return entries.withColumnRenamed("bucket", "tile")
 
@@ -110,8 +110,8 @@ def into_tiles(entries: DataFrame, item: str, rows_per_slice: int = ROWS_PER_SLI
     )
 
 
-def _crowded_buckets(entries: DataFrame, item: str, rows_per_slice: int) -> DataFrame:
-    """The buckets that need more than one tile, with the number of slices on either side.
+def crowded_buckets(entries: DataFrame, item: str, rows_per_slice: int) -> DataFrame:
+    """The buckets that need more than one tile, with `probing_slices` and `indexed_slices`.
 
     Sizes are estimated from a share of the items. They decide where pairs meet, never whether.
     """
@@ -123,7 +123,7 @@ def _crowded_buckets(entries: DataFrame, item: str, rows_per_slice: int) -> Data
         for side in ("probing", "indexed")
     )
     counted = entries.where(F.pmod(F.xxhash64(item), every) == 0).groupBy("bucket").agg(*needed)
-    return counted.where("probing_slices > 1 OR indexed_slices > 1")
+    return broadcast_if_small(counted.where("probing_slices > 1 OR indexed_slices > 1"))
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

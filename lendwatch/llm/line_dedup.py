@@ -6,11 +6,13 @@ Lines are indexed by length and segment, and probe with those of their substring
 
 The index holds hashes alone, and each different line enters it once. Texts are fetched only for
 lines that meet another. Tasks report the earliest match of each line rather than all pairs.
+Lines that crowd one bucket, as those of a template do, are cut again where they differ.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +21,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from lendwatch.frames import broadcast_if_small
 from lendwatch.functions.names import column
 from lendwatch.llm.arrays import bounds_of, list_array
-from lendwatch.llm.buckets import ROWS_PER_SLICE, Tiles, into_tiles, map_tiles
+from lendwatch.llm.buckets import ROWS_PER_SLICE, Tiles, crowded_buckets, into_tiles, map_tiles
 from lendwatch.llm.columns import digest, document_key, spare_name, with_lookup
 from lendwatch.llm.edit_distance import bounded_distance
 from lendwatch.llm.texts import Kernel, text_function
 from lendwatch.sources.scratch import Stage, materialize, staging
 
+# About this many lines of a crowded bucket show where its lines differ. Any cuts find all matches.
+LINES_FOR_CUTS = 64
+
 
 @dataclass(frozen=True)
 class LineMatching:
@@ -46,20 +52,27 @@ class LineMatching:
     def substrings(self, length: int) -> list[tuple[int, int, int]]:
         """(index, start, end) of what a line of this length probes with, its own segments first.
 
-        There is an index for each length and segment number. A line probes those of its own and of
-        shorter lengths. Some intact segment has no more edits before it than segments, nor after
-        it, which leaves only a few shifts to try.
+        There is an index for each length and segment number, with segments of even size. A line
+        probes those of its own and of shorter lengths.
+        """
+        parts, found = self.max_edits + 1, []
+        for indexed in range(length, max(self.min_length, length - self.max_edits) - 1, -1):
+            cuts = [indexed * part // parts for part in range(parts + 1)]
+            found += [(indexed * parts + part, *at) for part, *at in self.shifted(cuts, length)]
+        return found
+
+    def shifted(self, cuts: Sequence[int], length: int) -> list[tuple[int, int, int]]:
+        """(number, start, end) of where segments may lie in a line of `length`, unshifted first.
+
+        Some intact segment has no more edits before it than segments, nor after it, which leaves
+        only a few shifts to try.
         """
-        edits, parts, found = self.max_edits, self.max_edits + 1, []
-        for indexed in range(max(self.min_length, length - edits), length + 1):
-            gap = length - indexed
-            for part in range(parts):
-                start, end = indexed * part // parts, indexed * (part + 1) // parts
-                later = edits - part
-                for shift in range(max(-part, gap - later), min(part, gap + later) + 1):
-                    if start + shift >= 0 and end + shift <= length:
-                        place = (indexed * parts + part, start + shift, end + shift)
-                        found.append((gap + abs(shift), place))
+        gap, found = length - cuts[-1], []
+        for part, (start, end) in enumerate(pairwise(cuts)):
+            later = self.max_edits - part
+            for shift in range(max(-part, gap - later), min(part, gap + later) + 1):
+                if start + shift >= 0 and end + shift <= length:
+                    found.append((abs(shift), (part, start + shift, end + shift)))
         return [place for _, place in sorted(found)]
 
 
@@ -185,35 +198,99 @@ def _earliest_matches(
     distinct: DataFrame, texts: DataFrame, matching: LineMatching, stage: Stage
 ) -> DataFrame:
     """Each `item` that nearly repeats an earlier one, with the first such `source` and `edits`."""
-    entries = distinct.select("item", F.posexplode("buckets").alias("number", "bucket")).select(
-        "item",
-        "bucket",
-        F.lit(True).alias("probing"),
-        (F.col("number") <= matching.max_edits).alias("indexed"),
+    entries = _entries(distinct.withColumn("indexed", F.lit(True)), matching)
+    crowded = crowded_buckets(entries, "item", matching.rows_per_slice)
+    has_crowds = not crowded.isEmpty()
+    ordinary = entries.join(crowded, "bucket", "anti") if has_crowds else entries
+    met = _meeting(ordinary.withColumnRenamed("bucket", "tile"))
+    if has_crowds:
+        crowding = entries.join(crowded, "bucket", "semi")
+        met = met.unionByName(crowding.withColumnRenamed("bucket", "tile"))
+    wanted = stage(met.join(distinct.select("item", "place"), "item"))
+    contents = stage(_contents(wanted, texts))
+    tiled = wanted.drop("place")
+    if has_crowds:
+        tiled = _cut_again(tiled, crowded, contents, matching, stage)
+
+    limit, place = matching.max_edits, distinct.schema["place"].dataType.simpleString()
+    matches = map_tiles(
+        tiled.join(contents, "item"),
+        lambda tiles: [_verify(tiles, limit)],
+        f"item long, source {place}, edits int",
     )
+    earliest = matches.groupBy("item").agg(F.min(F.struct("source", "edits")).alias("match"))
+    return earliest.select("item", "match.*")
+
+
+def _entries(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """An entry for each of a line's `buckets`. All probe, and those of its segments are indexed."""
+    is_segment = F.col("indexed") & (F.col("number") <= matching.max_edits)
+    each = lines.select("item", "indexed", F.posexplode("buckets").alias("number", "bucket"))
+    return each.select("item", "bucket", F.lit(True).alias("probing"), is_segment.alias("indexed"))
+
+
+def _meeting(tiled: DataFrame) -> DataFrame:
+    """The entries that meet another in their tile."""
 
     def shortlist(tiles: Tiles) -> Iterator[pa.RecordBatch]:
         yield tiles.rows.select(["item", "tile", "probing", "indexed"]).take(tiles.accompanied())
 
-    tiled = into_tiles(entries, "item", matching.rows_per_slice)
-    met = map_tiles(tiled, shortlist, "item long, tile long, probing boolean, indexed boolean")
-    wanted = stage(met.join(distinct.select("item", "place"), "item"))
-    asked = F.collect_set(F.struct("item", "place.line")).alias("asked")
-    contents = stage(
+    return map_tiles(tiled, shortlist, "item long, tile long, probing boolean, indexed boolean")
+
+
+def _contents(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """The `place` and `content` of each wanted `item`."""
+    asked = F.collect_set(F.struct("item", "place")).alias("asked")
+    return (
         texts.join(wanted.groupBy("place.key").agg(asked), "key")
         .select(F.split(F.make_valid_utf8("text"), "\n").alias("lines"), "asked")
         .select("lines", F.inline("asked"))
-        .select("item", F.col("lines")[F.col("line")].alias("content"))
+        .select("item", "place", F.col("lines")[F.col("place.line")].alias("content"))
         .distinct()
     )
-    limit, place = matching.max_edits, distinct.schema["place"].dataType.simpleString()
-    matches = map_tiles(
-        wanted.join(contents, "item"),
-        lambda tiles: [_verify(tiles, limit)],
-        f"item long, source {place}, edits int",
-    )
-    earliest = matches.groupBy("item").agg(F.min(F.struct("source", "edits")).alias("match"))
-    return earliest.select("item", "match.*")
+
+
+def _cut_again(
+    tiled: DataFrame, crowded: DataFrame, contents: DataFrame, matching: LineMatching, stage: Stage
+) -> DataFrame:
+    """Replace the entries of each crowded bucket by those of a segment join within that bucket."""
+
+    def rehash(lines: pa.Array, all_cuts: pa.Array, buckets: pa.Array) -> pa.Array:
+        hashes, sizes, seeds = [], [], buckets.to_numpy().view(np.uint64).tolist()
+        for line, cuts, seed in zip(lines.to_pylist(), all_cuts.to_pylist(), seeds):
+            places = matching.shifted(cuts, len(line))
+            hashes += [xxh3_64_intdigest(f"{n} {line[a:b]}".encode(), seed) for n, a, b in places]
+            sizes.append(len(places))
+        return list_array(np.array(hashes, np.uint64).view(np.int64), bounds_of(sizes))
+
+    @F.arrow_udf("array<long>")
+    def choose_cuts(samples: pa.Array) -> pa.Array:
+        chosen = [_balanced_cuts(lines.as_py(), matching.max_edits + 1) for lines in samples]
+        return pa.array(chosen, pa.list_(pa.int64()))
+
+    entries = tiled.withColumnRenamed("tile", "bucket")
+    lines = entries.join(crowded, "bucket").join(contents, "item")
+    every = F.ceil(F.col("indexed_slices") * (matching.rows_per_slice / LINES_FOR_CUTS))
+    shown = lines.where(F.col("indexed") & (F.pmod(F.xxhash64("item"), every) == 0))
+    samples = shown.groupBy("bucket").agg(F.collect_list("content").alias("lines"))
+    cuts = broadcast_if_small(samples.select("bucket", choose_cuts("lines").alias("cuts")))
+    rehashed = text_function(lambda: rehash, "array<long>")
+    buckets = rehashed(F.col("content"), F.col("cuts"), F.col("bucket"))
+    finer = _entries(lines.join(cuts, "bucket").withColumn("buckets", buckets), matching)
+    # A bucket without a sample has many probes but few segments, and needs no more than slicing.
+    uncut = entries.join(crowded, "bucket", "semi").join(cuts, "bucket", "anti")
+    again = into_tiles(stage(finer.unionByName(uncut)), "item", matching.rows_per_slice)
+    ordinary = entries.join(crowded, "bucket", "anti").withColumnRenamed("bucket", "tile")
+    return ordinary.unionByName(_meeting(again))
+
+
+def _balanced_cuts(lines: list[str], parts: int) -> list[int]:
+    """Cuts for lines of one length that give each part a like share of what tells them apart."""
+    letters = np.array(lines).view(np.uint32).reshape(len(lines), -1)
+    agreement = ((letters[1:] == letters[:-1]).sum(axis=0) + 0.999) / len(lines)
+    information = np.cumsum(-np.log(agreement))
+    inner = np.searchsorted(information, information[-1] * np.arange(1, parts) / parts)
+    return [0, *inner.tolist(), len(lines[0])]
 
 
 def _verify(tiles: Tiles, limit: int) -> pa.RecordBatch:

@@ -5,7 +5,9 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from lendwatch.llm import line_dedup
 from lendwatch.llm.edit_distance import bounded_distance
 from lendwatch.llm.line_dedup import LineMatching, dedup_lines, drop_repeated_lines
 from tests.llm.builders import documents, prose
@@ -69,6 +71,24 @@ def test_each_removed_line_names_its_earliest_match(spark):
         assert row.n_lines == 6
 
 
+def test_the_lines_of_a_template_are_not_all_compared(spark, monkeypatch):
+    draw, pairs, map_tiles = random.Random(0), [], line_dedup.map_tiles
+    template = "Your order has been sent; its number is {:018x}."
+    lines = [template.format(draw.getrandbits(72)) for _ in range(3_000)]
+    lines += [edited(line, 2, draw) for line in lines[:300]]
+
+    def counting(tiled, *arguments):
+        in_tiles = tiled.groupBy("tile").agg(F.count_if("probing") * F.count_if("indexed"))
+        pairs.append(sum(count for _, count in in_tiles.collect()))
+        return map_tiles(tiled, *arguments)
+
+    monkeypatch.setattr(line_dedup, "map_tiles", counting)
+    found = dedup_lines(documents(spark, enumerate(lines)), LineMatching(rows_per_slice=64))
+    removed = found.selectExpr("doc_id", "explode(removed_lines.source_id)").collect()
+    assert sorted(removed) == [(3_000 + n, n) for n in range(300)]
+    assert pairs[-1] < len(lines) ** 2 / 10
+
+
 def test_odd_rows(spark):
     shared, long_line = prose(0, 8), prose(1, 20_000)
     cases = [
