@@ -4,8 +4,7 @@ Every function takes rows of text whose `snapshot_date` is already a date. The `
 work row by row and keep unrelated columns; the `clean_` functions give exactly a silver table.
 """
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,7 +82,8 @@ def parse_financials(raw: DataFrame) -> DataFrame:
     decimals = [name for name in schema.FINANCIAL_NUMBERS if name not in wholes]
     typed = _with_each(raw, wholes, embedded_number, plain_integer)
     typed = _with_each(typed, decimals, embedded_number, lambda number: number.cast("double"))
-    return typed.withColumns(
+    return _with_compiled(
+        typed,
         {
             **{name: F.when(F.col(name) >= 0, F.col(name)) for name in NEVER_NEGATIVE},
             "credit_history_age_year": captured(history, HISTORY_YEARS).try_cast("int"),
@@ -91,7 +91,7 @@ def parse_financials(raw: DataFrame) -> DataFrame:
             "payment_behaviour_spent": captured(behaviour, PAYMENT_BEHAVIOUR, 1),
             "payment_behaviour_value": captured(behaviour, PAYMENT_BEHAVIOUR, 2),
             "credit_mix": null_if(F.col("credit_mix"), UNKNOWN_CREDIT_MIX),
-        }
+        },
     )
 
 
@@ -100,20 +100,24 @@ def clean_financials(raw: DataFrame) -> DataFrame:
     return cap_outliers(parse_financials(raw)).select(schema.SILVER_FINANCIALS.names)
 
 
+def with_months_on_book(raw_ledger: DataFrame) -> DataFrame:
+    """Add `mob`, the installment number. A statement without one counts as its loan's start."""
+    return raw_ledger.withColumn("mob", _count_or_zero("installment_num"))
+
+
 def clean_ledger(raw: DataFrame) -> DataFrame:
     """Typed loan statements with months on book, missed installments and days past due.
 
-    A number that is missing or unreadable counts as 0. A statement without an installment number
-    therefore counts as the start of its loan.
+    A number that is missing or unreadable counts as 0.
     """
-    counts, amounts = ("tenure", "installment_num"), schema.LEDGER_AMOUNTS
-    month, overdue = F.col(MONTH), F.col("overdue_amt")
-    numbers = raw.withColumns({name: plain_number(F.col(name)) for name in amounts})
+    amounts, month, overdue = schema.LEDGER_AMOUNTS, F.col(MONTH), F.col("overdue_amt")
+    aged = with_months_on_book(raw)
+    numbers = aged.withColumns({name: plain_number(F.col(name)) for name in amounts})
     typed = numbers.withColumn(
         "installments_missed", delinquency.installments_missed(overdue, F.col("due_amt"))
     ).withColumns(
         {
-            **{name: F.coalesce(plain_integer(F.col(name)), F.lit(0)) for name in counts},
+            "tenure": _count_or_zero("tenure"),
             **{name: F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in amounts},
             "loan_start_date": iso_date(F.col("loan_start_date")),
             "first_missed_date": delinquency.first_missed_date(month, F.col("installments_missed")),
@@ -121,20 +125,29 @@ def clean_ledger(raw: DataFrame) -> DataFrame:
     )
     return typed.withColumns(
         {
-            "mob": F.col("installment_num"),
+            "installment_num": F.col("mob"),
             "dpd": delinquency.days_past_due(month, F.col("installments_missed"), overdue),
         }
     ).select(schema.SILVER_LEDGER.names)
 
 
+def _count_or_zero(name: str) -> Column:
+    return F.coalesce(plain_integer(F.col(name)), F.lit(0))
+
+
 def _with_each(
     rows: DataFrame, names: Sequence[str], *steps: Callable[[Column], Column]
 ) -> DataFrame:
-    """Take each of some columns through the same steps, in a loop over an array of them.
+    """Take each of some columns through the same steps."""
+    for step in steps:
+        rows = _with_compiled(rows, {name: step(F.col(name)) for name in names})
+    return rows
+
+
+def _with_compiled(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Set many columns, in code that the JVM will compile.
 
-    With an expression per column, Spark would generate one very long method. The JVM takes many
-    seconds to compile such a method, and beyond 8,000 bytes does not compile it at all.
+    Spark would put them all into one method, and beyond 8,000 bytes the JVM only interprets that.
+    It does give an expression that occurs twice a method of its own, hence the `least`.
     """
-    results = rows.withColumn("_results", reduce(F.transform, steps, F.array(*names)))
-    columns = {name: F.expr(f"get(_results, {at})") for at, name in enumerate(names)}
-    return results.withColumns(columns).drop("_results")
+    return rows.withColumns({name: F.least(value, value) for name, value in columns.items()})

@@ -17,7 +17,7 @@ from lendwatch.queries import inputs
 from lendwatch.queries.inputs import FIRST_MONTH, LAST_TRAINING_DATE, RUN_MONTHS, dated_feed
 from lendwatch.schedule import DEFAULT_SCHEDULE, month_range
 from lendwatch.schema import APPLICATION_KEY, APPLICATION_NUMBERS, CATEGORIES, MONTH, TRAINING_DATE
-from lendwatch.sources.feeds import ATTRIBUTES, CLICKSTREAM, FINANCIALS
+from lendwatch.sources.feeds import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LEDGER
 
 
 def _attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +84,8 @@ def click_history_means(spark: SparkSession, data_dir: str) -> DataFrame:
     Later clicks are left out, as a lender would not have known them. A click counts once for each
     loan that starts in its month or after it.
     """
-    clickstream = dated_feed(spark, data_dir, CLICKSTREAM)
-    return clicks.click_means_before_loans(clickstream, inputs.clean_ledger(spark, data_dir))
+    ledger = cleaning.with_months_on_book(dated_feed(spark, data_dir, LEDGER))
+    return clicks.click_means_before_loans(dated_feed(spark, data_dir, CLICKSTREAM), ledger)
 
 
 def feeds_to_training_table(

@@ -5,8 +5,9 @@ import re
 import pytest
 
 from lendwatch.models import linear
-from lendwatch.operators import stability
+from lendwatch.operators import clicks, stability
 from lendwatch.operators.matrix import feature_cells
+from lendwatch.operators.moments import feature_variances
 from lendwatch.plans.silver import SILVER_TABLES
 from lendwatch.queries import features, inputs, labels, monitoring, training
 from tests import builders
@@ -44,6 +45,34 @@ def test_cleaning_is_compiled_and_not_shuffled(spark, data_dir, plan_of, longest
     assert not re.search(r"EvalPython|\bExchange", plan_of(cleaned))
 
 
+@pytest.mark.parametrize("name", ["attributes", "clickstream", "financials", "loan_ledger"])
+def test_numbers_are_parsed_in_generated_code(spark, data_dir, plan_of, configure, name):
+    configure("spark.sql.adaptive.enabled", "false")
+    feed, clean = SILVER_TABLES[name]
+    steps = plan_of(clean(inputs.dated_feed(spark, data_dir, feed)), "simple").splitlines()
+    parsing = [step for step in steps if re.search("RLIKE|regexp_extract", step)]
+    assert parsing and all(re.match(r"[ :+-]*\*\(\d+\)", step) for step in parsing)
+
+
+def test_clicks_are_parsed_only_after_their_join(spark, data_dir, plan_of):
+    plan = plan_of(features.click_history_means(spark, data_dir), "simple")
+    above, _, below = plan.partition("Join")
+    assert "RLIKE(fe_1#" in above and "RLIKE(fe_" not in below
+
+
+def test_only_the_applicants_clicks_are_shuffled(spark, data_dir, plan_of, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    feeds = inputs.clean_feeds(spark, data_dir)
+    means = clicks.click_means_at(feeds.attributes, feeds.clicks, feeds.ledger)
+    above_scan = re.split(r"FileScan parquet \[[^\]]*fe_1#", plan_of(means, "simple"))[0]
+    assert re.search("BroadcastHashJoin.*LeftSemi", above_scan.rpartition("Exchange")[2])
+
+
+def test_variances_stay_in_the_jvm(spark, data_dir, plan_of):
+    plan = plan_of(feature_variances(inputs.book_features(spark, data_dir)))
+    assert "partial_var_samp" in plan and not re.search("Arrow|Python", plan)
+
+
 def test_the_cells_of_a_wide_table_are_compiled(spark, data_dir, longest_method):
     cells = feature_cells(inputs.book_features(spark, data_dir))
     assert longest_method(cells.groupBy("position").sum("value")) <= LONGEST_COMPILED_METHOD
