@@ -152,12 +152,18 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarra
 
 
 def _drawn(rows: DataFrame, per_class: int) -> DataFrame:
-    """The toxic and the clean rows whose ids have the smallest hashes."""
-    toxic, clean = (
-        rows.where(side).orderBy(F.xxhash64("id")).limit(per_class)
-        for side in ("toxic", "NOT toxic")
-    )
-    return toxic.union(clean)
+    """The toxic and the clean rows whose ids have the smallest hashes.
+
+    Rows that stand no chance are left where they are, so the last task's share stays bounded.
+    """
+    sizes, lot = dict(rows.groupBy("toxic").count().collect()), F.xxhash64("id") / 2.0**64 + 0.5
+
+    def draw(toxic: bool) -> DataFrame:
+        ample_share = (2 * per_class + 100) / sizes.get(toxic, 1)
+        hopeful = rows.where((F.col("toxic") == toxic) & (lot <= ample_share))
+        return hopeful.orderBy(lot).limit(per_class)
+
+    return draw(True).union(draw(False))
 
 
 def _tokens(sample: DataFrame) -> DataFrame:
@@ -234,7 +240,7 @@ def _fit_tagger(tokens: DataFrame, fitting: Fitting, stage: Stage) -> Tagger:
         *(F.slice(name, F.col("start"), WINDOW_WORDS).alias(name) for name in ("words", "tags"))
     )
     marked = windows.withColumns({"id": F.xxhash64("words", "tags"), "toxic": F.array_max("tags")})
-    drawn = stage(_drawn(marked.distinct(), fitting.windows_per_class)).toArrow().sort_by("id")
+    drawn = _drawn(stage(marked.distinct()), fitting.windows_per_class).toArrow().sort_by("id")
     words, tags = (drawn[name].combine_chunks() for name in ("words", "tags"))
     return Tagger.fit(words, tags, fitting.penalty, fitting.iterations)
 
