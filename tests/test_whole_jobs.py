@@ -60,10 +60,10 @@ def test_a_book_of_later_years_is_scored_and_judged_in_full(spark, data_dir, tmp
 
 
 @pytest.mark.slow
-def test_a_full_backfill_keeps_its_schedule(spark, small_data_dir):
-    history = sorted(runs.full_backfill(spark, small_data_dir, recipe=QUICK_RECIPE).collect())
-    features = monthly_counts("gold_feature_store", small_data_dir)
-    labels = monthly_counts("gold_label_store", small_data_dir)
+def test_a_full_backfill_keeps_its_schedule(spark, data_dir):
+    history = sorted(runs.full_backfill(spark, data_dir, recipe=QUICK_RECIPE).collect())
+    features = monthly_counts("gold_feature_store", data_dir)
+    labels = monthly_counts("gold_label_store", data_dir)
     trained = DEFAULT_SCHEDULE.retraining_dates
     assert [row.snapshot_date for row in history if row.retrained] == trained
     for month, row in zip(DEFAULT_SCHEDULE.months, history, strict=True):
