@@ -132,7 +132,7 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = batch["tile"].to_numpy()
         last_starts = int(np.searchsorted(keys, keys[-1]))
-        if last_starts:
+        if last_starts or (unfinished and unfinished[0]["tile"][0].as_py() != keys[0]):
             yield pa.concat_batches([*unfinished, batch[:last_starts]])
             unfinished = []
         unfinished.append(batch[last_starts:])

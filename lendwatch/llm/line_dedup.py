@@ -23,11 +23,11 @@ from xxhash import xxh3_64_intdigest
 
 from lendwatch.frames import broadcast_if_small
 from lendwatch.functions.names import column
-from lendwatch.llm.arrays import bounds_of, list_array
+from lendwatch.llm.arrays import bounds_of, list_array, slices
 from lendwatch.llm.buckets import ROWS_PER_SLICE, Tiles, crowded_buckets, into_tiles, map_tiles
 from lendwatch.llm.columns import digest, document_key, spare_name, with_lookup
 from lendwatch.llm.edit_distance import bounded_distance
-from lendwatch.llm.texts import Kernel, text_function
+from lendwatch.llm.texts import BATCH_BYTES, Kernel, text_function
 from lendwatch.sources.scratch import Stage, materialize, staging
 
 # About this many lines of a crowded bucket show where its lines differ. Any cuts find all matches.
@@ -319,6 +319,9 @@ def _verify(tiles: Tiles, limit: int) -> pa.RecordBatch:
 
 def _letter_parities(lines: list[str]) -> np.ndarray:
     """Which of 64 classes of letters each line has an odd number of. An edit flips two at most."""
-    letters = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
-    starts = bounds_of([len(line) for line in lines])[:-1]
-    return np.bitwise_xor.reduceat(np.uint64(1) << (letters & 63), starts)
+    sizes, parities = np.array([len(line) for line in lines]), np.empty(len(lines), np.uint64)
+    for part in slices(sizes, BATCH_BYTES):
+        letters = np.frombuffer("".join(lines[part]).encode("utf-32-le"), np.uint32)
+        bits = np.uint64(1) << (letters & 63)
+        parities[part] = np.bitwise_xor.reduceat(bits, bounds_of(sizes[part])[:-1])
+    return parities

@@ -14,6 +14,7 @@ from lendwatch.llm.arrays import flat_bytes, string_array
 
 TOKEN = np.dtype("<u4")
 REMEMBERED_WORDS = 2**18
+LONGEST_REMEMBERED_WORD = 64
 
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]*")
 
@@ -48,8 +49,9 @@ class BatchEncoder:
         edges = np.flatnonzero(cuts)
         coded = string_array(data, edges).dictionary_encode()
         words = coded.dictionary.to_numpy(zero_copy_only=False)
-        table = pa.array(list(map(self.word_ids, words)), pa.large_binary())
-        ids, word_bounds = flat_bytes(table.take(coded.indices))
+        remembered, afresh = self.word_ids, partial(_text_ids, self.tokenizer)
+        table = [remembered(w) if len(w) <= LONGEST_REMEMBERED_WORD else afresh(w) for w in words]
+        ids, word_bounds = flat_bytes(pa.array(table, pa.large_binary()).take(coded.indices))
         ends = word_bounds[np.searchsorted(edges, bounds)]
         return [ids[start:end].tobytes() for start, end in zip(ends, ends[1:])]
 
