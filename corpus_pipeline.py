@@ -5,6 +5,9 @@ tables. All but the last return the columns that they were given, whatever else
 all of them turn an empty table into an empty one.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,9 @@ from lendwatch.llm.line_dedup import drop_repeated_lines
 from lendwatch.llm.packing import pack_documents
 from lendwatch.llm.simhash import SimHash, drop_near_duplicates
 from lendwatch.llm.toxicity import toxicity
-from lendwatch.sources.scratch import materialize, staging
+from lendwatch.session import build_session
+from lendwatch.sources import filesystem
+from lendwatch.sources.scratch import new_folder, staging
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,10 +64,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's `documents` through all stages, by way of tables in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Take the folder's `documents` through all stages, and return the pieces as they are stored.
+
+    They are written to `out_dir`, which must not exist yet, or else to a new folder within the
+    shared one. The tables between the stages lie in the shared folder until the run ends.
+    """
+    out_dir = out_dir or new_folder(spark, "corpus")
+    if filesystem.exists(spark, out_dir):
+        raise FileExistsError(f"{out_dir} exists already")
+    *cleaning, last = (step for _, step in STAGES)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     with staging(spark) as stage:
-        for _, step in STAGES:
+        for step in cleaning:
             docs = stage(step(spark, docs, sf_dir))
-        return materialize(docs)
+        last(spark, docs, sf_dir).write.parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, or through `spark-submit`."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("out_dir", help="a new folder for the packed pieces")
+    options = parser.parse_args(arguments)
+    run(build_session("lendwatch-corpus"), options.tables, options.out_dir)
+
+
+if __name__ == "__main__":
+    main()

@@ -4,6 +4,7 @@ import zlib
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from lendwatch.llm import queries
@@ -78,3 +79,9 @@ def test_the_pipeline_on_empty_tables(spark, small_data_dir, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_table(f"{small_data_dir}/{name}")[:0], tmp_path / name)
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_pipeline_command_refuses_a_used_folder_before_any_work(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda name: spark)
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.main([str(tmp_path / "no tables"), str(tmp_path)])
