@@ -1,11 +1,12 @@
 """Approximate nearest neighbours by cross-polytope hashing (Andoni et al., 2015).
 
 A hash turns a unit vector by a pseudo-random rotation and names the signed axis that it is then
-nearest to. Every row is filed under its hashes in each of a few tables. A query probes the buckets
-of its nearest axes, and all that it finds there is ranked by exact distance.
+nearest to. Every vector is filed under its hashes in each of a few tables. A query probes the
+buckets of its nearest axes, and all that it finds there is ranked by exact distance.
 
 The number of buckets grows with the rows. The number of probes is fitted to a target recall on a
-sample of the queries: clustered data need few, and data without structure need many.
+sample of the queries: clustered data need few, and data without structure need many. Copies of one
+vector are combined first, so that a query costs the same whether it has ten or a billion of them.
 """
 
 import math
@@ -118,7 +119,8 @@ def nearest_neighbours(
     once, with its smallest vector. Other columns are ignored, and an empty side gives no rows.
     """
     with staging(rows.sparkSession) as stage:
-        rows, queries = (stage(_usable(each, id_column, vector_column)) for each in (rows, queries))
+        rows = stage(first_copies(_usable(rows, id_column, vector_column), search.k))
+        queries = stage(_usable(queries, id_column, vector_column))
         index = CrossPolytope.sized_for(*count_and_width(rows), search)
         probes = _fit_probes(index, rows, queries, search)
 
@@ -150,6 +152,17 @@ def measure_recall(
     return met / wanted if wanted else 1.0
 
 
+def first_copies(rows: DataFrame, k: int) -> DataFrame:
+    """Every `vector`, with the ids under which it can be among some query's `k` nearest.
+
+    Copies tie, ties go to the smaller `id` and a query passes over only its own, so leaving out all
+    but the first k + 1 changes no result. Each task does so before the shuffle.
+    """
+    copies = Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id")
+    numbered = rows.withColumn("copy", F.row_number().over(copies))
+    return numbered.where(F.col("copy") <= k + 1).drop("copy")
+
+
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     named = rows.select(column(id_column).cast("long"), column(vector_column)).toDF("id", "vector")
     kept = named.where(F.col("id").isNotNull() & is_usable(F.col("vector")))
