@@ -124,6 +124,25 @@ def roll_rates(ledger: DataFrame) -> DataFrame:
     )
 
 
+def balances_at_risk(ledger: DataFrame, days: Sequence[int] = (30, 60, 90)) -> DataFrame:
+    """Per month: the loans that owe something, their `balance`, and the shares of it past due.
+
+    `par_30` is the share owed by loans that are 30 or more days behind, and so on for each of
+    `days`. A loan counts once a month, with the highest balance and delay of its statements.
+    Statements without a loan id are left out, as repeats of them cannot be told apart.
+    """
+    worst = (F.max(name).alias(name) for name in ("balance", "dpd"))
+    owing = ledger.dropna(subset=LOAN).groupBy(LOAN, MONTH).agg(*worst).where("balance > 0")
+
+    def at_risk(limit: int) -> Column:
+        behind = F.when(is_past_due(F.col("dpd"), limit), F.col("balance")).otherwise(0.0)
+        return (F.sum(behind) / F.sum("balance")).alias(f"par_{limit}")
+
+    return owing.groupBy(MONTH).agg(
+        F.count("*").alias("n_loans"), F.sum("balance").alias("balance"), *map(at_risk, days)
+    )
+
+
 def latest_loan_status(ledger: DataFrame) -> DataFrame:
     """Each loan's newest statement and worst delay so far. Works on a table and on a stream."""
     fields = (MONTH, "mob", "overdue_amt", "installments_missed", "dpd")

@@ -21,6 +21,9 @@ from lendwatch.schema import CUSTOMER, LOAN, MONTH
 AUC_QUANTILES = 500
 AUC_SKETCH_ACCURACY = 10_000
 
+# The standard errors on either side of an estimate that make its 95% confidence interval.
+ERRORS_FOR_95_PERCENT = 1.96
+
 # The cells of the confusion matrix, as prediction and label.
 CONFUSION_CELLS = {"tp": (1, 1), "fp": (1, 0), "fn": (0, 1), "tn": (0, 0)}
 
@@ -141,6 +144,44 @@ def approximate_auc(matched: DataFrame, keys: Sequence[str]) -> DataFrame:
     return figures.selectExpr(*keys, "ones as n_positive", "zeros as n_negative", "auc")
 
 
+def auc_interval(matched: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group with labels: the AUC, its `standard_error`, and a 95% interval within 0 and 1.
+
+    A row's placement is the share of the other class that it is rightly ranked against, with ties
+    as half. The AUC is the mean placement in either class, and its variance the sum of those of the
+    two means (DeLong et al., 1988). Error and interval are null unless each class has two rows.
+    """
+    label, n, placement, size = map(F.col, ("label", "n", "placement", "size"))
+    group, own_class = Window.partitionBy(*keys), Window.partitionBy(*keys, label)
+    up_to = group.orderBy("probability")
+    tied = up_to.rangeBetween(Window.currentRow, Window.currentRow)
+    negatives, positives = (F.sum(rows_where(label == outcome)) for outcome in (0, 1))
+
+    def share_below(members: Column) -> Column:
+        return F.try_divide(members.over(up_to) - members.over(tied) / 2, members.over(group))
+
+    outranked = F.when(label == 1, share_below(negatives)).otherwise(1 - share_below(positives))
+    placed = (
+        outcome_counts(matched.dropna(subset="label"), keys)
+        .withColumn("placement", outranked)
+        .withColumn("size", F.sum(n).over(own_class))
+        .withColumn("mean", F.sum(n * placement).over(own_class) / size)
+    )
+    variance = F.sum(F.try_divide(n * (placement - F.col("mean")) ** 2 / size, size - 1))
+    figures = placed.groupBy(*keys).agg(
+        positives.alias("n_positive"),
+        negatives.alias("n_negative"),
+        F.max("mean").alias("auc"),
+        F.when(F.least(positives, negatives) > 1, F.sqrt(variance)).alias("standard_error"),
+    )
+    auc, margin = F.col("auc"), ERRORS_FOR_95_PERCENT * F.col("standard_error")
+    low, high = F.greatest(auc - margin, F.lit(0.0)), F.least(auc + margin, F.lit(1.0))
+    is_known = margin.isNotNull()
+    return figures.withColumns(
+        {"auc_low": F.when(is_known, low), "auc_high": F.when(is_known, high)}
+    )
+
+
 def threshold_curve(matched: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group and distinct probability: the confusion figures if that were the threshold."""
     label = F.col("label")

@@ -40,6 +40,14 @@ def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.roll_rates(inputs.clean_ledger(spark, data_dir))
 
 
+def portfolio_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's outstanding balance that is 30, 60 and 90 or more days past due.
+
+    Unlike a default rate it weighs loans by what is owed, and is known without waiting for labels.
+    """
+    return labels.balances_at_risk(inputs.clean_ledger(spark, data_dir))
+
+
 def first_label_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one label per customer that monitoring uses.
 

@@ -49,6 +49,11 @@ def auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.approximate_auc(_matched(spark, data_dir), [MONTH])
 
 
+def auc_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's AUC with a 95% confidence interval, to tell a real decline from few labels."""
+    return performance.auc_interval(_matched(spark, data_dir), [MONTH])
+
+
 def confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion counts of each scored month, and the rates that follow from them."""
     return _monthly_performance(spark, data_dir).select(

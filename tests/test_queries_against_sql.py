@@ -32,6 +32,8 @@ def test_job_agrees_with_its_statement(spark, data_dir, name):
         "training_set",
         "score_reasons",
         "monitoring_records",
+        "auc_confidence",
+        "portfolio_at_risk",
     ],
 )
 def test_job_agrees_with_its_statement_on_nulls_and_repeats(spark, name):
