@@ -24,6 +24,9 @@ from lendwatch.sources.scratch import materialize
 
 BLOCK, ALLOW = "block", "allow"
 
+# Periods of time come in several lengths, each this many times the next shorter one.
+PERIOD_RATIO = 64
+
 # An optional scheme and user, the host (1), an optional port, and the path (2).
 _URL = r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)(?::\d*)?(/[^?#]*)?"
 
@@ -51,17 +54,17 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     )
     changes = (
         dated.where(F.col("valid_from").isNotNull())
-        .groupBy("rule", F.trunc("valid_from", "month").alias("month"), "valid_from")
+        .groupBy("rule", F.floor(F.unix_seconds("valid_from") / 3_600).alias("hour"), "valid_from")
         .agg(F.max("state").alias("state"))
     )
-    # The next change is looked for within a month and then across months, so that no task has to
+    # The next change is looked for within an hour and then across hours, so that no task has to
     # sort the whole history of a pattern that changes all the time.
-    months = Window.partitionBy("rule").orderBy("month")
-    month_starts = changes.groupBy("rule", "month").agg(F.min("valid_from").alias("start"))
-    next_starts = month_starts.select("rule", "month", F.lead("start").over(months).alias("later"))
-    within_month = Window.partitionBy("rule", "month").orderBy("valid_from")
-    replaced_at = F.coalesce(F.lead("valid_from").over(within_month), F.col("later"))
-    intervals = changes.join(next_starts, ["rule", "month"]).select(
+    hours = Window.partitionBy("rule").orderBy("hour")
+    hour_starts = changes.groupBy("rule", "hour").agg(F.min("valid_from").alias("start"))
+    next_starts = hour_starts.select("rule", "hour", F.lead("start").over(hours).alias("later"))
+    within_hour = Window.partitionBy("rule", "hour").orderBy("valid_from")
+    replaced_at = F.coalesce(F.lead("valid_from").over(within_hour), F.col("later"))
+    intervals = changes.join(next_starts, ["rule", "hour"]).select(
         "rule.*",
         "state.action",
         "valid_from",
@@ -86,41 +89,38 @@ def judge_captures(
     but those that the four replace. Either table may be empty.
 
     The as-of join is an equi-join on pattern and `period` of time, so a capture is compared only
-    with the intervals that touch its own period. The length of that period changes no result.
-    Both sides are plain shuffles, in which adaptive execution splits a hot host among tasks.
+    with the intervals that touch its own period. Brief intervals get shorter periods, which keeps
+    these few however often a pattern changes. The length of a period changes no result. Both sides
+    are plain shuffles, in which adaptive execution splits a hot host among tasks.
     """
+    if period <= timedelta(0):
+        raise ValueError(f"a period must have a positive length, not {period}")
     url, time = column(url_column), column(time_column).try_cast("timestamp")
-    key, length = digest(url, time), period // timedelta(microseconds=1)
-
-    def period_of(instant: Column | str) -> Column:
-        return F.floor(F.unix_micros(instant) / length)
-
+    key, longest = digest(url, time), period // timedelta(microseconds=1)
     intervals = materialize(
         validity_intervals(entries).withColumns(
             {
                 "n_labels": F.size(_host_labels(F.col("pattern"))),
                 "n_segments": F.size(_path_segments(F.col("pattern"))),
+                "period_length": period_length(longest),
             }
         )
     )
     lookups = captures.where(url.isNotNull() & time.isNotNull()).select(
         key.alias("key"),
         time.alias("time"),
-        period_of(time).alias("period"),
         _host_labels(url).alias("labels"),
         _path_segments(url).alias("segments"),
     )
-    shapes = collect_small(intervals.select("n_labels", "n_segments").distinct(), "pattern shapes")
-    periods = collect_small(lookups.select("period").distinct(), "periods with captures")
+    in_use = intervals.select("n_labels", "n_segments", "period_length").distinct()
+    shapes = collect_small(in_use, "shapes of entries")
+    fetched_in = lookups.select(_period_of("time", F.lit(longest))).distinct()
+    periods = [number for number, in collect_small(fetched_in, "periods with captures")]
 
-    last = F.coalesce(period_of("valid_to"), F.lit(2**62))
-    touched = F.filter(
-        F.lit([row.period for row in periods]).cast("array<long>"),
-        lambda each: each.between(period_of("valid_from"), last),
-    )
     valid = (
-        lookups.select("key", "time", "period", F.explode(_covering(shapes)).alias("pattern"))
-        .join(intervals.withColumn("period", F.explode(touched)), ["pattern", "period"])
+        lookups.select("key", "time", F.inline(_covering(shapes)))
+        .withColumn("period", _period_of("time", F.col("period_length")))
+        .join(by_period(intervals, longest, periods), ["pattern", "period_length", "period"])
         .where("time >= valid_from AND (valid_to IS NULL OR time < valid_to)")
     )
     precedence = F.struct("n_labels", "n_segments", "action", "list_name", "pattern", "valid_from")
@@ -128,6 +128,36 @@ def judge_captures(
     return with_lookup(captures, key, materialize(deciding), _verdict)
 
 
+def period_length(longest: int) -> Column:
+    """In microseconds, the shortest period that an interval does not outlast, or else `longest`."""
+    lengths = [longest]
+    while lengths[-1] >= PERIOD_RATIO:
+        lengths.append(lengths[-1] // PERIOD_RATIO)
+    duration = F.unix_micros("valid_to") - F.unix_micros("valid_from")
+    fitting = (F.when(duration <= length, length) for length in reversed(lengths))
+    return F.coalesce(*fitting, F.lit(longest)).cast("long")
+
+
+def by_period(intervals: DataFrame, longest: int, with_captures: list[int]) -> DataFrame:
+    """Each interval once for every `period` of its own `period_length` that it touches.
+
+    A list's intervals for one pattern do not overlap, so at most `PERIOD_RATIO` + 2 of them share
+    a period. An interval may have no end; of the `longest` periods it gets those `with_captures`.
+    """
+    length = F.col("period_length")
+    first, last = _period_of("valid_from", length), _period_of("valid_to", length)
+    asked = F.filter(
+        F.lit(with_captures).cast("array<long>"),
+        lambda each: each.between(first, F.coalesce(last, each)),
+    )
+    touched = F.when(length == longest, asked).otherwise(F.sequence(first, last))
+    return intervals.withColumn("period", F.explode(touched))
+
+
+def _period_of(instant: str, length: Column) -> Column:
+    return F.floor(F.unix_micros(instant) / length)
+
+
 def _verdict(entry: Column) -> dict[str, Column]:
     return {
         "blocked": entry["action"].eqNullSafe(BLOCK),
@@ -137,16 +167,23 @@ def _verdict(entry: Column) -> dict[str, Column]:
     }
 
 
-def _covering(shapes: list[tuple[int, int]]) -> Column:
-    """The patterns that would cover a URL, in the numbers of labels and segments that lists use."""
+def _covering(shapes: list[tuple[int, int, int]]) -> Column:
+    """Each `pattern` that would cover a URL, and its `period_length`, in the shapes that lists use.
+
+    A shape is a number of labels, a number of segments and the length of a period.
+    """
     labels, segments = F.col("labels"), F.col("segments")
+
+    def lookup(shape: Column) -> Column:
+        n_labels, n_segments = shape[0].cast("int"), shape[1].cast("int")
+        pattern = _pattern(F.slice(labels, -n_labels, n_labels), F.slice(segments, 1, n_segments))
+        return F.struct(pattern.alias("pattern"), shape[2].alias("period_length"))
+
     fitting = F.filter(
-        F.lit([list(shape) for shape in shapes]).cast("array<array<int>>"),
-        lambda n: (F.size(labels) >= n[0]) & (F.size(segments) >= n[1]),
-    )
-    return F.transform(
-        fitting, lambda n: _pattern(F.slice(labels, -n[0], n[0]), F.slice(segments, 1, n[1]))
+        F.lit([list(shape) for shape in shapes]).cast("array<array<long>>"),
+        lambda shape: (F.size(labels) >= shape[0]) & (F.size(segments) >= shape[1]),
     )
+    return F.transform(fitting, lookup)
 
 
 def _host_labels(url: Column) -> Column:

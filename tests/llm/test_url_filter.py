@@ -1,11 +1,20 @@
 """List histories and the as-of join. All hosts are made up."""
 
 import random
+from bisect import bisect_right
 from datetime import timedelta
+from itertools import accumulate
 
+import pytest
 from pyspark.sql import functions as F
 
-from lendwatch.llm.url_filter import judge_captures, validity_intervals
+from lendwatch.llm.url_filter import (
+    PERIOD_RATIO,
+    by_period,
+    judge_captures,
+    period_length,
+    validity_intervals,
+)
 from tests.llm.builders import CLASHING, frame, with_clashes
 
 DAY = 86_400
@@ -102,3 +111,36 @@ def test_empty_tables(spark):
     entries, fetched = history(spark, [("l", "a", "block", 0, None)]), captures(spark, [("a", 1)])
     assert judge_captures(fetched.limit(0), entries).count() == 0
     assert [row.blocked for row in judge_captures(fetched, entries.limit(0)).collect()] == [False]
+
+
+def restless_history(spark):
+    """One host, blocked and allowed in turn for a microsecond up to days; and when it changes."""
+    draw = random.Random(3)
+    changes = list(accumulate((int(10 ** draw.uniform(0, 11.5)) for _ in range(3_000)), initial=-9))
+    rows = [("spam", "a.example", ("block", "allow")[n % 2], at) for n, at in enumerate(changes)]
+    entries = frame(spark, rows, "list_name string, pattern string, action string, micros long")
+    return entries.withColumn("effective_at", F.timestamp_micros("micros")), changes
+
+
+def test_a_restless_pattern_is_judged_right_around_every_change(spark):
+    entries, changes = restless_history(spark)
+    rows = [("http://a.example/", at + step) for at in changes for step in (-1, 0, 1)]
+    fetched = frame(spark, rows, "url string, micros long")
+    judged = judge_captures(fetched.withColumn("fetched_at", F.timestamp_micros("micros")), entries)
+    expected = [(at, bisect_right(changes, at) % 2 == 1) for _, at in rows]
+    assert sorted(judged.select("micros", "blocked").collect()) == sorted(expected)
+
+
+def test_few_intervals_of_a_restless_pattern_share_a_period(spark):
+    entries, changes = restless_history(spark)
+    longest = 30 * DAY * 10**6
+    intervals = validity_intervals(entries).withColumn("period_length", period_length(longest))
+    filed = by_period(intervals, longest, list(range(-1, changes[-1] // longest + 1)))
+    sizes = [row["count"] for row in filed.groupBy("period_length", "period").count().collect()]
+    assert max(sizes) <= PERIOD_RATIO + 2
+    assert len(changes) <= sum(sizes) <= 2 * len(changes)
+
+
+def test_a_period_without_length_is_refused(spark):
+    with pytest.raises(ValueError):
+        judge_captures(captures(spark, []), history(spark, []), period=timedelta(0))
