@@ -7,6 +7,7 @@ all of them turn an empty table into an empty one.
 
 from argparse import ArgumentParser
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,16 +69,19 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Take the folder's `documents` through all stages, and return the pieces as they are stored.
 
     They are written to `out_dir`, which must not exist yet, or else to a new folder within the
-    shared one. The tables between the stages lie in the shared folder until the run ends.
+    shared one. A stage's table lies in the shared folder until the next stage has written its own.
     """
     out_dir = out_dir or new_folder(spark, "corpus")
     if filesystem.exists(spark, out_dir):
         raise FileExistsError(f"{out_dir} exists already")
     *cleaning, last = (step for _, step in STAGES)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    with staging(spark) as stage:
+    with ExitStack() as newest_table:
         for step in cleaning:
-            docs = stage(step(spark, docs, sf_dir))
+            input_table = newest_table.pop_all()
+            with input_table:
+                stage = newest_table.enter_context(staging(spark))
+                docs = stage(step(spark, docs, sf_dir))
         last(spark, docs, sf_dir).write.parquet(out_dir)
     return spark.read.parquet(out_dir)
 
