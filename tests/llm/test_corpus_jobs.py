@@ -1,6 +1,8 @@
 """The ready-made jobs on the sample tables, and the pipeline from stage to stage."""
 
 import zlib
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -75,6 +77,21 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     assert all(zlib.crc32(piece.tokens) == piece.ids_crc32 for piece in pieces)
 
 
+def test_a_stage_finds_no_table_left_but_its_input(spark, small_data_dir, tmp_path, monkeypatch):
+    inputs, present = [], []
+
+    def watch(spark, docs, sf_dir):
+        inputs.append(Path(urlparse(docs.inputFiles()[0]).path))
+        present.append([path.exists() for path in inputs[1:]])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("watch", watch)] * 4)
+    stored = corpus_pipeline.run(spark, small_data_dir, str(tmp_path / "out"))
+    assert stored.count() == len(column_by_id(small_data_dir, "documents", "text"))
+    assert present == [[], [True], [False, True], [False, False, True]]
+    assert [path.exists() for path in inputs] == [True, False, False, False]
+
+
 def test_the_pipeline_on_empty_tables(spark, small_data_dir, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_table(f"{small_data_dir}/{name}")[:0], tmp_path / name)
