@@ -105,16 +105,18 @@ class MonthlyTable:
         """
         if not months:
             return
-        folders = [self.folder(month) for month in set(months) & set(self.months())]
-        old_files = {folder: filesystem.any_data_file(self.spark, folder) for folder in folders}
+        folders = {self.folder(month) for month in months}
+        built = {folder for folder in folders if filesystem.exists(self.spark, folder)}
+        old_files = {folder: filesystem.any_data_file(self.spark, folder) for folder in built}
         self.upsert(rows.where(F.col(self.date_column).isin(list(months))))
         # A dynamic overwrite swaps whole folders, but leaves a month alone if it gets no rows.
         # No two writes name their files alike, so a file that is still there gives that away.
         for folder, old_file in old_files.items():
             if old_file and filesystem.exists(self.spark, old_file):
                 self._no_rows().drop(self.date_column).write.parquet(folder, mode="overwrite")
-        for month in set(months) - set(self.months()):
-            filesystem.touch(self.spark, f"{self.folder(month)}/{EMPTY_MARKER}")
+        for folder in folders - built:
+            if not filesystem.exists(self.spark, folder):
+                filesystem.touch(self.spark, f"{folder}/{EMPTY_MARKER}")
 
     def _scan(self, paths: list[str]) -> DataFrame:
         reader = self.spark.read.option("basePath", self.root)
