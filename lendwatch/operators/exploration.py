@@ -82,18 +82,19 @@ def most_missing(observed: DataFrame) -> DataFrame:
     return _top(per_feature, F.col("n_missing"), observed).withColumn("band", band.otherwise("ok"))
 
 
-def strongest_correlations(observed: DataFrame) -> DataFrame:
-    """The features with the greatest absolute Pearson correlation with the label, signed."""
+def correlation_with_label() -> Column:
+    """The aggregate `correlation` of `value` and `label`, rounded; null unless both vary."""
     both_vary = (F.min("value") < F.max("value")) & (F.min("label") < F.max("label"))
     # The built-in `corr` fails on a constant column when ANSI mode is on.
     pearson = F.try_divide(
         F.covar_pop("value", "label"), F.stddev_pop("value") * F.stddev_pop("label")
     )
-    per_feature = (
-        feature_cells(observed, "label")
-        .groupBy("position")
-        .agg(F.bround(F.when(both_vary, pearson), CORRELATION_DECIMALS).alias("correlation"))
-    )
+    return F.bround(F.when(both_vary, pearson), CORRELATION_DECIMALS).alias("correlation")
+
+
+def strongest_correlations(observed: DataFrame) -> DataFrame:
+    """The features with the greatest absolute Pearson correlation with the label, signed."""
+    per_feature = feature_cells(observed, "label").groupBy("position").agg(correlation_with_label())
     return _top(per_feature.dropna(), F.abs("correlation"), observed)
 
 

@@ -36,6 +36,11 @@ def with_first_label(rows: DataFrame, labels: DataFrame, how: str = "left") -> D
     return salted_join([rows], [CUSTOMER], lookup=first, how=how)
 
 
+def with_later_outcome(features: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of `with_first_label` whose label came after them, and so was still to predict."""
+    return with_first_label(features, labels, "inner").where(F.col("label_date") > F.col(MONTH))
+
+
 def match_labels(scores: DataFrame, labels: DataFrame) -> DataFrame:
     """Every score with `matched_on`, and with the `label` and `label_date` it matches, if any.
 

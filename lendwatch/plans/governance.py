@@ -29,7 +29,7 @@ from lendwatch.functions import policy
 from lendwatch.functions.numeric import reported
 from lendwatch.models.bank import ModelBank, SavedModel
 from lendwatch.models.classifiers import STANDARD_RECIPE, Recipe
-from lendwatch.operators.performance import outcome_counts, performance, with_first_label
+from lendwatch.operators.performance import outcome_counts, performance, with_later_outcome
 from lendwatch.operators.stability import score_counts, score_stability
 from lendwatch.plans.training import train_if_possible
 from lendwatch.schema import MONTH
@@ -85,8 +85,8 @@ def _judge(
     """The model's figures, and the verdict on them, for each of `months`."""
     known_features, known_labels = up_to(features, max(months)), up_to(labels, max(months))
     arrival = F.col("label_date")
-    outcomes = with_first_label(known_features, known_labels, how="inner").where(
-        arrival.isin(list(months)) & (arrival > model.training_date) & (arrival > F.col(MONTH))
+    outcomes = with_later_outcome(known_features, known_labels).where(
+        arrival.isin(list(months)) & (arrival > model.training_date)
     )
     scored = model.classifier.score_table(outcomes.withColumn(MONTH, arrival), MONTH, "label")
     quality = performance(outcome_counts(scored, [MONTH]), [MONTH])

@@ -4,8 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendwatch.frames import across_cores
 from lendwatch.operators import stability
+from lendwatch.operators.concept_drift import correlation_shifts
+from lendwatch.operators.performance import with_later_outcome
 from lendwatch.operators.stability import BUCKETS
-from lendwatch.queries.inputs import book_features, book_scores
+from lendwatch.plans.backtest import decay_by_month
+from lendwatch.queries.inputs import book_features, book_scores, features_and_labels
+from lendwatch.schedule import DEFAULT_SCHEDULE
 from lendwatch.schema import MODEL_KEY, MONTH
 
 
@@ -47,3 +51,22 @@ def feature_drift_approx(spark: SparkSession, data_dir: str, n_bins: int = BUCKE
     features = across_cores(book_features(spark, data_dir))
     compared = stability.approximate_feature_stability(features, n_bins)
     return compared.select(MONTH, "feature", "n_baseline", "n_current", "edges", "psi")
+
+
+def concept_drift(spark: SparkSession, data_dir: str, book: str = "drift") -> DataFrame:
+    """The months of application in which a feature's link with default differs from before.
+
+    It explains a falling AUC where the stability index shows nothing. It reads the tables
+    `<book>_features` and `<book>_labels`.
+    """
+    return correlation_shifts(with_later_outcome(*features_and_labels(spark, data_dir, book)))
+
+
+def model_decay(spark: SparkSession, data_dir: str, book: str = "drift") -> DataFrame:
+    """What each scheduled retraining is worth: the AUC that older models lose month by month.
+
+    A logistic regression is fitted for every retraining date, and judged by all later outcomes. It
+    reads the tables `<book>_features` and `<book>_labels`.
+    """
+    tables = features_and_labels(spark, data_dir, book)
+    return decay_by_month(*tables, DEFAULT_SCHEDULE.retraining_dates)
