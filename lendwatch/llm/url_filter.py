@@ -52,7 +52,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
             expiry.try_cast("timestamp").alias("expires_at"),
         ).alias("state"),
     )
-    changes = (
+    changes = materialize(
         dated.where(F.col("valid_from").isNotNull())
         .groupBy("rule", F.floor(F.unix_seconds("valid_from") / 3_600).alias("hour"), "valid_from")
         .agg(F.max("state").alias("state"))
