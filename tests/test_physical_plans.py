@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from lendwatch.frames import clustered_if_small
 from lendwatch.models import linear
 from lendwatch.operators import clicks, stability
 from lendwatch.operators.matrix import feature_cells
@@ -117,3 +118,11 @@ def test_scores_are_counted_before_they_are_shuffled(spark, data_dir, plan_of):
 )
 def test_no_rows_are_crossed_or_gathered_in_one_task(spark, data_dir, plan_of, job):
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan_of(job(spark, data_dir)))
+
+
+@pytest.mark.parametrize(("n_rows", "is_shuffled"), [(1_000, True), (2_500_000, False)])
+def test_only_a_small_export_is_shuffled_by_month(spark, tmp_path, plan_of, n_rows, is_shuffled):
+    path = str(tmp_path / "100% of an export")
+    rows = spark.range(n_rows, numPartitions=spark.sparkContext.defaultParallelism)
+    rows.selectExpr("date'2023-01-01' as snapshot_date", "xxhash64(id) as x").write.parquet(path)
+    assert ("Exchange" in plan_of(clustered_if_small(spark.read.parquet(path)))) == is_shuffled
