@@ -5,6 +5,7 @@ import re
 import pytest
 
 from lendwatch.frames import clustered_if_small
+from lendwatch.functions import numeric
 from lendwatch.models import linear
 from lendwatch.operators import clicks, stability
 from lendwatch.operators.matrix import feature_cells
@@ -126,3 +127,14 @@ def test_only_a_small_export_is_shuffled_by_month(spark, tmp_path, plan_of, n_ro
     rows = spark.range(n_rows, numPartitions=spark.sparkContext.defaultParallelism)
     rows.selectExpr("date'2023-01-01' as snapshot_date", "xxhash64(id) as x").write.parquet(path)
     assert ("Exchange" in plan_of(clustered_if_small(spark.read.parquet(path)))) == is_shuffled
+
+
+def test_model_inputs_are_filled_in_generated_code(spark, tmp_path, plan_of):
+    names, path = [f"x{at}" for at in range(90)], str(tmp_path / "wide")
+    gaps = (f"nullif(id, {at}) as {name}" for at, name in enumerate(names))
+    spark.range(1, 2).selectExpr(*gaps).write.parquet(path)
+    filled = spark.read.parquet(path).select(numeric.number_array(names, names).alias("features"))
+    assert "lambdafunction" not in plan_of(filled)
+    assert "*(1) Project" in plan_of(filled, "simple")
+    assert filled.first().features == [1.0, 0.0] + [1.0] * 88
+    assert filled.select(numeric.number_array([], [])).first()[0] == []
