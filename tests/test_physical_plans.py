@@ -12,6 +12,7 @@ from lendwatch.operators.matrix import feature_cells
 from lendwatch.operators.moments import feature_variances
 from lendwatch.plans.silver import SILVER_TABLES
 from lendwatch.queries import features, inputs, labels, monitoring, training
+from lendwatch.sources.feeds import CLICKSTREAM
 from tests import builders
 from tests.builders import FEB, JAN
 
@@ -138,3 +139,14 @@ def test_model_inputs_are_filled_in_generated_code(spark, tmp_path, plan_of):
     assert "*(1) Project" in plan_of(filled, "simple")
     assert filled.first().features == [1.0, 0.0] + [1.0] * 88
     assert filled.select(numeric.number_array([], [])).first()[0] == []
+
+
+def test_clicks_find_their_periods_without_being_sorted(spark, plan_of, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [{"fe_1": 2}, {"fe_1": 4}, {"fe_1": 90, "snapshot_date": FEB}]
+    history = builders.dated(spark, CLICKSTREAM, rows)
+    columns = "customer_id string, snapshot_date date, mob int"
+    starts = builders.table(spark, columns, [("A", JAN, 0)])
+    means = clicks.click_means_at(starts, history, starts)
+    assert re.search(r"ShuffledHashJoin.*previous_end", plan_of(means, "simple"))
+    assert builders.tuples(means, "customer_id", "avg_fe_1") == [("A", 3.0)]
