@@ -6,7 +6,8 @@ import pytest
 
 from lendwatch.frames import clustered_if_small
 from lendwatch.functions import numeric
-from lendwatch.models import linear
+from lendwatch.models import dataset, linear
+from lendwatch.models.classifiers import CANDIDATES, Recipe
 from lendwatch.operators import clicks, stability
 from lendwatch.operators.matrix import feature_cells
 from lendwatch.operators.moments import feature_variances
@@ -150,3 +151,12 @@ def test_clicks_find_their_periods_without_being_sorted(spark, plan_of, configur
     means = clicks.click_means_at(starts, history, starts)
     assert re.search(r"ShuffledHashJoin.*previous_end", plan_of(means, "simple"))
     assert builders.tuples(means, "customer_id", "avg_fe_1") == [("A", 3.0)]
+
+
+def test_a_forest_remembers_where_its_rows_are_and_grows_the_same_trees(spark):
+    train, _ = dataset.train_and_holdout(*builders.loan_book(spark, last=FEB), partitions=2)
+    forest = CANDIDATES["random_forest"].estimator(Recipe(forest_trees=5))
+    assert forest.getCacheNodeIds()
+    models = (forest.fit(train.vectors(), {forest.cacheNodeIds: each}) for each in (True, False))
+    remembered, walked = (model.toDebugString.splitlines()[1:] for model in models)
+    assert remembered == walked
