@@ -1,18 +1,22 @@
 """Properties of the plans that do not show in results, but decide the cost on large tables."""
 
 import re
+from itertools import product
 
 import pytest
 
 from lendwatch.frames import clustered_if_small
 from lendwatch.functions import numeric
+from lendwatch.functions.parsing import plain_integer
 from lendwatch.models import dataset, linear
 from lendwatch.models.classifiers import CANDIDATES, Recipe
 from lendwatch.operators import clicks, stability
+from lendwatch.operators.cleaning import parse_clickstream
 from lendwatch.operators.matrix import feature_cells
 from lendwatch.operators.moments import feature_variances
 from lendwatch.plans.silver import SILVER_TABLES
 from lendwatch.queries import features, inputs, labels, monitoring, training
+from lendwatch.schema import CLICK_MEASURES
 from lendwatch.sources.feeds import CLICKSTREAM
 from tests import builders
 from tests.builders import FEB, JAN
@@ -160,3 +164,17 @@ def test_a_forest_remembers_where_its_rows_are_and_grows_the_same_trees(spark):
     models = (forest.fit(train.vectors(), {forest.cacheNodeIds: each}) for each in (True, False))
     remembered, walked = (model.toDebugString.splitlines()[1:] for model in models)
     assert remembered == walked
+
+
+def test_one_match_clears_a_row_of_clicks_and_changes_no_value(spark, plan_of):
+    # The dirty values are made up for this test.
+    texts = ["".join(text) for size in range(4) for text in product("07.-+ ,\t", repeat=size)]
+    texts += [None, "5\n", "４２", "2147483648", "-2147483648", "0" * 40 + "7"]
+    rows = ({"text": text, **dict.fromkeys(CLICK_MEASURES, "-3"), "fe_9": text} for text in texts)
+    columns = ", ".join(f"{name} string" for name in ("text", *CLICK_MEASURES))
+    raw = builders.table(spark, columns, (row.values() for row in rows))
+    parsed = parse_clickstream(raw.repartition(1))
+    assert plan_of(parsed).count("RLIKE(concat_ws(") == 1
+    assert parsed.columns == raw.columns
+    compared = parsed.select("fe_1", "fe_9", plain_integer(parsed.text)).collect()
+    assert all((first, ninth) == (-3, alone) for first, ninth, alone in compared)
