@@ -4,11 +4,12 @@ import re
 from itertools import product
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 
 from lendwatch.frames import clustered_if_small
 from lendwatch.functions import numeric
 from lendwatch.functions.parsing import plain_integer
-from lendwatch.models import dataset, linear
+from lendwatch.models import dataset, linear, selection
 from lendwatch.models.classifiers import CANDIDATES, Recipe
 from lendwatch.operators import clicks, stability
 from lendwatch.operators.cleaning import parse_clickstream
@@ -146,6 +147,17 @@ def test_model_inputs_are_filled_in_generated_code(spark, tmp_path, plan_of):
     assert filled.select(numeric.number_array([], [])).first()[0] == []
 
 
+@pytest.mark.parametrize("width", [70, 95])
+def test_the_model_inputs_of_a_wide_scan_are_compiled(spark, tmp_path, longest_method, width):
+    names, path = [f"x{at}" for at in range(width)], str(tmp_path / "wide")
+    values = (f"double(nullif({at}, id)) as {name}" for at, name in enumerate(names))
+    spark.range(30, 32).selectExpr("id", *values).write.parquet(path)
+    rows = spark.read.parquet(path).where("id = 30")
+    filled = rows.select("id", numeric.number_array(names, names).alias("features"))
+    assert longest_method(filled) <= LONGEST_COMPILED_METHOD
+    assert filled.first().features == [*range(30), 0, *range(31, width)]
+
+
 def test_clicks_find_their_periods_without_being_sorted(spark, plan_of, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     rows = [{"fe_1": 2}, {"fe_1": 4}, {"fe_1": 90, "snapshot_date": FEB}]
@@ -166,6 +178,19 @@ def test_a_forest_remembers_where_its_rows_are_and_grows_the_same_trees(spark):
     assert remembered == walked
 
 
+def test_the_ranking_forest_remembers_where_its_rows_are_and_ranks_the_same(spark, monkeypatch):
+    train, _ = dataset.train_and_holdout(*builders.loan_book(spark, last=FEB), partitions=2)
+    recipe, fit = Recipe(ranking_trees=5), RandomForestClassifier.fit
+    remembered = selection.forest_importances(train, balanced=True, recipe=recipe)
+
+    def fit_by_walking(forest, rows):
+        assert forest.getCacheNodeIds()
+        return fit(forest, rows, {forest.cacheNodeIds: False})
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", fit_by_walking)
+    assert selection.forest_importances(train, balanced=True, recipe=recipe) == remembered
+
+
 def test_one_match_clears_a_row_of_clicks_and_changes_no_value(spark, plan_of):
     # The dirty values are made up for this test.
     texts = ["".join(text) for size in range(4) for text in product("07.-+ ,\t", repeat=size)]
